@@ -70,34 +70,28 @@ def round_half_even(c: str | Column, digits: int = 2) -> Column:
     return F.rint(col_of(c) * F.lit(factor)) / F.lit(factor)
 
 
-# Characters folded to '-' besides the Unicode dash punctuation class.
-_EXTRA_DASHES = "−⁃﹣－"
+def normalize_series(c: str | Column) -> Column:
+    """Product-line name folded for grouping: NFKC, every dash to '-', no white space, lower case.
 
+    Spark has no Unicode normalization built in, so this is a vectorized pandas
+    UDF. It is meant for the small vehicle register, not for telemetry rows.
+    """
+    # Extra characters folded to '-' besides the Unicode dash punctuation class.
+    extra_dashes = "\u2212\u2043\ufe63\uff0d"
 
-def _fold_series(values: pd.Series) -> pd.Series:
-    def fold(v):
+    def fold_one(v):
         if v is None:
             return None
-        v = unicodedata.normalize("NFKC", v)
         out = []
-        for ch in v:
+        for ch in unicodedata.normalize("NFKC", v):
             if ch.isspace() or unicodedata.category(ch) in ("Zs", "Zl", "Zp"):
                 continue
-            if unicodedata.category(ch) == "Pd" or ch in _EXTRA_DASHES:
+            if unicodedata.category(ch) == "Pd" or ch in extra_dashes:
                 ch = "-"
             out.append(ch)
         return "".join(out).lower()
 
-    return values.map(fold)
-
-
-_fold_series_udf = F.pandas_udf(_fold_series, "string")
+    def fold(values: pd.Series) -> pd.Series:
+        return values.map(fold_one)
 
-
-def normalize_series(c: str | Column) -> Column:
-    """Product-line name folded for grouping: NFKC, every dash to '-', no white space, lower case.
-
-    Spark has no Unicode normalization built in, so this is a vectorized pandas
-    UDF. It is meant for the small vehicle register, not for telemetry rows.
-    """
-    return _fold_series_udf(col_of(c))
+    return F.pandas_udf(fold, "string")(col_of(c))
