@@ -12,7 +12,11 @@ import pandas as pd
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-EPOCH_NTZ = F.expr("TIMESTAMP_NTZ'1970-01-01 00:00:00'")
+
+
+def epoch_ntz() -> Column:
+    """The Unix epoch as a zone-less timestamp literal."""
+    return F.expr("TIMESTAMP_NTZ'1970-01-01 00:00:00'")
 
 
 def col_of(c: str | Column) -> Column:
@@ -36,12 +40,12 @@ def cast_epoch(c: str | Column) -> Column:
 
 def epoch_to_timestamp(c: str | Column) -> Column:
     """Epoch milliseconds to a zone-less UTC timestamp, whatever the session zone."""
-    return F.timestamp_add("MILLISECOND", col_of(c), EPOCH_NTZ)
+    return F.timestamp_add("MILLISECOND", col_of(c), epoch_ntz())
 
 
 def timestamp_to_epoch(c: str | Column) -> Column:
     """Zone-less timestamp to epoch milliseconds, truncating microseconds."""
-    return F.timestamp_diff("MILLISECOND", EPOCH_NTZ, col_of(c))
+    return F.timestamp_diff("MILLISECOND", epoch_ntz(), col_of(c))
 
 
 def format_epoch(c: str | Column, pattern: str = "yyyy-MM-dd HH:mm:ss") -> Column:

@@ -265,3 +265,20 @@ def arrival_feature_table(spark: SparkSession, folder: str) -> DataFrame:
 
 def standardized(fs: FeatureSet) -> DataFrame:
     return standardize(fs.features, fs.scaler, [c for c in fs.features.columns if c not in FEATURE_NAMES])
+
+
+def choose_k(spark: SparkSession, folder: str) -> DataFrame:
+    """The elbow curve as a person reads it: error per k, its drop from k - 1, and a suggested k.
+
+    The suggestion is the k after which the drop shrinks the most (largest
+    second difference of the error); the person still types the k to use.
+    """
+    fs = prepare_arrival(spark, folder, "choose_k")
+    fits = reproducible_elbow(fs)
+    ks = sorted(fits)
+    sse = [fits[k].sse for k in ks]
+    drops = [None] + [sse[i - 1] - sse[i] for i in range(1, len(ks))]
+    bends = {ks[i]: drops[i] - drops[i + 1] for i in range(1, len(ks) - 1)}
+    suggested = max(bends, key=bends.get) if bends else ks[0]
+    rows = [(k, s, d, k == suggested) for k, s, d in zip(ks, sse, drops)]
+    return spark.createDataFrame(rows, "k int, sse double, drop double, suggested boolean")

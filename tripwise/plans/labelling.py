@@ -262,3 +262,51 @@ def labelling_run(spark: SparkSession, folder: str, sheet_id: int | None = None)
     write_csv_bom(stored_rows, f"{run}/labelled_rows_csv")
     write_table(L.coverage(windows, lookup, clean, stored_rows), f"{run}/coverage")
     return stored_rows
+
+
+def name_clusters(spark: SparkSession, folder: str, sheet_id: int | None = None) -> DataFrame:
+    """The form a person fills in: each cluster's size and rounded centre with the sheet's code and name.
+
+    Clusters the sheet lacks appear with empty code and name, ready to be
+    typed; the sheet is checked as the labelling run checks it.
+    """
+    sheets = tables.label_sheets(spark, folder)
+    sid = L.default_sheet(sheets) if sheet_id is None else sheet_id
+    L.status_map(sheets, sid)
+    fitted = reproducible_fit(spark, folder, "name_clusters")
+    names = sheets.filter(F.col("sheet_id") == sid).select(
+        F.col("cluster_id").cast("int").alias("cluster_id"),
+        F.col(STATUS).cast("long").alias(STATUS),
+        F.trim("status_name").alias("status_name"),
+    )
+    from tripwise.plans.fitting import profile
+
+    return profile(spark, fitted, rounded=True).join(names, "cluster_id", "left").select(
+        "cluster_id", "size", STATUS, "status_name", *FEATURE_NAMES
+    )
+
+
+def series_feature_profile(spark: SparkSession, folder: str) -> DataFrame:
+    """Average window features per normalized product line, with window and vehicle counts.
+
+    Per vehicle partial sums come first, so the join with the vehicle
+    register moves one row per vehicle, not one per window.
+    """
+    from tripwise.plans.features import collection_features
+
+    w = collection_features(tables.telemetry(spark, folder))
+    per_vin = w.groupBy(VIN).agg(
+        F.count(F.lit(1)).alias("_n"), *[F.sum(f).alias(f) for f in FEATURE_NAMES]
+    )
+    joined = per_vin.join(vehicle_series(tables.vehicles(spark, folder)), VIN, "left")
+    agg = joined.groupBy("series").agg(
+        F.sum("_n").alias("windows"),
+        F.count(F.lit(1)).alias("vehicles"),
+        *[F.sum(f).alias(f) for f in FEATURE_NAMES],
+    )
+    return agg.select(
+        "series",
+        F.col("windows").cast("long"),
+        F.col("vehicles").cast("long"),
+        *[(F.col(f) / F.col("windows")).alias(f) for f in FEATURE_NAMES],
+    )

@@ -328,3 +328,110 @@ def label_sheet_audit(spark: SparkSession, folder: str) -> DataFrame:
         "analyst",
         F.col("last_edit").cast(T.TimestampNTZType()).alias("last_edit"),
     )
+
+
+# Reference SQL (DuckDB, over views named after the stored tables) that states
+# what some of the jobs above return, for tests that compare the two.
+
+_TRIPS_SQL = """
+WITH src AS (
+  SELECT vin, collectTime, receiveTime,
+         CASE WHEN isnan(vehicleSpeed) THEN NULL ELSE vehicleSpeed END AS vehicleSpeed
+  FROM telemetry
+),
+ordered AS (
+  SELECT *, collectTime - lag(collectTime) OVER (PARTITION BY vin ORDER BY collectTime, receiveTime) AS gap
+  FROM src
+),
+tripped AS (
+  SELECT *, CAST(sum(CASE WHEN gap > 600000 THEN 1 ELSE 0 END)
+      OVER (PARTITION BY vin ORDER BY collectTime, receiveTime ROWS UNBOUNDED PRECEDING) AS BIGINT) AS trip_id
+  FROM ordered
+)
+"""
+
+ASSIGN_TRIPS_SQL = _TRIPS_SQL + """
+SELECT vin, collectTime, receiveTime, gap / 60000.0 AS gap_minutes, trip_id FROM tripped
+"""
+
+TRIP_SUMMARY_SQL = _TRIPS_SQL + """
+SELECT vin, trip_id, min(collectTime) AS start_ms, max(collectTime) AS end_ms,
+       (max(collectTime) - min(collectTime)) / 1000.0 AS duration_s, count(*) AS samples,
+       max(vehicleSpeed) AS max_speed, max(vehicleSpeed) IS DISTINCT FROM 0 AS moving
+FROM tripped GROUP BY vin, trip_id
+"""
+
+MOVING_TRIPS_SQL = _TRIPS_SQL + """
+SELECT r.vin, r.trip_id, r.collectTime, r.receiveTime, r.vehicleSpeed
+FROM tripped r
+JOIN (SELECT vin, trip_id FROM tripped GROUP BY vin, trip_id
+      HAVING max(vehicleSpeed) IS DISTINCT FROM 0) m
+  ON r.vin = m.vin AND r.trip_id = m.trip_id
+"""
+
+WINDOW_GRID_SQL = _TRIPS_SQL + """,
+trips AS (
+  SELECT vin, trip_id, min(collectTime) AS t0, max(collectTime) AS t1, max(vehicleSpeed) AS top
+  FROM tripped GROUP BY vin, trip_id
+),
+grid AS (
+  SELECT vin, trip_id, t0, unnest(range(0, (t1 - t0 - 60000) // 10000 + 1)) AS window_idx
+  FROM trips WHERE top IS DISTINCT FROM 0 AND t1 - t0 >= 60000
+)
+SELECT vin, trip_id, window_idx, t0 + window_idx * 10000 AS window_start,
+       t0 + window_idx * 10000 + 60000 AS window_end
+FROM grid
+"""
+
+LATE_ARRIVAL_REPORT_SQL = """
+SELECT vin, CAST(epoch_ms(collectTime) AS DATE) AS day, count(*) AS rows,
+       sum(CASE WHEN receiveTime - collectTime > 300000 THEN 1 ELSE 0 END) AS late_rows,
+       max(receiveTime - collectTime) AS max_delay_ms,
+       sum(CASE WHEN receiveTime < collectTime THEN 1 ELSE 0 END) AS negative_delays
+FROM telemetry GROUP BY ALL
+"""
+
+LABEL_SHEET_AUDIT_SQL = """
+WITH per_cluster AS (
+  SELECT sheet_id, cluster_id, count(*) AS n FROM label_sheets GROUP BY ALL
+),
+repeats AS (
+  SELECT sheet_id, sum(CASE WHEN n > 1 THEN 1 ELSE 0 END) AS repeated FROM per_cluster GROUP BY ALL
+)
+SELECT s.sheet_id, count(*) AS rows, count(DISTINCT s.cluster_id) AS clusters, any_value(r.repeated) AS repeated,
+       sum(CASE WHEN s.Status_Code IS NULL THEN 1 ELSE 0 END) AS blank,
+       count(DISTINCT s.Status_Code) AS codes, max(s.cluster_id) AS max_cluster,
+       any_value(r.repeated) = 0 AS usable, min(s.analyst) AS analyst, max(s.edited_at) AS last_edit
+FROM label_sheets s JOIN repeats r ON s.sheet_id = r.sheet_id
+GROUP BY s.sheet_id
+"""
+
+_SIGNAL_LIST = ", ".join(f"CASE WHEN isnan({s}) THEN NULL ELSE {s} END AS {s}" for s in SIGNALS)
+
+FILL_GAPS_SQL = (
+    "WITH src AS (SELECT vin, collectTime, receiveTime, " + _SIGNAL_LIST + " FROM telemetry)\n"
+    "SELECT vin, collectTime, receiveTime, "
+    + ", ".join(
+        f"coalesce(first_value({s} IGNORE NULLS) OVER (PARTITION BY vin ORDER BY collectTime, receiveTime "
+        f"ROWS BETWEEN CURRENT ROW AND UNBOUNDED FOLLOWING), last_value({s} IGNORE NULLS) OVER "
+        f"(PARTITION BY vin ORDER BY collectTime, receiveTime ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW)) AS {s}"
+        for s in SIGNALS
+    )
+    + "\nFROM src"
+)
+
+REPEATED_REPORTS_SQL = (
+    "WITH copies AS (SELECT vin, count(*) AS n FROM (SELECT DISTINCT * FROM telemetry) GROUP BY vin),\n"
+    "src AS (SELECT vin, collectTime, resendFlag, " + _SIGNAL_LIST + " FROM telemetry),\n"
+    "per_time AS (SELECT vin, collectTime, count(*) AS n, ("
+    + " OR ".join(
+        f"coalesce(min({s}) <> max({s}), false) OR (count({s}) > 0 AND count({s}) < count(*))" for s in SIGNALS
+    )
+    + ") AS conflict FROM src GROUP BY vin, collectTime),\n"
+    "times AS (SELECT vin, sum(CASE WHEN n >= 2 THEN 1 ELSE 0 END) AS shared_times,\n"
+    "  sum(CASE WHEN conflict THEN 1 ELSE 0 END) AS conflicting_times FROM per_time GROUP BY vin),\n"
+    "base AS (SELECT vin, count(*) AS rows, sum(CASE WHEN resendFlag = '1' THEN 1 ELSE 0 END) AS resent\n"
+    "  FROM telemetry GROUP BY vin)\n"
+    "SELECT b.vin, b.rows, b.rows - c.n AS exact_copies, b.resent, t.shared_times, t.conflicting_times\n"
+    "FROM base b JOIN copies c ON b.vin = c.vin JOIN times t ON b.vin = t.vin"
+)
