@@ -55,3 +55,38 @@ def same_rows(got: list[tuple], expected: list[tuple], rel: float = 1e-9) -> boo
             elif x != y:
                 return False
     return True
+
+
+def _key(row):
+    return tuple(
+        ("~" if v is None else (round(v, 6) if isinstance(v, float) else v)) for v in row
+    )
+
+
+def rows_close(got: list[tuple], expected: list[tuple], rel: float = 1e-9) -> list:
+    """Differences between two multisets of rows, floats compared with a relative tolerance."""
+    g = sorted(got, key=lambda r: repr(_key(r)))
+    e = sorted(expected, key=lambda r: repr(_key(r)))
+    if len(g) != len(e):
+        return [("row count", len(g), len(e))]
+    bad = []
+    for a, b in zip(g, e):
+        for x, y in zip(a, b):
+            if isinstance(x, float) or isinstance(y, float):
+                if x is None or y is None:
+                    ok = x is None and y is None
+                elif math.isnan(x) or math.isnan(y):
+                    ok = math.isnan(x) and math.isnan(y)
+                else:
+                    ok = math.isclose(x, y, rel_tol=rel, abs_tol=1e-9)
+            else:
+                ok = x == y
+            if not ok:
+                bad.append((a, b))
+                break
+    return bad
+
+
+def frames_close(a, b, rel: float = 1e-9) -> list:
+    cols = a.columns
+    return rows_close([tuple(r) for r in a.collect()], [tuple(r) for r in b.select(*cols).collect()], rel)

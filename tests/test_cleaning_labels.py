@@ -3,7 +3,7 @@
 import pytest
 from pyspark.sql import functions as F
 
-from helpers import seconds, telemetry
+from helpers import frames_close, seconds, telemetry
 from tripwise.functions.columns import format_epoch, round_half_even
 from tripwise.operators import labels as L
 from tripwise.operators.cleaning import COLLECTION, MissingColumnsError, clean_telemetry
@@ -31,7 +31,7 @@ def test_fill_twice_equals_fill_once(spark, sf0001):
 
     once = fill_signals(tables.telemetry(spark, sf0001))
     twice = fill_signals(once)
-    assert once.exceptAll(twice).count() == 0
+    assert frames_close(once, twice) == []
 
 
 def test_row_numbers_have_no_gaps_across_buckets(spark):
@@ -98,7 +98,7 @@ def test_time_format_ignores_session_zone(spark):
 
 
 def _windows(spark, statuses):
-    rows = [("V1", 0, 0, s[0]), ("V1", 0, 10000, s[1]), ("V1", 0, 20000, s[2])]
+    rows = [("V1", 0, 0, statuses[0]), ("V1", 0, 10000, statuses[1]), ("V1", 0, 20000, statuses[2])]
     starts = [0, 25000, 25000]
     return spark.createDataFrame(
         [(v, t, w, st, c) for (v, t, w, c), st in zip(rows, starts)],

@@ -45,3 +45,58 @@ def test_header_check_lists_missing_and_extra_columns(spark):
     assert "totalMileage" in row.missing and "vehicleSeries" in row.missing
     assert row.extra == ["extraCol"]
     assert list(row.missing) == sorted(row.missing)
+
+
+def _brute_force_scan(path):
+    """Parses the stored export lines with Python's csv module, file by file."""
+    import csv
+    import re
+
+    import pyarrow.parquet as pq
+
+    tokens = set(X.MISSING_TOKENS) | {""}
+    table = pq.read_table(path).to_pylist()
+    files = {}
+    for r in table:
+        files.setdefault(r["file_id"], []).append(r)
+    out = {}
+    for fid, rows in files.items():
+        rows.sort(key=lambda r: r["line_no"])
+        raw = [bytes(r["raw"]) for r in rows]
+        try:
+            texts = [b.decode("utf-8") for b in raw]
+        except UnicodeDecodeError:
+            texts = [b.decode("gbk") for b in raw]
+        texts = [t[1:] if i == 0 and t.startswith("﻿") else t for i, t in enumerate(texts)]
+        texts = [t[:-1] if t.endswith("\r") else t for t in texts]
+        header = next(csv.reader([texts[0]]))
+        for r, t in zip(rows[1:], texts[1:]):
+            fields = dict(zip(header, next(csv.reader([t]))))
+
+            def get(name):
+                v = fields.get(name)
+                return None if v is None or v in tokens else v
+
+            ct = get("collectTime")
+            ok = ct is not None and re.fullmatch(r"[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)", ct.strip()) is not None
+            speed = get("vehicleSpeed")
+            try:
+                speed = float(speed) if speed is not None else None
+            except ValueError:
+                speed = None
+            out[(fid, r["line_no"])] = (get("vin"), int(float(ct)) if ok else None, speed, get("dtcCodes"), ok)
+    return out
+
+
+def test_scan_matches_a_brute_force_parse(spark, sf001):
+    import os
+
+    from tripwise.sources import tables
+
+    expected = _brute_force_scan(os.path.join(sf001, "export_lines.parquet"))
+    got = {
+        (r.file_id, r.line_no): (r.vin, r.collectTime, r.vehicleSpeed, r.dtcCodes, r.clock_ok)
+        for r in X.scan(tables.export_lines(spark, sf001)).collect()
+    }
+    assert len(got) == len(expected) > 0
+    assert got == expected

@@ -5,7 +5,7 @@ import math
 import pytest
 from pyspark.sql import functions as F
 
-from helpers import seconds, telemetry
+from helpers import frames_close, seconds, telemetry
 from tripwise.operators.cleaning import COLLECTION
 from tripwise.operators.series import SeriesOrder
 from tripwise.operators.trips import split_trips
@@ -98,7 +98,7 @@ def test_bucket_size_does_not_change_results(spark, sf0001, bucket_ms):
     base = window_features(df, COLLECTION).drop("rows")
     other = window_features(df, SeriesOrder(bucket_ms=bucket_ms)).drop("rows")
     assert base.count() > 0
-    assert base.exceptAll(other).count() == 0 and other.exceptAll(base).count() == 0
+    assert frames_close(base, other) == []
 
 
 def test_input_order_and_partitioning_do_not_matter(spark, sf0001):
@@ -107,7 +107,7 @@ def test_input_order_and_partitioning_do_not_matter(spark, sf0001):
     df = tables.telemetry(spark, sf0001)
     a = window_features(df, COLLECTION).drop("rows")
     b = window_features(df.repartition(7, F.rand(5)), COLLECTION).drop("rows")
-    assert a.exceptAll(b).count() == 0 and b.exceptAll(a).count() == 0
+    assert frames_close(a, b) == []
 
 
 def test_nan_counts_as_missing(spark):

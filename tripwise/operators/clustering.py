@@ -181,6 +181,104 @@ def cluster_stats(
     return StepStats(means, sizes, float(sum(r["_sse"] for r in rows)), moved)
 
 
+def multi_stats(
+    scaled: DataFrame,
+    features: list[str],
+    centres_by_k: dict[int, list[list[float]]],
+    previous_by_k: dict[int, list[list[float]]] | None = None,
+) -> dict[int, StepStats]:
+    """One pass that assigns every window under several centre sets at once.
+
+    Each Arrow batch is reduced in NumPy to partial sums per (set, cluster):
+    count, squared error, moved windows and feature sums. Spark then adds the
+    partials up, so the data is read once per step however many sets there
+    are, and at most ``sum(k)`` rows reach the driver.
+    """
+    d = len(features)
+    sets = {k: np.asarray(c, dtype=float) for k, c in centres_by_k.items()}
+    prev = {k: np.asarray(c, dtype=float) for k, c in (previous_by_k or {}).items()}
+    schema = T.StructType(
+        [
+            T.StructField("k", T.IntegerType()),
+            T.StructField("cluster", T.IntegerType()),
+            T.StructField("n", T.LongType()),
+            T.StructField("sse", T.DoubleType()),
+            T.StructField("moved", T.LongType()),
+        ]
+        + [T.StructField(f"s{i}", T.DoubleType()) for i in range(d)]
+    )
+
+    def nearest_rows(x, c):
+        dist = np.empty((x.shape[0], c.shape[0]))
+        for j in range(c.shape[0]):
+            diff = x - c[j]
+            dist[:, j] = np.einsum("ij,ij->i", diff, diff)
+        idx = dist.argmin(axis=1)
+        return idx, dist[np.arange(x.shape[0]), idx]
+
+    def run(batches):
+        import pandas as pd
+
+        for pdf in batches:
+            x = pdf[features].to_numpy(dtype=float)
+            out = []
+            for k, c in sets.items():
+                idx, dist = nearest_rows(x, c)
+                was = nearest_rows(x, prev[k])[0] if k in prev else idx
+                for j in np.unique(idx):
+                    m = idx == j
+                    out.append(
+                        [k, int(j), int(m.sum()), float(dist[m].sum()), int((was[m] != j).sum())]
+                        + list(x[m].sum(axis=0))
+                    )
+            if out:
+                yield pd.DataFrame(out, columns=schema.fieldNames())
+
+    partial = scaled.select(*features).mapInPandas(run, schema)
+    rows = (
+        partial.groupBy("k", "cluster")
+        .agg(*[F.sum(c).alias(c) for c in ["n", "sse", "moved"] + [f"s{i}" for i in range(d)]])
+        .collect()
+    )
+    out: dict[int, StepStats] = {}
+    for k in sets:
+        mine = [r for r in rows if r["k"] == k]
+        means = {r["cluster"]: [r[f"s{i}"] / r["n"] for i in range(d)] for r in mine}
+        sizes = {r["cluster"]: int(r["n"]) for r in mine}
+        moved = int(sum(r["moved"] for r in mine)) if k in prev else None
+        out[k] = StepStats(means, sizes, float(sum(r["sse"] for r in mine)), moved)
+    return out
+
+
+def reproducible_kmeans_many(
+    scaled: DataFrame,
+    ks: list[int],
+    steps: int = 3,
+    features: list[str] = FEATURE_NAMES,
+    id_cols: list[str] = ("vin", "trip_id", "window_idx"),
+) -> dict[int, "KMeansFit"]:
+    """:func:`reproducible_kmeans` for several k in one pass per step.
+
+    The start windows of every k are a prefix of those of the largest k, so
+    one top-k query seeds them all.
+    """
+    features = list(features)
+    seeds = seed_centres(scaled, features, max(ks), list(id_cols))
+    centres = {k: [list(c) for c in seeds[:k]] for k in ks}
+    previous = None
+    traces = {k: [] for k in ks}
+    stats = None
+    for step in range(steps + 1):
+        stats = multi_stats(scaled, features, centres, previous)
+        for k in ks:
+            st = stats[k]
+            traces[k].append({"step": step, "sse": st.sse, "moved": st.moved, "empty": k - len(st.sizes)})
+        if step < steps:
+            previous = centres
+            centres = {k: update_centres(centres[k], stats[k]) for k in ks}
+    return {k: KMeansFit(centres[k], features, stats[k].sizes, stats[k].sse, traces[k]) for k in ks}
+
+
 def update_centres(centres: list[list[float]], stats: StepStats) -> list[list[float]]:
     """Each centre moves to the mean of its windows; an empty cluster keeps its centre."""
     return [stats.means.get(j, c) for j, c in enumerate(centres)]
@@ -249,17 +347,7 @@ def reproducible_kmeans(
     squared error, windows that changed cluster since the previous
     assignment, and empty clusters.
     """
-    features = list(features)
-    centres = seed_centres(scaled, features, k, list(id_cols))
-    trace = []
-    previous = None
-    stats = None
-    for step in range(steps + 1):
-        stats = cluster_stats(scaled, features, centres, previous)
-        trace.append({"step": step, "sse": stats.sse, "moved": stats.moved, "empty": k - len(stats.sizes)})
-        if step < steps:
-            previous, centres = centres, update_centres(centres, stats)
-    return KMeansFit(centres, features, stats.sizes, stats.sse, trace)
+    return reproducible_kmeans_many(scaled, [k], steps, features, id_cols)[k]
 
 
 def lloyd_until_stable(
@@ -267,7 +355,7 @@ def lloyd_until_stable(
 ) -> KMeansFit:
     """Exact Lloyd steps until no centre moves, so each window sits at its nearest cluster mean."""
     for _ in range(max_steps):
-        stats = cluster_stats(scaled, features, centres)
+        stats = multi_stats(scaled, features, {0: centres})[0]
         new = update_centres(centres, stats)
         if new == centres:
             return KMeansFit(centres, list(features), stats.sizes, stats.sse)
@@ -303,3 +391,10 @@ def mllib_kmeans(
     if best is None:
         raise ValueError(f"no fit with {k} non-empty clusters; there may be fewer than {k} distinct windows")
     return best
+
+
+def sort_cluster_sizes(sizes: DataFrame, by: str = "count") -> DataFrame:
+    """Cluster sizes by count, largest first (ties by id), or by cluster id (k rows either way)."""
+    if by == "count":
+        return sizes.orderBy(F.col("count").desc(), F.col("cluster").asc())
+    return sizes.orderBy("cluster")

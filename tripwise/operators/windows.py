@@ -74,7 +74,8 @@ def membership(rows: DataFrame, clock: str, p: WindowParams) -> DataFrame:
     lo = F.when(d < p.length_ms, F.lit(0).cast("long")).otherwise(
         idiv(d - p.length_ms, p.step_ms) + 1
     )
-    hi = F.least(idiv(d, p.step_ms), last)
+    # least() skips nulls, so a trip without a complete window must be excluded explicitly.
+    hi = F.when(last.isNotNull(), F.least(idiv(d, p.step_ms), last))
     bounded = (
         rows.filter(F.col(TRIP_MOVING))
         .withColumn("_lo", lo)

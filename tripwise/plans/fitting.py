@@ -22,6 +22,7 @@ from tripwise.operators.clustering import (
     assign,
     mllib_kmeans,
     reproducible_kmeans,
+    reproducible_kmeans_many,
     standardize,
 )
 from tripwise.plans.features import (
@@ -113,7 +114,8 @@ def elbow_curve(spark: SparkSession, folder: str, ks: tuple[int, ...] = tuple(ra
 
 
 def reproducible_elbow(fs: FeatureSet, ks: tuple[int, ...] = tuple(range(2, 10))) -> dict[int, KMeansFit]:
-    return {k: reproducible(fs, k).fit for k in ks}
+    """Reproducible fits for every k, sharing one pass over the windows per step."""
+    return reproducible_kmeans_many(fs.scaled, list(ks), 3, fs.feature_names, [*fs.keys, "trip_id", "window_idx"])
 
 
 def elbow_curve_reproducible(spark: SparkSession, folder: str) -> DataFrame:
@@ -206,7 +208,8 @@ def exploration_run(spark: SparkSession, folder: str, k: int = 7) -> DataFrame:
     fs = prepare_arrival(spark, folder, "exploration_run")
     elbow = {kk: mllib_kmeans(fs.scaled, kk, fs.feature_names, seeds=(42,)) for kk in range(2, 10)}
     write_table(elbow_rows(spark, elbow), f"{fs.folder}/elbow")
-    fitted = Fitted(fs, elbow[k])
+    more = mllib_kmeans(fs.scaled, k, fs.feature_names, seeds=(43, 44))
+    fitted = Fitted(fs, min(elbow[k], more, key=lambda f: f.sse))
     result = profile(spark, fitted, rounded=True)
     write_centres_sheet(result.drop("size"), f"{fs.folder}/centres_sheet")
     return result
