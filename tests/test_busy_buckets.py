@@ -1,0 +1,61 @@
+"""Cutting busy time buckets into pieces changes how work is spread, never the results."""
+
+import os
+from dataclasses import replace
+
+import pytest
+from pyspark.sql import functions as F
+
+from helpers import frames_close, seconds, telemetry
+from tripwise.operators.cleaning import COLLECTION, fill_signals
+from tripwise.operators.series import BUCKET, busy_buckets, fill_backward_forward, row_numbers, with_bucket
+from tripwise.operators.windows import WindowParams, window_features
+from tripwise.sources import tables
+
+# So low that nearly every vehicle-hour of the small tables counts as busy.
+CUT = replace(COLLECTION, bucket_rows=20)
+
+
+@pytest.fixture(scope="module", params=["odd", "sf0.001"])
+def rows(request, spark, data_dir):
+    return tables.telemetry(spark, os.path.join(data_dir, request.param))
+
+
+def test_small_tables_do_have_busy_buckets(rows):
+    assert len(busy_buckets(rows, CUT)) > 0
+
+
+def test_busy_list_is_bounded(rows):
+    assert len(busy_buckets(rows, replace(CUT, max_split=3))) <= 3
+
+
+def test_window_features_do_not_depend_on_cutting(rows):
+    whole = window_features(rows, COLLECTION, WindowParams())
+    cut = window_features(rows, CUT, WindowParams())
+    assert whole.count() > 0
+    assert frames_close(cut, whole) == []
+
+
+def test_fill_does_not_depend_on_cutting(rows):
+    whole = fill_signals(rows)
+    signals = [c for c in whole.columns if c not in ("vin", "collectTime", "receiveTime")]
+    cut = fill_backward_forward(whole.select(*whole.columns), CUT, [])
+    assert frames_close(cut, whole) == []
+    refilled = fill_backward_forward(rows.select(*whole.columns), CUT, signals)
+    assert frames_close(refilled, whole) == []
+
+
+def test_row_numbers_do_not_depend_on_cutting(rows):
+    narrow = rows.select("vin", "collectTime", "receiveTime")
+    whole = row_numbers(narrow, COLLECTION)
+    cut = row_numbers(narrow, CUT)
+    assert frames_close(cut, whole) == []
+
+
+def test_rows_of_one_clock_share_a_piece(spark):
+    # Forty copies of one sample time make the bucket busy; they must stay together.
+    rows = telemetry(spark, seconds(*([5] * 40 + [6, 7, 3700])))
+    cut = with_bucket(rows, replace(COLLECTION, bucket_rows=10))
+    got = cut.groupBy("collectTime").agg(F.count_distinct(BUCKET).alias("pieces")).collect()
+    assert all(r.pieces == 1 for r in got)
+    assert {r[BUCKET] for r in cut.collect()} == {5000, 6000, 7000, 3_600_000}

@@ -9,14 +9,27 @@ vehicle. What crosses a bucket boundary (the previous sample's time, counts
 so far, the last known value of a signal) is first reduced to one small
 summary row per bucket, carried along the buckets with a window over that
 summary, and joined back on ``(keys, bucket)``. The large side is shuffled
-once, by ``(keys, bucket)``; the joins only move the summaries.
+once, by ``(keys, bucket)``; the joins only move the summaries. Those joins
+carry a merge hint on the row side: it is already partitioned and sorted by
+``(keys, bucket)``, so a merge join reuses that layout, whereas a run-time
+broadcast of a row side that happens to be small would move the row work
+into the few tasks of the summary side.
+
+A time bucket itself can be hot: a burst of reports, or many copies of one
+report, can put a large share of all rows into one vehicle-hour. Buckets
+holding more than ``bucket_rows`` rows are therefore cut into pieces of
+``split_ms``. The busy buckets are found with one count per bucket (a hash
+aggregate that combines map-side) and a top-k of at most ``max_split``
+rows, so the list that is broadcast to the row side has a fixed bound, and
+every bucket left whole holds at most ``max(bucket_rows, rows / max_split)``
+rows. Rows sharing one clock value always share a piece.
 """
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
-from pyspark.sql import Column, DataFrame, Window, WindowSpec
+from pyspark.sql import Column, DataFrame, Row, Window, WindowSpec
 from pyspark.sql import functions as F
 
 BUCKET = "_bucket"
@@ -40,24 +53,37 @@ class SeriesOrder:
     series), ``clock`` is the epoch-millisecond order column and ``tiebreak``
     orders rows with equal clocks. ``bucket_ms`` is the span of time one task
     sorts; it bounds the work per task by the sampling rate, not by the size
-    of the busiest vehicle.
+    of the busiest vehicle. A bucket with more than ``bucket_rows`` rows is
+    cut into pieces of ``split_ms``; at most ``max_split`` buckets are cut.
     """
 
     keys: tuple[str, ...] = ("vin",)
     clock: str = "collectTime"
     tiebreak: tuple[str, ...] = ("receiveTime",)
     bucket_ms: int = 3_600_000
+    bucket_rows: int = 2_000_000
+    split_ms: int = 1000
+    max_split: int = 100_000
 
     def __post_init__(self):
         if self.bucket_ms < 1000:
             raise ValueError("bucket_ms must be at least one second")
+        if not 0 < self.split_ms <= self.bucket_ms or self.bucket_ms % self.split_ms:
+            raise ValueError("split_ms must divide bucket_ms")
+        if self.bucket_rows < 1 or self.max_split < 0:
+            raise ValueError("bucket_rows must be positive and max_split not negative")
 
     @property
     def part(self) -> list[str]:
         return [*self.keys, BUCKET]
 
     def bucket(self) -> Column:
-        return idiv(F.col(self.clock).cast("long"), self.bucket_ms)
+        """Start (epoch ms) of the row's whole bucket; buckets sort in time order."""
+        return self.piece(self.bucket_ms)
+
+    def piece(self, span_ms: int) -> Column:
+        t = F.col(self.clock).cast("long")
+        return idiv(t, span_ms) * F.lit(span_ms)
 
     def order_cols(self, descending: bool = False) -> list[Column]:
         cols = [self.clock, *self.tiebreak]
@@ -78,11 +104,36 @@ class SeriesOrder:
         """The same order keyed on the tie-breaking clock (arrival instead of collection)."""
         if len(self.tiebreak) != 1:
             raise ValueError("swapping needs exactly one tie-breaking clock")
-        return SeriesOrder(self.keys, self.tiebreak[0], (self.clock,), self.bucket_ms)
+        return replace(self, clock=self.tiebreak[0], tiebreak=(self.clock,))
+
+
+def busy_buckets(df: DataFrame, order: SeriesOrder) -> list[Row]:
+    """The buckets holding more than ``bucket_rows`` rows, largest first, at most ``max_split`` of them."""
+    if order.max_split == 0:
+        return []
+    counts = df.groupBy(*order.keys, order.bucket().alias(BUCKET)).agg(F.count(F.lit(1)).alias("_n"))
+    return (
+        counts.filter(F.col("_n") > order.bucket_rows)
+        .orderBy(F.col("_n").desc())
+        .limit(order.max_split)
+        .select(*order.keys, BUCKET)
+        .collect()
+    )
 
 
 def with_bucket(df: DataFrame, order: SeriesOrder) -> DataFrame:
-    return df.withColumn(BUCKET, order.bucket())
+    """Adds ``_bucket``: the start of the row's bucket, or of its ``split_ms`` piece in a busy bucket."""
+    busy = busy_buckets(df, order)
+    whole = df.withColumn(BUCKET, order.bucket())
+    if not busy:
+        return whole
+    schema = df.select(*order.keys, order.bucket().alias(BUCKET)).schema
+    marks = df.sparkSession.createDataFrame(busy, schema).withColumn("_busy", F.lit(True))
+    marked = whole.join(F.broadcast(marks), [*order.keys, BUCKET], "left")
+    return marked.select(
+        *df.columns,
+        F.when(F.col("_busy"), order.piece(order.split_ms)).otherwise(F.col(BUCKET)).alias(BUCKET),
+    )
 
 
 def with_order_key(df: DataFrame, order: SeriesOrder) -> DataFrame:
@@ -116,7 +167,7 @@ def row_numbers(df: DataFrame, order: SeriesOrder, name: str = "row_no") -> Data
             F.lit(0),
         ),
     ).drop("_n")
-    out = local.join(counts, order.part, "inner")
+    out = local.hint("merge").join(counts, order.part, "inner")
     return out.withColumn(name, (F.col("_offset") + F.col("_rn") - 1).cast("long")).drop(
         "_rn", "_offset", BUCKET
     )
@@ -159,7 +210,7 @@ def fill_backward_forward(
         *[F.last(f"_fv_{i}", ignorenulls=True).over(later).alias(f"_cb_{i}") for i in range(len(columns))],
         *[F.last(f"_lv_{i}", ignorenulls=True).over(earlier).alias(f"_cf_{i}") for i in range(len(columns))],
     )
-    joined = local.join(carries, order.part, "inner")
+    joined = local.hint("merge").join(carries, order.part, "inner")
     filled = {
         c: F.coalesce(F.col(f"_b_{i}"), F.col(f"_cb_{i}"), F.col(f"_f_{i}"), F.col(f"_cf_{i}"))
         for i, c in enumerate(columns)

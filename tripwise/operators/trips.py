@@ -15,7 +15,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tripwise.operators.series import BUCKET, SeriesOrder, with_order_key
+from tripwise.operators.series import BUCKET, SeriesOrder, with_bucket, with_order_key
 
 TRIP_GAP_MS = 600_000
 
@@ -53,7 +53,7 @@ def split_trips(
     clock = F.col(order.clock)
     w = order.in_bucket()
     local = with_order_key(
-        df.withColumn(BUCKET, order.bucket()).withColumn(PREV_CLOCK, F.lag(order.clock).over(w)),
+        with_bucket(df, order).withColumn(PREV_CLOCK, F.lag(order.clock).over(w)),
         order,
     )
     local = local.withColumn(
@@ -108,7 +108,8 @@ def split_trips(
     trip = F.element_at("_trips", (F.col("_ltrip") + 1).cast("int"))
     prev = F.coalesce(F.col(PREV_CLOCK), F.col("_pbe"))
     rows = (
-        local.join(per_bucket, order.part, "inner")
+        local.hint("merge")
+        .join(per_bucket, order.part, "inner")
         .withColumn(PREV_CLOCK, prev)
         .withColumn("gap_minutes", (clock - F.col(PREV_CLOCK)) / F.lit(60000.0))
         .withColumn("trip_id", trip["trip_id"])
