@@ -15,6 +15,9 @@ Two fits are offered:
 * :func:`mllib_kmeans` is for general use: MLlib's k-means|| with several
   seeds, then exact Lloyd steps until no window changes cluster, so every
   window ends at its nearest cluster mean.
+* :func:`many_starts_kmeans` fits many k and many k-means++ starts at once:
+  seeding and Lloyd steps of all of them share each pass over the windows,
+  which is what an elbow curve needs.
 """
 
 from __future__ import annotations
@@ -393,6 +396,159 @@ def mllib_kmeans(
     return best
 
 
+def kmeanspp_starts(
+    scaled: DataFrame,
+    features: list[str],
+    ks: dict[int, int],
+    id_cols: list[str],
+    seed: int = 42,
+) -> dict[int, list[list[float]]]:
+    """k-means++ start centres for many fits at once (``ks`` maps a fit id to its k).
+
+    Step ``j`` picks the ``j``-th centre of every fit that needs one: each
+    window draws ``E / d2`` with ``E`` exponential and ``d2`` its squared
+    distance to the fit's centres so far (1 at the first step), and the
+    smallest draw wins, which samples a window with probability proportional
+    to ``d2``. Each Arrow batch sends one candidate per fit and Spark keeps
+    the least, so a step is one pass and at most one row per fit reaches the
+    driver. Draws come from a hash of the window id, so a retried task draws
+    the same values.
+    """
+    # Defined inside so the task function is shipped by value.
+    def uniform(rid, salt):
+        """Uniform draws in (0, 1) from 64-bit row ids and a salt (SplitMix64 finaliser)."""
+        z = rid.astype(np.uint64) + np.uint64((salt * 0x9E3779B97F4A7C15) % (1 << 64))
+        z = (z ^ (z >> np.uint64(30))) * np.uint64(0xBF58476D1CE4E5B9)
+        z = (z ^ (z >> np.uint64(27))) * np.uint64(0x94D049BB133111EB)
+        z = z ^ (z >> np.uint64(31))
+        return ((z >> np.uint64(11)).astype(float) + 0.5) / float(1 << 53)
+
+    rows = scaled.select(F.xxhash64(*[F.col(c) for c in id_cols]).alias("_rid"), *features)
+    centres: dict[int, list[list[float]]] = {f: [] for f in ks}
+    schema = "fit int, draw double, point array<double>"
+    fit_ids = sorted(ks)
+    for step in range(max(ks.values())):
+        need = {f: np.asarray(centres[f], dtype=float) for f in fit_ids if len(centres[f]) < ks[f]}
+        if not need:
+            break
+
+        def run(batches, need=need, step=step):
+            import pandas as pd
+
+            for pdf in batches:
+                x = pdf[features].to_numpy(dtype=float)
+                rid = pdf["_rid"].to_numpy()
+                out = []
+                for f, c in need.items():
+                    if len(c) == 0:
+                        d2 = np.ones(x.shape[0])
+                    else:
+                        d2 = np.full(x.shape[0], np.inf)
+                        for j in range(c.shape[0]):
+                            diff = x - c[j]
+                            d2 = np.minimum(d2, np.einsum("ij,ij->i", diff, diff))
+                    e = -np.log(uniform(rid, (seed * 1_000_003 + f) * 64 + step))
+                    with np.errstate(divide="ignore"):
+                        draw = np.where(d2 > 0, e / d2, np.inf)
+                    i = int(np.argmin(draw))
+                    if np.isfinite(draw[i]):
+                        out.append((f, float(draw[i]), x[i].tolist()))
+                if out:
+                    yield pd.DataFrame(out, columns=["fit", "draw", "point"])
+
+        picked = (
+            rows.mapInPandas(run, schema)
+            .groupBy("fit")
+            .agg(F.min_by("point", "draw").alias("point"))
+            .collect()
+        )
+        chosen = {r["fit"]: r["point"] for r in picked}
+        for f in need:
+            if f not in chosen:
+                raise ValueError(f"fit {f} needs {ks[f]} distinct windows, found {len(centres[f])}")
+            centres[f].append([float(v) for v in chosen[f]])
+    return centres
+
+
+def lloyd_many(
+    scaled: DataFrame,
+    features: list[str],
+    starts: dict[int, list[list[float]]],
+    max_steps: int = 300,
+    tol: float = 0.0,
+) -> dict[int, KMeansFit]:
+    """Lloyd steps for many fits in one pass per step, each fit stopping once no window moves.
+
+    A fit has settled when the assignment under its new centres equals the
+    one they were computed from: its centres are then the means of their
+    windows and every window sits at its nearest centre. With ``tol`` > 0 a
+    fit also stops once an update moves its centres by at most ``tol`` in
+    total squared distance. A fit still moving after ``max_steps`` updates
+    keeps its last centres. The error reported is that of the final centres.
+    """
+    active = {f: [list(c) for c in cs] for f, cs in starts.items()}
+    previous: dict[int, list[list[float]]] = {}
+    pending: dict[int, list[list[float]]] = {}
+    done: dict[int, KMeansFit] = {}
+    for step in range(max_steps + 1):
+        stats = multi_stats(scaled, features, active, previous or None)
+        moving = {}
+        for f, centres in active.items():
+            st = stats[f]
+            if st.moved == 0 or step == max_steps:
+                done[f] = KMeansFit(centres, list(features), st.sizes, st.sse)
+            else:
+                moving[f] = centres
+        updated = {f: update_centres(c, stats[f]) for f, c in moving.items()}
+        if tol > 0:
+            for f in list(updated):
+                shift = sum((a - b) ** 2 for new, old in zip(updated[f], moving[f]) for a, b in zip(new, old))
+                if shift <= tol:
+                    pending[f] = updated.pop(f)
+                    moving.pop(f)
+        previous, active = moving, updated
+        if not active:
+            break
+    if pending:
+        stats = multi_stats(scaled, features, pending)
+        for f, centres in pending.items():
+            done[f] = KMeansFit(centres, list(features), stats[f].sizes, stats[f].sse)
+    return done
+
+
+def many_starts_kmeans(
+    scaled: DataFrame,
+    ks: list[int],
+    starts: int = 10,
+    features: list[str] = FEATURE_NAMES,
+    id_cols: list[str] = ("vin", "trip_id", "window_idx"),
+    seed: int = 42,
+    max_steps: int = 300,
+    tol: float = 0.0,
+) -> dict[int, KMeansFit]:
+    """For each k, the lowest-error fit with no empty cluster among ``starts`` k-means++ starts.
+
+    Every start of every k is seeded and iterated together (one pass over the
+    windows per step for all of them), so the cost in passes is that of the
+    slowest fit, not the sum over fits. ``tol`` is passed to :func:`lloyd_many`.
+    """
+    features = list(features)
+    plan = {k * 1000 + s: k for k in ks for s in range(starts)}
+    seeds = kmeanspp_starts(scaled, features, plan, list(id_cols), seed)
+    fits = lloyd_many(scaled, features, seeds, max_steps, tol)
+    best: dict[int, KMeansFit] = {}
+    for f in sorted(fits):
+        k, fit = plan[f], fits[f]
+        if len(fit.sizes) < k:
+            continue
+        if k not in best or fit.sse < best[k].sse:
+            best[k] = fit
+    missing = [k for k in ks if k not in best]
+    if missing:
+        raise ValueError(f"no fit with all clusters used for k = {missing}; there may be too few distinct windows")
+    return best
+
+
 def sort_cluster_sizes(sizes: DataFrame, by: str = "count") -> DataFrame:
     """Cluster sizes by count, largest first (ties by id), or by cluster id (k rows either way)."""
     if by == "count":

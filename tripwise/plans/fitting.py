@@ -20,7 +20,8 @@ from tripwise.operators.clustering import (
     Scaler,
     DIST,
     assign,
-    mllib_kmeans,
+    lloyd_many,
+    many_starts_kmeans,
     reproducible_kmeans,
     reproducible_kmeans_many,
     standardize,
@@ -96,9 +97,9 @@ def kmeans_reproducible(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def cluster_windows(spark: SparkSession, folder: str, k: int = 7) -> DataFrame:
-    """General-use clustering into ``k`` driving states with MLlib; scaler, centres and windows are saved."""
+    """General-use clustering into ``k`` driving states (best of ten k-means++ starts); scaler, centres and windows are saved."""
     fs = prepare_collection(spark, folder, "cluster_windows")
-    fitted = Fitted(fs, mllib_kmeans(fs.scaled, k, fs.feature_names))
+    fitted = Fitted(fs, many_starts(fs, [k])[k])
     saved = fitted.save(spark)
     return spark.read.parquet(f"{saved}/assigned").select(*ASSIGNED_COLUMNS)
 
@@ -107,10 +108,22 @@ def elbow_rows(spark: SparkSession, fits: dict[int, KMeansFit]) -> DataFrame:
     return spark.createDataFrame([(k, float(f.sse)) for k, f in sorted(fits.items())], "k int, sse double")
 
 
+# An elbow curve only reports errors, so its fits may stop once centres move
+# less than this (total squared shift, scaled units); labelled fits settle exactly.
+ELBOW_TOL = 1e-4
+
+
+def many_starts(fs: FeatureSet, ks: list[int], starts: int = 10, tol: float = 0.0) -> dict[int, KMeansFit]:
+    """Best of ``starts`` k-means++ fits for each k, all fitted in shared passes."""
+    return many_starts_kmeans(
+        fs.scaled, ks, starts, fs.feature_names, [*fs.keys, "trip_id", "window_idx"], tol=tol
+    )
+
+
 def elbow_curve(spark: SparkSession, folder: str, ks: tuple[int, ...] = tuple(range(2, 10))) -> DataFrame:
-    """Squared error of a settled MLlib fit for each k, for a person to choose k."""
+    """Squared error of the best of ten settled k-means++ fits for each k, for a person to choose k."""
     fs = prepare_collection(spark, folder, "elbow_curve")
-    return elbow_rows(spark, {k: mllib_kmeans(fs.scaled, k, fs.feature_names, seeds=(42,)) for k in ks})
+    return elbow_rows(spark, many_starts(fs, list(ks), tol=ELBOW_TOL))
 
 
 def reproducible_elbow(fs: FeatureSet, ks: tuple[int, ...] = tuple(range(2, 10))) -> dict[int, KMeansFit]:
@@ -196,7 +209,7 @@ def exploration_profile_reproducible(spark: SparkSession, folder: str, k: int =
 
 
 def exploration_run(spark: SparkSession, folder: str, k: int = 7) -> DataFrame:
-    """The exploration run: arrival-time features, elbow curve, MLlib fit with the chosen k, profile.
+    """The exploration run: arrival-time features, elbow curve, the elbow's fit for the chosen k, profile.
 
     The features, the elbow curve and the centres sheet are written beside
     each other in the run folder.
@@ -206,10 +219,10 @@ def exploration_run(spark: SparkSession, folder: str, k: int = 7) -> DataFrame:
     if not 2 <= k <= 9:
         raise ValueError("k must be between 2 and 9")
     fs = prepare_arrival(spark, folder, "exploration_run")
-    elbow = {kk: mllib_kmeans(fs.scaled, kk, fs.feature_names, seeds=(42,)) for kk in range(2, 10)}
+    elbow = many_starts(fs, list(range(2, 10)), tol=ELBOW_TOL)
     write_table(elbow_rows(spark, elbow), f"{fs.folder}/elbow")
-    more = mllib_kmeans(fs.scaled, k, fs.feature_names, seeds=(43, 44))
-    fitted = Fitted(fs, min(elbow[k], more, key=lambda f: f.sse))
+    # The chosen fit is carried on until no window moves, so its centres are its clusters' means.
+    fitted = Fitted(fs, lloyd_many(fs.scaled, fs.feature_names, {k: elbow[k].centres})[k])
     result = profile(spark, fitted, rounded=True)
     write_centres_sheet(result.drop("size"), f"{fs.folder}/centres_sheet")
     return result

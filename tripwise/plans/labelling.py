@@ -48,8 +48,9 @@ def labelled(spark: SparkSession, folder: str, job: str, sheet_id: int | None =
 def label_windows(spark: SparkSession, folder: str, sheet_id: int | None = None) -> DataFrame:
     """Every window with its features, cluster and the sheet's status; written as CSV with a BOM."""
     lab = labelled(spark, folder, "label_windows", sheet_id)
-    write_csv_bom(lab.windows, f"{lab.fitted.fs.folder}/labelled_windows")
-    return lab.windows
+    stored = write_table(lab.windows, f"{lab.fitted.fs.folder}/labelled_windows_table")
+    write_csv_bom(stored, f"{lab.fitted.fs.folder}/labelled_windows")
+    return stored
 
 
 def label_lookup(spark: SparkSession, folder: str, sheet_id: int | None = None) -> DataFrame:
@@ -65,8 +66,9 @@ def label_rows(spark: SparkSession, folder: str, sheet_id: int | None = None) ->
     """Clean rows with the status of every labelled window whose first sample is that row; written as CSV."""
     lab = labelled(spark, folder, "label_rows", sheet_id)
     rows = L.label_rows(clean_table(spark, folder), L.label_lookup(lab.windows))
-    write_csv_bom(rows, f"{lab.fitted.fs.folder}/labelled_rows")
-    return rows.select(*CLEAN_COLUMNS, STATUS)
+    stored = write_table(rows.select(*CLEAN_COLUMNS, STATUS), f"{lab.fitted.fs.folder}/labelled_rows_table")
+    write_csv_bom(stored, f"{lab.fitted.fs.folder}/labelled_rows")
+    return stored
 
 
 def label_coverage(spark: SparkSession, folder: str, sheet_id: int | None = None) -> DataFrame:
