@@ -1,0 +1,45 @@
+"""The streaming frontier: only rows after a vehicle's last closed trip are recomputed, ids continue."""
+
+from helpers import seconds, telemetry
+from tripwise.operators.cleaning import COLLECTION
+from tripwise.operators.trips import split_trips
+from tripwise.streaming.incremental import open_tail, renumber
+
+
+def _rows(spark):
+    # Vehicle V1: trips at 0-5 s, 1000-1005 s and 2000-2005 s; vehicle V2: one trip at 0-5 s.
+    v1 = seconds(0, 5, 1000, 1005, 2000, 2005)
+    v2 = [dict(r, vin="V2") for r in seconds(0, 5)]
+    return telemetry(spark, v1 + v2)
+
+
+def test_tail_keeps_rows_after_the_last_closed_trip_only(spark):
+    rows = _rows(spark)
+    front = spark.createDataFrame([("V1", 0, 5000)], "vin string, _last_id long, _last_end long")
+    tail, base = open_tail(rows, front)
+    got = sorted((r.vin, r.collectTime) for r in tail.select("vin", "collectTime").collect())
+    assert got == [
+        ("V1", 1_000_000),
+        ("V1", 1_005_000),
+        ("V1", 2_000_000),
+        ("V1", 2_005_000),
+        ("V2", 0),
+        ("V2", 5000),
+    ]
+    assert {(r.vin, r._base) for r in base.collect()} == {("V1", 1)}
+
+
+def test_renumbered_tail_trips_equal_whole_history_trips(spark):
+    rows = _rows(spark)
+    whole = split_trips(rows, COLLECTION).trips.select("vin", "trip_id", "start_ms", "end_ms")
+    front = spark.createDataFrame([("V1", 0, 5000)], "vin string, _last_id long, _last_end long")
+    tail, base = open_tail(rows, front)
+    part = renumber(split_trips(tail, COLLECTION).trips.select("vin", "trip_id", "start_ms", "end_ms"), base)
+    closed = whole.filter("vin = 'V1' and trip_id = 0")
+    assert sorted(map(tuple, part.union(closed).collect())) == sorted(map(tuple, whole.collect()))
+
+
+def test_no_frontier_keeps_every_row(spark):
+    rows = _rows(spark)
+    tail, base = open_tail(rows, None)
+    assert base is None and tail.count() == rows.count()
