@@ -51,8 +51,14 @@ def exploration_features(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def window_features_clean(spark: SparkSession, folder: str) -> DataFrame:
-    """Window features over the cleaned telemetry, as the labelling run computes them."""
-    return contract_columns(clean_features(tables.telemetry(spark, folder)))
+    """Window features over the cleaned telemetry, as the labelling run computes them.
+
+    The clean rows are stored first, so the windowing steps (which read their
+    input more than once) start from the stored table, not from the fills.
+    """
+    clean = clean_telemetry(tables.telemetry(spark, folder), keep_arrival=True)
+    stored = write_table(clean, f"{run_folder(spark, 'window_features_clean')}/clean")
+    return contract_columns(window_table(stored, COLLECTION, WindowParams(), with_start_time=True))
 
 
 @dataclass

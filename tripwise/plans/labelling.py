@@ -75,7 +75,7 @@ def label_coverage(spark: SparkSession, folder: str, sheet_id: int | None = None
     """Counts of windows, labelled windows, lookup pairs, clean rows, labelled output rows."""
     lab = labelled(spark, folder, "label_coverage", sheet_id)
     lookup = L.label_lookup(lab.windows)
-    clean = clean_table(spark, folder)
+    clean = write_table(clean_table(spark, folder), f"{lab.fitted.fs.folder}/clean")
     return L.coverage(lab.windows, lookup, clean, L.label_rows(clean, lookup))
 
 
