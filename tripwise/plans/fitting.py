@@ -99,7 +99,7 @@ def kmeans_reproducible(spark: SparkSession, folder: str) -> DataFrame:
 def cluster_windows(spark: SparkSession, folder: str, k: int = 7) -> DataFrame:
     """General-use clustering into ``k`` driving states (best of ten k-means++ starts); scaler, centres and windows are saved."""
     fs = prepare_collection(spark, folder, "cluster_windows")
-    fitted = Fitted(fs, many_starts(fs, [k])[k])
+    fitted = Fitted(fs, settled_fit(fs, k))
     saved = fitted.save(spark)
     return spark.read.parquet(f"{saved}/assigned").select(*ASSIGNED_COLUMNS)
 
@@ -120,6 +120,17 @@ def many_starts(fs: FeatureSet, ks: list[int], starts: int = 10, tol: float = 0.
     )
 
 
+def settled_fit(fs: FeatureSet, k: int, starts: int = 10) -> KMeansFit:
+    """The best of ``starts`` fits stopped at the elbow tolerance, then carried on until no window moves.
+
+    Only the winning start pays for exact convergence; should settling empty a
+    cluster, every start is settled exactly instead.
+    """
+    best = many_starts(fs, [k], starts, tol=ELBOW_TOL)[k]
+    fit = lloyd_many(fs.scaled, fs.feature_names, {k: best.centres})[k]
+    return fit if len(fit.sizes) == k else many_starts(fs, [k], starts)[k]
+
+
 def elbow_curve(spark: SparkSession, folder: str, ks: tuple[int, ...] = tuple(range(2, 10))) -> DataFrame:
     """Squared error of the best of ten settled k-means++ fits for each k, for a person to choose k."""
     fs = prepare_collection(spark, folder, "elbow_curve")
