@@ -336,7 +336,8 @@ def label_sheet_audit(spark: SparkSession, folder: str) -> DataFrame:
 _TRIPS_SQL = """
 WITH src AS (
   SELECT vin, collectTime, receiveTime,
-         CASE WHEN isnan(vehicleSpeed) THEN NULL ELSE vehicleSpeed END AS vehicleSpeed
+         CASE WHEN isnan(vehicleSpeed) THEN NULL ELSE vehicleSpeed END AS vehicleSpeed,
+         CASE WHEN isnan(totalMileage) THEN NULL ELSE totalMileage END AS totalMileage
   FROM telemetry
 ),
 ordered AS (
@@ -383,6 +384,44 @@ SELECT vin, trip_id, window_idx, t0 + window_idx * 10000 AS window_start,
 FROM grid
 """
 
+# Grid windows with their member rows found by an interval join on [start, start + 60 s).
+_WINDOW_MEMBERS_SQL = _TRIPS_SQL + """,
+trips AS (
+  SELECT vin, trip_id, min(collectTime) AS t0, max(collectTime) AS t1, max(vehicleSpeed) AS top
+  FROM tripped GROUP BY vin, trip_id
+),
+grid AS (
+  SELECT vin, trip_id, t0, unnest(range(0, (t1 - t0 - 60000) // 10000 + 1)) AS window_idx
+  FROM trips WHERE top IS DISTINCT FROM 0 AND t1 - t0 >= 60000
+),
+members AS (
+  SELECT g.vin, g.trip_id, g.window_idx, r.collectTime, r.receiveTime, r.totalMileage
+  FROM grid g JOIN tripped r
+    ON r.vin = g.vin AND r.trip_id = g.trip_id
+   AND r.collectTime >= g.t0 + g.window_idx * 10000
+   AND r.collectTime < g.t0 + g.window_idx * 10000 + 60000
+),
+counted AS (
+  SELECT g.vin, g.trip_id, g.window_idx, count(m.collectTime) AS rows, min(m.collectTime) AS first_ms,
+         first(m.totalMileage ORDER BY m.collectTime, m.receiveTime) AS first_odo,
+         last(m.totalMileage ORDER BY m.collectTime, m.receiveTime) AS last_odo
+  FROM grid g LEFT JOIN members m
+    ON m.vin = g.vin AND m.trip_id = g.trip_id AND m.window_idx = g.window_idx
+  GROUP BY g.vin, g.trip_id, g.window_idx
+)
+"""
+
+DENSE_WINDOWS_SQL = _WINDOW_MEMBERS_SQL + """
+SELECT vin, trip_id, window_idx, rows, first_ms, rows >= 6 AS dense FROM counted
+"""
+
+WINDOW_DISTANCE_SQL = _WINDOW_MEMBERS_SQL + """
+SELECT vin, trip_id, window_idx, first_odo, last_odo, last_odo - first_odo AS raw_km,
+       CASE WHEN last_odo - first_odo < 0 THEN 0.0 ELSE last_odo - first_odo END AS mileage_covered,
+       last_odo - first_odo < 0 AS clamped
+FROM counted WHERE rows >= 6
+"""
+
 LATE_ARRIVAL_REPORT_SQL = """
 SELECT vin, CAST(epoch_ms(collectTime) AS DATE) AS day, count(*) AS rows,
        sum(CASE WHEN receiveTime - collectTime > 300000 THEN 1 ELSE 0 END) AS late_rows,
