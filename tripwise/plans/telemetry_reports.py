@@ -411,6 +411,10 @@ counted AS (
 )
 """
 
+WINDOW_MEMBERSHIP_SQL = _WINDOW_MEMBERS_SQL + """
+SELECT vin, trip_id, window_idx, collectTime, receiveTime FROM members
+"""
+
 DENSE_WINDOWS_SQL = _WINDOW_MEMBERS_SQL + """
 SELECT vin, trip_id, window_idx, rows, first_ms, rows >= 6 AS dense FROM counted
 """
