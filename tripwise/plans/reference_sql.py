@@ -22,6 +22,7 @@ def all_sql() -> dict[str, str]:
         "moving_trips": T.MOVING_TRIPS_SQL,
         "window_grid": T.WINDOW_GRID_SQL,
         "window_membership": T.WINDOW_MEMBERSHIP_SQL,
+        "row_order": T.ROW_ORDER_SQL,
         "dense_windows": T.DENSE_WINDOWS_SQL,
         "window_distance": T.WINDOW_DISTANCE_SQL,
         "late_arrival_report": T.LATE_ARRIVAL_REPORT_SQL,

@@ -426,6 +426,12 @@ SELECT vin, trip_id, window_idx, first_odo, last_odo, last_odo - first_odo AS ra
 FROM counted WHERE rows >= 6
 """
 
+ROW_ORDER_SQL = """
+SELECT vin, collectTime, receiveTime,
+       row_number() OVER (PARTITION BY vin ORDER BY collectTime, receiveTime) - 1 AS row_no
+FROM telemetry
+"""
+
 LATE_ARRIVAL_REPORT_SQL = """
 SELECT vin, CAST(epoch_ms(collectTime) AS DATE) AS day, count(*) AS rows,
        sum(CASE WHEN receiveTime - collectTime > 300000 THEN 1 ELSE 0 END) AS late_rows,
