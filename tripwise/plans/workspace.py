@@ -8,7 +8,6 @@ machine-local folder would not be visible to every executor.
 
 from __future__ import annotations
 
-import os
 import tempfile
 import uuid
 
@@ -28,12 +27,8 @@ def shared_root(spark: SparkSession) -> str:
 
 
 def run_folder(spark: SparkSession, job: str) -> str:
-    """A new, empty folder for one run of ``job``; runs never share or overwrite folders."""
-    root = shared_root(spark)
-    path = f"{root.rstrip('/')}/tripwise/{job}-{uuid.uuid4().hex[:12]}"
-    if "://" not in path or path.startswith("file:"):
-        os.makedirs(path.replace("file:", "", 1), exist_ok=False)
-    return path
+    """A new folder name for one run of ``job``; Spark's writers make the folder on whichever store it lies."""
+    return f"{shared_root(spark).rstrip('/')}/tripwise/{job}-{uuid.uuid4().hex[:12]}"
 
 
 def write_table(df: DataFrame, path: str) -> DataFrame:
