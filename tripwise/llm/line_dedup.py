@@ -11,6 +11,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tripwise.llm.columns import carry, text_key, unpack
+from tripwise.plans.workspace import run_folder, write_table
 from tripwise.sources.tables import read_table
 
 BLANKS = " \t\n\x0b\x0c\r"
@@ -49,6 +50,8 @@ def drop_shared_lines(docs: DataFrame, min_chars: int = 10, min_documents: int =
         .filter(F.col("documents") >= min_documents)
         .select("h1", "h2", "keeper")
     )
+    # Stored, so that the join below shuffles both sides afresh and can split a very common line.
+    shared = write_table(shared, f"{run_folder(docs.sparkSession, 'line-dedup')}/shared")
     dropped = (
         lines.join(shared, ["h1", "h2"])
         .filter(~F.col("doc_id").eqNullSafe(F.col("keeper")))
