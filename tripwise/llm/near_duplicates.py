@@ -1,15 +1,23 @@
-"""Near-duplicate documents: DartMinHash signatures, banded joining, exact checks, connected classes."""
+"""Near-duplicate documents: DartMinHash signatures, banded joining, exact checks, connected classes.
+
+Texts that share a band lie in one bucket. In a small bucket every pair is
+checked. In a larger one each text proposes the text outside its class whose
+signature agrees most with its own; the proposals are checked exactly, the
+links join classes, and buckets with several classes left go round again until
+no link is found. So a bucket's pairs are never all written out.
+"""
 
 from __future__ import annotations
 
 from dataclasses import dataclass
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tripwise.llm.columns import carry, list_array, slices, text_key, unpack
+from tripwise.llm.columns import carry, list_array, scramble, slices, text_key, unpack
 from tripwise.llm.components import connected_components
 from tripwise.llm.dart_minhash import band_keys, signatures
 from tripwise.llm.shingles import shingle_hashes
@@ -28,23 +36,28 @@ class NearDuplicates:
     similarity: float = 0.8
     bands: int = 24
     rows: int = 5
+    small_bucket: int = 8
+    cell_texts: int = 256
+    proposals: int = 1
 
 
-def _bands(params: NearDuplicates):
-    @F.arrow_udf("array<bigint>")
-    def bands(texts: pa.Array) -> pa.Array:
-        parts = []
+def _sketch(params: NearDuplicates):
+    """Band keys, and the signature cut to 16 bits a coordinate."""
+    k = params.bands * params.rows
+
+    @F.arrow_udf("struct<bands: array<bigint>, signature: binary>")
+    def sketch(texts: pa.Array) -> pa.Array:
+        bands, short = [pa.array([], pa.list_(pa.int64()))], []
         for part in slices(texts, 1 << 20):
             owner, element, count = shingle_hashes(part, params.words)
             # A repeated shingle weighs at most a quarter more, so texts with equal shingle sets stay near.
-            weight = 1.25 - 0.25 / count
-            signature = signatures(owner, element, weight, len(part), params.bands * params.rows)
+            signature = signatures(owner, element, 1.25 - 0.25 / count, len(part), k)
             filled = np.bincount(owner, minlength=len(part)) > 0
-            keys = band_keys(signature, params.rows)[filled]
-            parts.append(list_array(keys.ravel(), filled * params.bands, pa.int64()))
-        return pa.concat_arrays(parts) if parts else pa.array([], pa.list_(pa.int64()))
+            bands.append(list_array(band_keys(signature, params.rows)[filled].ravel(), filled * params.bands, pa.int64()))
+            short += [row.tobytes() for row in (scramble(signature) & np.uint64(0xFFFF)).astype("<u2")]
+        return pa.StructArray.from_arrays([pa.concat_arrays(bands), pa.array(short, pa.binary())], ["bands", "signature"])
 
-    return bands
+    return sketch
 
 
 def _shingles(words: int):
@@ -74,84 +87,93 @@ def _verified(pairs: DataFrame, shingles: DataFrame, similarity: float) -> DataF
     )
 
 
-def _links(docs: DataFrame, keys: DataFrame, folder: str, params: NearDuplicates) -> DataFrame:
-    """Links between different texts.
+def _proposals(buckets: DataFrame, params: NearDuplicates, turn: int) -> DataFrame:
+    """Pairs of texts of different classes that look nearest, from ``buckets(bucket, text_key, class, signature)``.
 
-    The texts of a band bucket are compared with its two outermost texts, in rounds: these then
-    leave the bucket, and buckets whose texts are all in one class, or that have one text left, are
-    done. So no bucket's pairs are all written out, and none is left uncompared across classes.
+    A bucket is dealt out over cells of about ``cell_texts`` texts, anew each turn, so that one of any
+    size is no task's alone. A text has many buckets, and meets others in each.
     """
-    left = write_table(
-        keys.select("text_key", F.explode("bands").alias("bucket")).distinct().transform(_shared_buckets),
-        f"{folder}/buckets-0",
-    )
-    needed = left.select("text_key").distinct()
-    # One row per distinct text: copies hold a text more than once.
-    first = keys.join(needed, "text_key").groupBy("text_key").agg(F.min("doc_id").alias("doc_id"))
-    texts = docs.select(F.col("doc_id").alias("own_id"), F.col("text"), text_key("text").alias("own_key"))
-    shingles = write_table(
-        first.join(texts, F.col("doc_id").eqNullSafe(F.col("own_id")) & (F.col("text_key") == F.col("own_key")))
-        .select("text_key", _shingles(params.words)("text").alias("shingles"))
-        .dropDuplicates(["text_key"]),
-        f"{folder}/shingles",
+    k = params.bands * params.rows
+    least = params.similarity - 4 * (params.similarity * (1 - params.similarity) / k) ** 0.5
+
+    def nearest(cell: pd.DataFrame) -> pd.DataFrame:
+        keys, classes = cell["text_key"].to_numpy(), cell["class"].to_numpy()
+        signature = np.frombuffer(b"".join(cell["signature"]), "<u2").reshape(len(cell), k)
+        agree = np.zeros((len(cell), len(cell)), np.int32)
+        for column in signature.T:
+            agree += column[:, None] == column
+        agree[classes[:, None] == classes] = -1
+        count = min(params.proposals, len(cell))
+        best = np.argpartition(-agree, count - 1, axis=1)[:, :count]
+        one, other = np.repeat(np.arange(len(cell)), count), best.ravel()
+        good = agree[one, other] >= least * k
+        a, b = keys[one[good]], keys[other[good]]
+        return pd.DataFrame({"a": np.minimum(a, b), "b": np.maximum(a, b)})
+
+    cells = F.ceil(F.col("texts") / params.cell_texts)
+    dealt = buckets.withColumn("cell", F.pmod(F.xxhash64("text_key", "bucket", F.lit(turn)), cells))
+    return dealt.groupBy("bucket", "cell").applyInPandas(nearest, "a long, b long")
+
+
+def _shingles_of(docs: DataFrame, keys: DataFrame, wanted: DataFrame, words: int) -> DataFrame:
+    """The shingles of each wanted text, read from one of the documents that have it."""
+    first = keys.join(wanted, "text_key").groupBy("text_key").agg(F.min("doc_id").alias("doc_id"))
+    texts = docs.select(F.col("doc_id").alias("own_id"), "text", text_key("text").alias("own_key"))
+    same = F.col("doc_id").eqNullSafe(F.col("own_id")) & (F.col("text_key") == F.col("own_key"))
+    return first.join(texts, same).select("text_key", _shingles(words)("text").alias("shingles")).dropDuplicates(["text_key"])
+
+
+def _classes(docs: DataFrame, keys: DataFrame, folder: str, params: NearDuplicates) -> DataFrame | None:
+    """``(node, component)`` of every text that is near another; None if there is none."""
+    members = keys.select("text_key", F.explode("bands").alias("bucket")).distinct()
+    shared = members.groupBy("bucket").agg(F.count("*").alias("texts")).filter("texts > 1")
+    buckets = write_table(members.join(shared, "bucket"), f"{folder}/buckets")
+    if buckets.isEmpty():
+        return None
+    wanted = buckets.select("text_key").distinct()
+    shingles = write_table(_shingles_of(docs, keys, wanted, params.words), f"{folder}/shingles")
+    small = buckets.filter(F.col("texts") <= params.small_bucket)
+    pairs = (
+        small.select("bucket", F.col("text_key").alias("a"))
+        .join(small.select("bucket", F.col("text_key").alias("b")), "bucket")
+        .filter("a < b")
+        .select("a", "b")
     )
-    links, step = None, 0
-    while not left.isEmpty():
-        step += 1
-        ends = left.groupBy("bucket").agg(F.min("text_key").alias("low"), F.max("text_key").alias("high"))
-        members = left.join(ends, "bucket")
-        pairs = (
-            members.select(F.explode(F.array("low", "high")).alias("end"), "text_key")
-            .filter(F.col("end") != F.col("text_key"))
-            .select(F.least("end", "text_key").alias("a"), F.greatest("end", "text_key").alias("b"))
-            .distinct()
-        )
-        found = write_table(_verified(pairs, shingles, params.similarity), f"{folder}/links-{step}")
+    large = buckets.filter(F.col("texts") > params.small_bucket)
+    signed = large.select("text_key").distinct().join(keys, "text_key").groupBy("text_key").agg(F.first("signature").alias("signature"))
+    large = write_table(large.join(signed, "text_key").withColumn("class", F.col("text_key")), f"{folder}/large-0")
+    links, classes, turn = None, None, 0
+    while True:
+        proposed = _proposals(large, params, turn)
+        pairs = (proposed.union(pairs) if turn == 0 else proposed).distinct()
+        found = write_table(_verified(pairs, shingles, params.similarity), f"{folder}/links-{turn}")
+        if found.isEmpty():
+            return classes
         links = found if links is None else links.union(found)
         classes = connected_components(links)
-        inner = members.filter((F.col("text_key") != F.col("low")) & (F.col("text_key") != F.col("high"))).select("bucket", "text_key")
-        left = write_table(_undecided(members.select("bucket", "text_key"), inner, classes), f"{folder}/buckets-{step}")
-    return links
-
-
-def _shared_buckets(members: DataFrame) -> DataFrame:
-    several = members.groupBy("bucket").agg(F.count("*").alias("texts")).filter("texts > 1").select("bucket")
-    return members.join(several, "bucket")
-
-
-def _undecided(members: DataFrame, inner: DataFrame, classes: DataFrame) -> DataFrame:
-    """The texts still to compare: those of buckets with texts of several classes and two or more uncompared."""
-    classed = inner.join(classes.withColumnRenamed("node", "text_key"), "text_key", "left").select(
-        "bucket", "text_key", F.coalesce("component", "text_key").alias("class")
-    )
-    mixed = (
-        classed.groupBy("bucket")
-        .agg(F.min("class").alias("least"), F.max("class").alias("most"))
-        .filter("least < most")
-        .select("bucket")
-    )
-    return inner.join(mixed, "bucket")
+        turn += 1
+        classed = large.drop("class").join(classes.withColumnRenamed("node", "text_key"), "text_key", "left")
+        classed = classed.withColumn("class", F.coalesce("component", "text_key")).drop("component")
+        mixed = classed.groupBy("bucket").agg(F.min("class").alias("low"), F.max("class").alias("high")).filter("low < high")
+        large = write_table(classed.join(mixed.select("bucket"), "bucket").select(*large.columns), f"{folder}/large-{turn}")
 
 
 def classify_texts(docs: DataFrame, params: NearDuplicates = NearDuplicates()) -> DataFrame:
-    """``(text_key, class_key, class_id, keeper_key)`` for every distinct text of ``docs(doc_id, text)``.
+    """``(text_key, class_key, class_id, class_size, keeper_key)`` for every distinct text of ``docs(doc_id, text)``.
 
     ``class_id`` is the smallest ``doc_id`` of the class and ``keeper_key`` the text it has.
     """
-    spark = docs.sparkSession
-    folder = run_folder(spark, "near-duplicates")
-    keys = write_table(
-        docs.select("doc_id", text_key("text").alias("text_key"), _bands(params)("text").alias("bands")), f"{folder}/bands"
-    )
-    links = _links(docs, keys, folder, params)
+    folder = run_folder(docs.sparkSession, "near-duplicates")
+    sketched = docs.select("doc_id", text_key("text").alias("text_key"), _sketch(params)("text").alias("sketch"))
+    keys = write_table(sketched.select("doc_id", "text_key", "sketch.*"), f"{folder}/sketches")
+    classes = _classes(docs, keys, folder, params)
     texts = keys.groupBy("text_key").agg(F.min("doc_id").alias("first_id"), F.count("*").alias("copies"))
-    if links is None:
+    if classes is None:
         classed = texts.withColumn("class_key", F.col("text_key"))
     else:
-        classed = texts.join(connected_components(links).withColumnRenamed("node", "text_key"), "text_key", "left").withColumn(
-            "class_key", F.coalesce("component", "text_key")
-        )
-    classed = write_table(classed.select("text_key", "first_id", "copies", "class_key"), f"{folder}/texts")
+        classed = texts.join(classes.withColumnRenamed("node", "text_key"), "text_key", "left")
+        classed = classed.withColumn("class_key", F.coalesce("component", "text_key")).drop("component")
+    classed = write_table(classed, f"{folder}/texts")
     heads = classed.groupBy("class_key").agg(
         F.min("first_id").alias("class_id"),
         F.sum("copies").alias("class_size"),

@@ -64,8 +64,9 @@ def token_pieces(docs: DataFrame, tokenizer_file: str, length: int = SEQUENCE_LE
         offsets = np.concatenate([[0], np.cumsum(sizes)]).astype(np.int32)
         return pa.ListArray.from_arrays(pa.array(offsets), pa.array(found, pa.binary()))
 
+    # The outer form: the plain one filters on the pieces first, and so would tokenise every text twice.
     cut = docs.select("doc_id", pieces("text").alias("pieces")).select(
-        "doc_id", (F.octet_length(F.col("pieces")[0]) / 4).cast("long").alias("first"), F.posexplode("pieces").alias("piece", "token_ids")
+        "doc_id", (F.octet_length(F.col("pieces")[0]) / 4).cast("long").alias("first"), F.posexplode_outer("pieces").alias("piece", "token_ids")
     )
     start = F.when(F.col("piece") == 0, F.lit(0)).otherwise(F.col("first") + (F.col("piece") - 1) * length)
     size = (F.octet_length("token_ids") / 4).cast("long")
