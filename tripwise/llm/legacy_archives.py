@@ -193,7 +193,7 @@ def with_revisits(archives: DataFrame, first_by: Column, least_bytes: int = 0) -
         read_arc(archives, with_payload=False)
         .filter(able)
         .groupBy(F.col("payload_digest").alias("digest"))
-        .agg(F.count("*").alias("n"), F.min(F.struct(first_by.isNull(), first_by, "record_id", "date", "url")).alias("first"))
+        .agg(F.count("*").alias("n"), F.min(F.struct(first_by.isNull().alias("last"), first_by.alias("order"), "record_id", "date", "url")).alias("first"))
         .filter("n > 1")
         .select("digest", F.col("first.record_id").alias("first_id"), F.col("first.date").alias("first_date"), F.col("first.url").alias("first_url"))
     )

@@ -12,6 +12,7 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tripwise.llm.columns import carry, unpack
 from tripwise.llm.line_dedup import LOWER, UPPER
 from tripwise.plans.workspace import run_folder, write_table
 from tripwise.sources.tables import read_table
@@ -125,20 +126,23 @@ def judge_urls(urls: DataFrame, rules: tuple[Rule, ...] = RULES, most_rows: int
 
     The longest fitting rule decides. Where none fits, the trees do; they learn from the URLs that
     rules decide, and allow everything if those are all of one kind. Null and malformed URLs have an
-    empty host and path, and are judged by the trees.
+    empty host and path, and are judged by the trees. Repeated URLs are judged alike, other columns
+    pass through, and a column that has the name of an added one is replaced.
     """
+    added = ("host", "path", "rule", "verdict")
+    others = [c for c in urls.columns if c not in added]
     host, path = url_parts(F.col("url"))
-    parts = urls.withColumns({"host": host, "path": path})
+    parts = carry(urls.select(*[F.col(f"`{c}`") for c in others]), "url").withColumns({"host": host, "path": path})
     ruled = parts.withColumn("found", matching_rule(F.col("host"), F.col("path"), rules))
     ruled = ruled.withColumns({"rule": F.col("found.rule"), "verdict": F.col("found.verdict")}).drop("found")
     suffixes = write_table(suffix_statistics(parts), f"{run_folder(urls.sparkSession, 'url-filter')}/suffixes")
     featured = lexical_features(ruled, suffixes)
     model = fit_trees(featured, most_rows)
     if model is None:
-        return ruled.withColumn("verdict", F.coalesce("verdict", F.lit("allow")))
-    judged = model.transform(featured)
-    guess = F.when(F.col("prediction") == 1.0, F.lit("block")).otherwise("allow")
-    return judged.withColumn("verdict", F.coalesce("verdict", guess)).select(*ruled.columns)
+        judged, guess = ruled, F.lit("allow")
+    else:
+        judged, guess = model.transform(featured), F.when(F.col("prediction") == 1.0, F.lit("block")).otherwise("allow")
+    return unpack(judged.withColumn("verdict", F.coalesce("verdict", guess)), [*others, *added], ("url", *added))
 
 
 def url_report(spark: SparkSession, folder: str) -> DataFrame:
