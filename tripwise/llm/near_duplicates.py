@@ -1,10 +1,12 @@
 """Near-duplicate documents: DartMinHash signatures, banded joining, exact checks, connected classes.
 
 Texts that share a band lie in one bucket. In a small bucket every pair is
-checked. In a larger one each text proposes the text outside its class whose
-signature agrees most with its own; the proposals are checked exactly, the
+checked. In a larger one each text proposes the texts outside its class whose
+signatures agree most with its own; the proposals are checked exactly, the
 links join classes, and buckets with several classes left go round again until
-no link is found. So a bucket's pairs are never all written out.
+no link is found. So a bucket's pairs are never all written out. The first
+turn checks only each text's best few proposals, which join most of a large
+group; later turns check every proposal.
 """
 
 from __future__ import annotations
@@ -38,11 +40,12 @@ class NearDuplicates:
     rows: int = 5
     small_bucket: int = 8
     cell_texts: int = 256
-    proposals: int = 1
+    first_checks: int = 4
+    proposals: int = 3
 
 
 def _sketch(params: NearDuplicates):
-    """Band keys, and the signature cut to 16 bits a coordinate."""
+    """Band keys, and the signature cut to 8 bits a coordinate."""
     k = params.bands * params.rows
 
     @F.arrow_udf("struct<bands: array<bigint>, signature: binary>")
@@ -54,7 +57,7 @@ def _sketch(params: NearDuplicates):
             signature = signatures(owner, element, 1.25 - 0.25 / count, len(part), k)
             filled = np.bincount(owner, minlength=len(part)) > 0
             bands.append(list_array(band_keys(signature, params.rows)[filled].ravel(), filled * params.bands, pa.int64()))
-            short += [row.tobytes() for row in (scramble(signature) & np.uint64(0xFFFF)).astype("<u2")]
+            short += [row.tobytes() for row in scramble(signature).astype(np.uint8)]
         return pa.StructArray.from_arrays([pa.concat_arrays(bands), pa.array(short, pa.binary())], ["bands", "signature"])
 
     return sketch
@@ -87,51 +90,73 @@ def _verified(pairs: DataFrame, shingles: DataFrame, similarity: float) -> DataF
     )
 
 
-def _proposals(buckets: DataFrame, params: NearDuplicates, turn: int) -> DataFrame:
-    """Pairs of texts of different classes that look nearest, from ``buckets(bucket, text_key, class, signature)``.
+def _proposals(large: DataFrame, params: NearDuplicates, turn: int) -> DataFrame:
+    """Pairs of texts of different classes that look nearest, from ``large(text_key, class, signature, buckets)``.
 
     A bucket is dealt out over cells of about ``cell_texts`` texts, anew each turn, so that one of any
-    size is no task's alone. A text has many buckets, and meets others in each.
+    size is no task's alone. A text has many buckets, and meets others in each. Members of a cell's
+    largest class only wait for proposals, so a few strangers in a large class cost a few checks.
     """
     k = params.bands * params.rows
     least = params.similarity - 4 * (params.similarity * (1 - params.similarity) / k) ** 0.5
+    most = params.proposals if turn else 1
 
     def nearest(cell: pd.DataFrame) -> pd.DataFrame:
-        keys, classes = cell["text_key"].to_numpy(), cell["class"].to_numpy()
-        signature = np.frombuffer(b"".join(cell["signature"]), "<u2").reshape(len(cell), k)
-        agree = np.zeros((len(cell), len(cell)), np.int32)
+        keys = cell["text_key"].to_numpy()
+        _, classes, sizes = np.unique(cell["class"].to_numpy(), return_inverse=True, return_counts=True)
+        asking = np.flatnonzero((classes != sizes.argmax()) | (sizes.max() == 1))
+        signature = np.frombuffer(b"".join(cell["signature"]), np.uint8).reshape(len(cell), k)
+        agree = np.zeros((len(asking), len(cell)), np.int16)
         for column in signature.T:
-            agree += column[:, None] == column
-        agree[classes[:, None] == classes] = -1
-        count = min(params.proposals, len(cell))
-        best = np.argpartition(-agree, count - 1, axis=1)[:, :count]
-        one, other = np.repeat(np.arange(len(cell)), count), best.ravel()
-        good = agree[one, other] >= least * k
-        a, b = keys[one[good]], keys[other[good]]
-        return pd.DataFrame({"a": np.minimum(a, b), "b": np.maximum(a, b)})
+            agree += column[asking, None] == column
+        agree[classes[asking, None] == classes] = -1
+        count = min(most, len(cell))
+        best = np.argpartition(-agree, count - 1, axis=1)[:, :count].ravel()
+        one = np.repeat(np.arange(len(asking)), count)
+        good = agree[one, best] >= least * k
+        return pd.DataFrame({"one": keys[asking[one[good]]], "other": keys[best[good]], "agree": agree[one, best][good]})
 
     cells = F.ceil(F.col("texts") / params.cell_texts)
-    dealt = buckets.withColumn("cell", F.pmod(F.xxhash64("text_key", "bucket", F.lit(turn)), cells))
-    return dealt.groupBy("bucket", "cell").applyInPandas(nearest, "a long, b long")
+    dealt = large.select("text_key", "class", "signature", F.inline("buckets")).withColumn(
+        "cell", F.pmod(F.xxhash64("text_key", "bucket", F.lit(turn)), cells)
+    )
+    found = dealt.groupBy("bucket", "cell").applyInPandas(nearest, "one long, other long, agree int")
+    if turn == 0:
+        ranked = F.sort_array(F.collect_set(F.struct("agree", "other")), asc=False)
+        found = found.groupBy("one").agg(F.slice(ranked, 1, params.first_checks).alias("best")).select("one", F.inline("best"))
+    return found.select(F.least("one", "other").alias("a"), F.greatest("one", "other").alias("b"))
 
 
-def _shingles_of(docs: DataFrame, keys: DataFrame, wanted: DataFrame, words: int) -> DataFrame:
-    """The shingles of each wanted text, read from one of the documents that have it."""
-    first = keys.join(wanted, "text_key").groupBy("text_key").agg(F.min("doc_id").alias("doc_id"))
+def _shingles_of(docs: DataFrame, wanted: DataFrame, words: int) -> DataFrame:
+    """The shingles of each text of ``wanted(text_key, first_id)``, read from one of the documents that have it."""
     texts = docs.select(F.col("doc_id").alias("own_id"), "text", text_key("text").alias("own_key"))
-    same = F.col("doc_id").eqNullSafe(F.col("own_id")) & (F.col("text_key") == F.col("own_key"))
-    return first.join(texts, same).select("text_key", _shingles(words)("text").alias("shingles")).dropDuplicates(["text_key"])
+    same = F.col("first_id").eqNullSafe(F.col("own_id")) & (F.col("text_key") == F.col("own_key"))
+    return wanted.join(texts, same).select("text_key", _shingles(words)("text").alias("shingles")).dropDuplicates(["text_key"])
+
+
+def _by_text(members: DataFrame) -> DataFrame:
+    """One row per text with its buckets, at most one per band."""
+    return members.groupBy("text_key").agg(F.collect_list(F.struct("bucket", "texts")).alias("buckets"))
 
 
-def _classes(docs: DataFrame, keys: DataFrame, folder: str, params: NearDuplicates) -> DataFrame | None:
+def _still_mixed(large: DataFrame, classes: DataFrame) -> DataFrame:
+    """``large`` with new classes, less the buckets whose texts are all of one class."""
+    classed = large.drop("class").join(classes.withColumnRenamed("node", "text_key"), "text_key", "left")
+    classed = classed.withColumn("class", F.coalesce("component", "text_key"))
+    members = classed.select("text_key", "class", F.inline("buckets"))
+    mixed = members.groupBy("bucket").agg(F.min("class").alias("low"), F.max("class").alias("high")).filter("low < high")
+    return _by_text(members.join(mixed, "bucket", "left_semi")).join(classed.select("text_key", "class", "signature"), "text_key")
+
+
+def _classes(docs: DataFrame, texts: DataFrame, folder: str, params: NearDuplicates) -> DataFrame | None:
     """``(node, component)`` of every text that is near another; None if there is none."""
-    members = keys.select("text_key", F.explode("bands").alias("bucket")).distinct()
+    members = texts.select("text_key", F.explode(F.array_distinct("bands")).alias("bucket"))
     shared = members.groupBy("bucket").agg(F.count("*").alias("texts")).filter("texts > 1")
     buckets = write_table(members.join(shared, "bucket"), f"{folder}/buckets")
     if buckets.isEmpty():
         return None
-    wanted = buckets.select("text_key").distinct()
-    shingles = write_table(_shingles_of(docs, keys, wanted, params.words), f"{folder}/shingles")
+    wanted = texts.select("text_key", "first_id").join(buckets, "text_key", "left_semi")
+    shingles = write_table(_shingles_of(docs, wanted, params.words), f"{folder}/shingles")
     small = buckets.filter(F.col("texts") <= params.small_bucket)
     pairs = (
         small.select("bucket", F.col("text_key").alias("a"))
@@ -139,23 +164,22 @@ def _classes(docs: DataFrame, keys: DataFrame, folder: str, params: NearDuplicat
         .filter("a < b")
         .select("a", "b")
     )
-    large = buckets.filter(F.col("texts") > params.small_bucket)
-    signed = large.select("text_key").distinct().join(keys, "text_key").groupBy("text_key").agg(F.first("signature").alias("signature"))
-    large = write_table(large.join(signed, "text_key").withColumn("class", F.col("text_key")), f"{folder}/large-0")
-    links, classes, turn = None, None, 0
-    while True:
+    large = _by_text(buckets.filter(F.col("texts") > params.small_bucket)).join(texts.select("text_key", "signature"), "text_key")
+    large = write_table(large.withColumn("class", F.col("text_key")), f"{folder}/large-0")
+    classes, turn = None, 0
+    while turn == 0 or not large.isEmpty():
         proposed = _proposals(large, params, turn)
         pairs = (proposed.union(pairs) if turn == 0 else proposed).distinct()
-        found = write_table(_verified(pairs, shingles, params.similarity), f"{folder}/links-{turn}")
-        if found.isEmpty():
-            return classes
-        links = found if links is None else links.union(found)
-        classes = connected_components(links)
+        links = write_table(_verified(pairs, shingles, params.similarity), f"{folder}/links-{turn}")
         turn += 1
-        classed = large.drop("class").join(classes.withColumnRenamed("node", "text_key"), "text_key", "left")
-        classed = classed.withColumn("class", F.coalesce("component", "text_key")).drop("component")
-        mixed = classed.groupBy("bucket").agg(F.min("class").alias("low"), F.max("class").alias("high")).filter("low < high")
-        large = write_table(classed.join(mixed.select("bucket"), "bucket").select(*large.columns), f"{folder}/large-{turn}")
+        if not links.isEmpty():
+            if classes is not None:
+                links = links.union(classes.filter("node != component").select("node", "component"))
+            classes = connected_components(links)
+            large = write_table(_still_mixed(large, classes), f"{folder}/large-{turn}")
+        elif turn > 1:
+            break
+    return classes
 
 
 def classify_texts(docs: DataFrame, params: NearDuplicates = NearDuplicates()) -> DataFrame:
@@ -165,15 +189,17 @@ def classify_texts(docs: DataFrame, params: NearDuplicates = NearDuplicates()) -
     """
     folder = run_folder(docs.sparkSession, "near-duplicates")
     sketched = docs.select("doc_id", text_key("text").alias("text_key"), _sketch(params)("text").alias("sketch"))
-    keys = write_table(sketched.select("doc_id", "text_key", "sketch.*"), f"{folder}/sketches")
-    classes = _classes(docs, keys, folder, params)
-    texts = keys.groupBy("text_key").agg(F.min("doc_id").alias("first_id"), F.count("*").alias("copies"))
+    distinct = sketched.groupBy("text_key").agg(
+        F.min("doc_id").alias("first_id"), F.count("*").alias("copies"), F.first("sketch").alias("sketch")
+    )
+    texts = write_table(distinct.select("text_key", "first_id", "copies", "sketch.*"), f"{folder}/texts")
+    classes = _classes(docs, texts, folder, params)
+    classed = texts.select("text_key", "first_id", "copies")
     if classes is None:
-        classed = texts.withColumn("class_key", F.col("text_key"))
+        classed = classed.withColumn("class_key", F.col("text_key"))
     else:
-        classed = texts.join(classes.withColumnRenamed("node", "text_key"), "text_key", "left")
+        classed = classed.join(classes.withColumnRenamed("node", "text_key"), "text_key", "left")
         classed = classed.withColumn("class_key", F.coalesce("component", "text_key")).drop("component")
-    classed = write_table(classed, f"{folder}/texts")
     heads = classed.groupBy("class_key").agg(
         F.min("first_id").alias("class_id"),
         F.sum("copies").alias("class_size"),
