@@ -2,7 +2,10 @@
 
 from pyspark.sql import functions as F
 
+from tripwise.plans.exports import clean_export_rows, ingest
+from tripwise.schema import COLLECT, RECEIVE
 from tripwise.sources import export_csv as X
+from tripwise.sources.sinks import read_label_table, write_csv
 
 HEADER = "vin,receiveTime,collectTime,vehicleSpeed,dtcCodes,extraCol"
 
@@ -100,3 +103,38 @@ def test_scan_matches_a_brute_force_parse(spark, sf001):
     }
     assert len(got) == len(expected) > 0
     assert got == expected
+
+
+def test_blank_header_name_keeps_its_place(spark):
+    lines = _lines(spark, [("a.csv", [b"vin,,receiveTime,collectTime", b"V1,17,1000,2000"])])
+    row = X.scan(lines).first()
+    assert (row.vin, row.receiveTime, row.collectTime) == ("V1", 1000, 2000)
+    assert X.header_check(lines).first().columns == 4
+
+
+def test_rows_without_arrival_clock_are_kept_and_come_last(spark):
+    names = [*X.REQUIRED, *X.IDENTITY_TRANSPORT]
+    names = list(dict.fromkeys(names))
+
+    def line(arrival, speed):
+        known = {"vin": "V1", RECEIVE: arrival, COLLECT: "5", "vehicleSpeed": speed}
+        return ",".join(known.get(n, "") for n in names).encode()
+
+    lines = _lines(spark, [("a.csv", [",".join(names).encode(), line("", "9"), line("1000", ""), line("2000", "4")])])
+    got = {r.line_no: r.vehicleSpeed for r in clean_export_rows(lines).collect()}
+    assert got == {1: 9.0, 2: 4.0, 3: 4.0}
+
+
+def test_file_given_twice_is_loaded_once(spark, tmp_path):
+    lines = _lines(spark, [("a.csv", [HEADER.encode(), b"V1,1,100,1,,x", b"V1,2,200,1,,x"])])
+    assert ingest(spark, lines.union(lines), f"{tmp_path}/rows").count() == 2
+    assert ingest(spark, lines, f"{tmp_path}/rows").count() == 2
+
+
+def test_quotes_and_whole_number_codes_survive_csv(spark, tmp_path):
+    rows = [("0", "3.0", 'P "A", B'), ("1", None, "x"), ("2.0", "12", "y")]
+    write_csv(spark.createDataFrame(rows, "cluster_id string, Status_Code string, note string"), f"{tmp_path}/sheet")
+    text = "".join(p.read_text() for p in (tmp_path / "sheet").glob("part-*"))
+    assert '"P ""A"", B"' in text
+    sheet = read_label_table(spark, f"{tmp_path}/sheet").collect()
+    assert {(r.cluster_id, r.Status_Code) for r in sheet} == {(0, 3), (1, None), (2, 12)}

@@ -14,6 +14,8 @@ from tripwise.sources import export_csv as X
 from tripwise.sources import tables
 from tripwise.sources.sinks import write_csv
 
+# Later than any arrival clock: rows without one come last in their file.
+NO_ARRIVAL = (1 << 43) - 1
 CLEAN_EXPORT_COLUMNS = ["file_id", "line_no", VIN, COLLECT, *SIGNALS, "motorTemp", "dtcCodes"]
 INGEST_COLUMNS = ["file_id", "line_no", VIN, RECEIVE, COLLECT, *SIGNALS, "motorTemp", "dtcCodes", "brakeWearPct"]
 
@@ -43,7 +45,7 @@ def clean_export_rows(lines: DataFrame) -> DataFrame:
     """Accepted files' rows, each file filled backward then forward in arrival order."""
     scanned = X.scan(lines)
     ok = X.accepted_files(scanned, lines, need_header=True)
-    rows = scanned.join(ok, "file_id")
+    rows = scanned.join(ok, "file_id").withColumn(RECEIVE, F.coalesce(RECEIVE, F.lit(NO_ARRIVAL)))
     order = SeriesOrder(keys=("file_id",), clock=RECEIVE, tiebreak=("line_no",))
     fill = [c for c in CLEAN_EXPORT_COLUMNS if c not in ("file_id", "line_no")]
     return fill_backward_forward(rows.select(*CLEAN_EXPORT_COLUMNS, RECEIVE), order, fill).select(
@@ -73,10 +75,11 @@ def _exists(spark: SparkSession, path: str) -> bool:
 def ingest(spark: SparkSession, lines: DataFrame, target: str) -> DataFrame:
     """Appends the rows of accepted files not yet in ``target``; (file_id, line_no) identifies a row.
 
-    Files with a bad clock are refused whole. Re-running with the same files
-    adds nothing, since rows already stored are removed by an anti-join
-    before the append.
+    Files with a bad clock are refused whole. A file given twice is loaded
+    once: repeated lines are dropped first, and rows already stored are
+    removed by an anti-join before the append.
     """
+    lines = lines.dropDuplicates(["file_id", "line_no"])
     scanned = X.scan(lines)
     ok = X.accepted_files(scanned, lines, need_header=False)
     rows = scanned.join(ok, "file_id").select(*INGEST_COLUMNS)

@@ -75,13 +75,19 @@ def split_fields(text: Column, width: int) -> Column:
     return F.array(*[parsed[f"c{i}"] for i in range(width)])
 
 
+def header_names(fields: Column) -> Column:
+    """A header's names up to its last one; a blank name in between keeps its place as null."""
+    last = F.array_max(F.transform(fields, lambda x, i: F.when(x.isNotNull(), i + 1).otherwise(0)))
+    return F.slice(fields, F.lit(1), last)
+
+
 def parsed_lines(lines: DataFrame) -> DataFrame:
     """Data lines with their file's header: ``header`` and ``fields`` arrays per line."""
     decoded = decoded_lines(lines)
     width = _width(decoded)
     fields = decoded.select("file_id", "file_name", "line_no", split_fields(F.col("text"), width).alias("fields"))
     headers = fields.filter(F.col("line_no") == 0).select(
-        "file_id", F.filter("fields", lambda x: x.isNotNull()).alias("header")
+        "file_id", header_names(F.col("fields")).alias("header")
     )
     data = fields.filter(F.col("line_no") >= 1)
     return data.join(headers, "file_id", "left")
@@ -132,12 +138,12 @@ def header_check(lines: DataFrame) -> DataFrame:
     decoded = decoded_lines(lines)
     width = _width(decoded)
     headers = decoded.filter(F.col("line_no") == 0).select(
-        "file_id", F.filter(split_fields(F.col("text"), width), lambda x: x.isNotNull()).alias("header")
+        "file_id", header_names(split_fields(F.col("text"), width)).alias("header")
     )
     expected = F.array(*[F.lit(c) for c in REQUIRED + IDENTITY_TRANSPORT])
     known = F.array(*[F.lit(c) for c in REQUIRED + IDENTITY_TRANSPORT + OPTIONAL])
     missing = F.array_sort(F.array_except(expected, F.col("header")))
-    extra = F.array_sort(F.array_except(F.col("header"), known))
+    extra = F.array_sort(F.array_except(F.array_compact("header"), known))
     return headers.select(
         "file_id",
         F.size("header").cast("int").alias("columns"),
