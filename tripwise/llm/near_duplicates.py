@@ -96,10 +96,14 @@ def _proposals(large: DataFrame, params: NearDuplicates, turn: int) -> DataFrame
     A bucket is dealt out over cells of about ``cell_texts`` texts, anew each turn, so that one of any
     size is no task's alone. A text has many buckets, and meets others in each. Members of a cell's
     largest class only wait for proposals, so a few strangers in a large class cost a few checks.
+    In the first turn, of the texts that are near beyond doubt the one with the smallest key is taken:
+    links then meet in few texts, and components are found in few passes.
     """
     k = params.bands * params.rows
-    least = params.similarity - 4 * (params.similarity * (1 - params.similarity) / k) ** 0.5
+    chance = (params.similarity * (1 - params.similarity) / k) ** 0.5
+    least = params.similarity - 4 * chance
     most = params.proposals if turn else 1
+    enough = k if turn else int((params.similarity + 2 * chance) * k)
 
     def nearest(cell: pd.DataFrame) -> pd.DataFrame:
         keys = cell["text_key"].to_numpy()
@@ -109,20 +113,22 @@ def _proposals(large: DataFrame, params: NearDuplicates, turn: int) -> DataFrame
         agree = np.zeros((len(asking), len(cell)), np.int16)
         for column in signature.T:
             agree += column[asking, None] == column
+        agree = np.minimum(agree, enough)
         agree[classes[asking, None] == classes] = -1
         count = min(most, len(cell))
-        best = np.argpartition(-agree, count - 1, axis=1)[:, :count].ravel()
+        by_key = np.argsort(np.argsort(keys))
+        best = np.argpartition(by_key - agree.astype(np.int64) * len(cell), count - 1, axis=1)[:, :count].ravel()
         one = np.repeat(np.arange(len(asking)), count)
         good = agree[one, best] >= least * k
-        return pd.DataFrame({"one": keys[asking[one[good]]], "other": keys[best[good]], "agree": agree[one, best][good]})
+        return pd.DataFrame({"one": keys[asking[one[good]]], "other": keys[best[good]], "apart": k - agree[one, best][good]})
 
     cells = F.ceil(F.col("texts") / params.cell_texts)
     dealt = large.select("text_key", "class", "signature", F.inline("buckets")).withColumn(
         "cell", F.pmod(F.xxhash64("text_key", "bucket", F.lit(turn)), cells)
     )
-    found = dealt.groupBy("bucket", "cell").applyInPandas(nearest, "one long, other long, agree int")
+    found = dealt.groupBy("bucket", "cell").applyInPandas(nearest, "one long, other long, apart int")
     if turn == 0:
-        ranked = F.sort_array(F.collect_set(F.struct("agree", "other")), asc=False)
+        ranked = F.sort_array(F.collect_set(F.struct("apart", "other")))
         found = found.groupBy("one").agg(F.slice(ranked, 1, params.first_checks).alias("best")).select("one", F.inline("best"))
     return found.select(F.least("one", "other").alias("a"), F.greatest("one", "other").alias("b"))
 
