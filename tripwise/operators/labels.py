@@ -20,25 +20,26 @@ def default_sheet(sheets: DataFrame) -> int:
 
 
 def status_map(sheets: DataFrame, sheet_id: int | None = None) -> DataFrame:
-    """One sheet as ``(cluster_id, Status_Code)``; stops on an empty sheet or a repeated cluster id.
-
-    The check is one aggregate over the sheet; the returned map is the
-    sheet's rows with unique cluster ids.
-    """
+    """One of several stored sheets as ``(cluster_id, Status_Code)``, checked."""
     if sheet_id is None:
         sheet_id = default_sheet(sheets)
     sheet = sheets.filter(F.col("sheet_id") == F.lit(sheet_id)).select(
         F.col("cluster_id").cast("int").alias("cluster_id"), F.col(STATUS).cast("long").alias(STATUS)
     )
+    return checked_map(sheet, f"label sheet {sheet_id}")
+
+
+def checked_map(sheet: DataFrame, name: str) -> DataFrame:
+    """``sheet(cluster_id, Status_Code)`` itself; stops if it is empty or repeats a cluster id."""
     stats = sheet.groupBy("cluster_id").count()
     check = stats.agg(
         F.count(F.lit(1)).alias("ids"),
         F.min(F.when(F.col("count") > 1, F.col("cluster_id"))).alias("repeated"),
     ).collect()[0]
     if check["ids"] == 0:
-        raise LabelSheetError(f"label sheet {sheet_id} has no rows")
+        raise LabelSheetError(f"{name} has no rows")
     if check["repeated"] is not None:
-        raise LabelSheetError(f"label sheet {sheet_id} lists cluster {check['repeated']} more than once")
+        raise LabelSheetError(f"{name} lists cluster {check['repeated']} more than once")
     return sheet
 
 

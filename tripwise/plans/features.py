@@ -81,6 +81,7 @@ def prepare(
     features: DataFrame,
     job: str,
     keys: list[str] = (VIN,),
+    folder: str | None = None,
 ) -> FeatureSet:
     """Stores the feature table, fits the scaler on it and returns the scaled view.
 
@@ -88,7 +89,7 @@ def prepare(
     recomputes windows from telemetry, and the scaler belongs to exactly the
     rows it was fitted on.
     """
-    folder = run_folder(spark, job)
+    folder = folder or run_folder(spark, job)
     stored = write_table(features, f"{folder}/features")
     scaler = fit_scaler(stored, FEATURE_NAMES)
     id_cols = [*keys, "trip_id", "window_idx", "window_start"] + (

@@ -10,15 +10,15 @@ from pyspark.sql import functions as F
 from tripwise.functions.columns import epoch_day, epoch_to_timestamp, format_epoch, normalize_series
 from tripwise.operators import labels as L
 from tripwise.operators.cleaning import clean_telemetry as clean_rows
-from tripwise.operators.cleaning import require_columns
 from tripwise.operators.clustering import CLUSTER
 from tripwise.operators.series import SeriesOrder, row_numbers
 from tripwise.operators.windows import WindowParams, window_features as window_table
 from tripwise.operators.cleaning import COLLECTION
 from tripwise.plans.features import prepare
 from tripwise.plans.fitting import Fitted, load_fit, reproducible, reproducible_fit, with_cluster
+from tripwise.plans.telemetry_reports import input_checks, require_valid, window_check
 from tripwise.plans.workspace import run_folder, write_table
-from tripwise.schema import CLEAN_COLUMNS, FEATURE_NAMES, SIGNALS, STATUS, VIN
+from tripwise.schema import CLEAN_COLUMNS, FEATURE_NAMES, STATUS, VIN
 from tripwise.sources import tables
 from tripwise.sources.sinks import write_centres_sheet, write_csv_bom
 
@@ -225,38 +225,40 @@ def radar_profile(spark: SparkSession, folder: str, sheet_id: int | None = None)
     )
 
 
-def labelling_run(spark: SparkSession, folder: str, sheet_id: int | None = None) -> DataFrame:
-    """The whole labelling run, writing each table a person or a later step reads.
-
-    Order of work: check the sheet and the input (nothing is written if
-    either fails); clean and store the rows; window, scale and fit
-    reproducibly, storing features, scaler, centres, the assigned windows
-    and the centres sheet for a person to label; then, reading only the
-    saved scaler and centres, label the windows, carry the labels onto the
-    stored clean rows and write both labelled tables and the coverage counts.
-    """
-    sheets = tables.label_sheets(spark, folder)
-    smap = L.status_map(sheets, sheet_id)
-    raw = tables.telemetry(spark, folder)
-    if STATUS in raw.columns:
-        raise L.LabelSheetError(f"telemetry already has a {STATUS} column")
-    require_columns(raw, [VIN, "collectTime", *SIGNALS], "telemetry")
+def fit_for_labels(telemetry: DataFrame) -> str:
+    """First half of a labelling run: everything up to the sheet a person fills in.
 
+    Checks the input (nothing is written if that fails), stores the clean rows, windows and fits
+    them reproducibly, and saves features, scaler, centres and ``centres_sheet``. Returns the
+    folder that holds them, for ``label_saved_fit``; the clean rows are in its ``clean`` table.
+    """
+    spark = telemetry.sparkSession
+    require_valid(input_checks(telemetry))
+    folder = run_folder(spark, "labelling_fit")
+    clean = write_table(clean_rows(telemetry, keep_arrival=True), f"{folder}/clean")
+    fs = prepare(spark, window_table(clean, COLLECTION, WindowParams(), with_start_time=True), "labelling_fit", folder=folder)
+    require_valid([window_check(fs.features.count())])
+    fitted = reproducible(fs)
+    fitted.save(spark)
+    centres = fitted.fit.centres_df(spark, fs.scaler)
+    rounded = [(F.rint(F.col(f) * 100) / 100).alias(f) for f in FEATURE_NAMES]
+    write_centres_sheet(centres.select("cluster_id", *rounded), f"{folder}/centres_sheet")
+    return folder
+
+
+def label_saved_fit(spark: SparkSession, fit_folder: str, statuses: DataFrame) -> DataFrame:
+    """Second half: labels the windows and clean rows of a saved fit, without fitting again.
+
+    ``statuses(cluster_id, Status_Code)`` comes from a stored sheet (``status_map``) or an edited
+    centres sheet (``read_label_table``). Writes both labelled tables and the coverage counts to a
+    new folder, so one fit can be labelled again with another sheet.
+    """
+    smap = L.checked_map(statuses, "the label table")
     run = run_folder(spark, "labelling_run")
-    clean = write_table(clean_rows(raw, keep_arrival=True), f"{run}/clean")
-    features = window_table(clean, COLLECTION, WindowParams(), with_start_time=True)
-    fitted = reproducible(prepare(spark, features, "labelling_run_fit"))
-    saved = fitted.save(spark)
-    write_centres_sheet(
-        fitted.fit.centres_df(spark, fitted.fs.scaler).select(
-            "cluster_id", *[F.rint(F.col(f) * 100) / 100 for f in FEATURE_NAMES]
-        ).toDF("cluster_id", *FEATURE_NAMES),
-        f"{saved}/centres_sheet",
-    )
-
-    scaler, fit = load_fit(spark, saved)
-    assigned = with_cluster(fitted.fs.features, scaler, fit)
-    windows = L.label_windows(assigned, smap, fit.k).select(*LABELLED_COLUMNS)
+    clean = spark.read.parquet(f"{fit_folder}/clean")
+    scaler, fit = load_fit(spark, fit_folder)
+    assigned = with_cluster(spark.read.parquet(f"{fit_folder}/features"), scaler, fit)
+    windows = write_table(L.label_windows(assigned, smap, fit.k).select(*LABELLED_COLUMNS), f"{run}/windows")
     write_csv_bom(windows, f"{run}/labelled_windows")
     lookup = L.label_lookup(windows)
     rows = L.label_rows(clean.select(*CLEAN_COLUMNS), lookup).select(*CLEAN_COLUMNS, STATUS)
@@ -266,6 +268,12 @@ def labelling_run(spark: SparkSession, folder: str, sheet_id: int | None = None)
     return stored_rows
 
 
+def labelling_run(spark: SparkSession, folder: str, sheet_id: int | None = None) -> DataFrame:
+    """Both halves of a labelling run at once, with a sheet stored before; it is checked before any write."""
+    smap = status_map(spark, folder, sheet_id)
+    return label_saved_fit(spark, fit_for_labels(tables.telemetry(spark, folder)), smap)
+
+
 def name_clusters(spark: SparkSession, folder: str, sheet_id: int | None = None) -> DataFrame:
     """The form a person fills in: each cluster's size and rounded centre with the sheet's code and name.
 

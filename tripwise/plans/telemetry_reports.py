@@ -11,7 +11,6 @@ from tripwise.operators import windows as W
 from tripwise.operators.cleaning import (
     ARRIVAL,
     COLLECTION,
-    MissingColumnsError,
     clean_telemetry as clean_rows,
     empty_columns,
     fill_signals,
@@ -215,11 +214,13 @@ def late_arrival_report(spark: SparkSession, folder: str, late_ms: int = 300_000
     )
 
 
-def validation_checks(telemetry: DataFrame, min_windows: int = 7) -> DataFrame:
-    """The input checks a labelling run needs, one row each; later checks skip what cannot run."""
-    spark = telemetry.sparkSession
-    required = [VIN, COLLECT, *SIGNALS]
-    missing = [c for c in required if c not in telemetry.columns]
+class InputCheckError(ValueError):
+    """Telemetry that a labelling run cannot use."""
+
+
+def input_checks(telemetry: DataFrame) -> list[tuple[str, bool, str]]:
+    """The checks that need no windows, as (check, passed, detail): columns, clock, no status column."""
+    missing = [c for c in [VIN, COLLECT, *SIGNALS] if c not in telemetry.columns]
     rows = [("columns", not missing, ", ".join(missing))]
     if COLLECT in telemetry.columns:
         bad = telemetry.filter(F.col(COLLECT).isNull()).count()
@@ -227,21 +228,25 @@ def validation_checks(telemetry: DataFrame, min_windows: int = 7) -> DataFrame:
     else:
         rows.append(("clock", False, COLLECT))
     rows.append(("no_status", STATUS not in telemetry.columns, "" if STATUS not in telemetry.columns else STATUS))
-    if not missing:
-        n = collection_features(telemetry).count()
-        rows.append(("windows", n >= min_windows, "" if n >= min_windows else str(n)))
-    else:
-        rows.append(("windows", False, "0"))
-    return spark.createDataFrame(rows, "check string, passed boolean, detail string")
+    return rows
+
 
+def window_check(windows: int, min_windows: int = 7) -> tuple[str, bool, str]:
+    return "windows", windows >= min_windows, "" if windows >= min_windows else str(windows)
 
-def require_valid(checks: DataFrame) -> None:
+
+def validation_checks(telemetry: DataFrame) -> DataFrame:
+    """The input checks a labelling run needs, one row each; windows are counted only if the columns are there."""
+    rows = input_checks(telemetry)
+    rows.append(window_check(collection_features(telemetry).count() if rows[0][1] else 0))
+    return telemetry.sparkSession.createDataFrame(rows, "check string, passed boolean, detail string")
+
+
+def require_valid(checks: list[tuple[str, bool, str]]) -> None:
     """Stops a run when any check failed."""
-    failed = [r for r in checks.collect() if not r["passed"]]
+    failed = [f"{check} ({detail})" for check, passed, detail in checks if not passed]
     if failed:
-        raise MissingColumnsError(
-            "input checks failed: " + "; ".join(f"{r['check']} ({r['detail']})" for r in failed)
-        )
+        raise InputCheckError("input checks failed: " + "; ".join(failed))
 
 
 def validate_telemetry(spark: SparkSession, folder: str) -> DataFrame:
