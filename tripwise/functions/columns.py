@@ -43,11 +43,6 @@ def epoch_to_timestamp(c: str | Column) -> Column:
     return F.timestamp_add("MILLISECOND", col_of(c), epoch_ntz())
 
 
-def timestamp_to_epoch(c: str | Column) -> Column:
-    """Zone-less timestamp to epoch milliseconds, truncating microseconds."""
-    return F.timestamp_diff("MILLISECOND", epoch_ntz(), col_of(c))
-
-
 def format_epoch(c: str | Column, pattern: str = "yyyy-MM-dd HH:mm:ss") -> Column:
     """Epoch milliseconds as UTC wall-clock text, milliseconds truncated."""
     return F.date_format(epoch_to_timestamp(c), pattern)

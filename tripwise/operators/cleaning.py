@@ -27,12 +27,6 @@ def require_columns(df: DataFrame, names: list[str], what: str = "input") -> Non
         raise MissingColumnsError(f"{what} lacks required columns: {', '.join(missing)}")
 
 
-def drop_columns(df: DataFrame, names: list[str]) -> DataFrame:
-    """Drops the named columns; a name that is absent is an error (Spark alone would ignore it)."""
-    require_columns(df, names, "table to drop columns from")
-    return df.drop(*names)
-
-
 def empty_columns(df: DataFrame) -> list[str]:
     """Names of the columns that are null (or NaN) in every row, found with one aggregate."""
     if not df.columns:

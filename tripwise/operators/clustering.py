@@ -153,37 +153,6 @@ class StepStats:
     moved: int | None = None
 
 
-def cluster_stats(
-    scaled: DataFrame,
-    features: list[str],
-    centres: list[list[float]],
-    previous: list[list[float]] | None = None,
-) -> StepStats:
-    """Assigns every window and aggregates per cluster in one job (at most k rows come back).
-
-    With ``previous`` centres, the same pass also counts windows whose
-    nearest centre changed, without keeping or joining the old assignment.
-    """
-    assigned = assign(scaled.select(*features), features, centres, previous=previous)
-    extra = []
-    if previous is not None:
-        extra.append(F.sum((F.col("_was") != F.col(CLUSTER)).cast("long")).alias("_moved"))
-    rows = (
-        assigned.groupBy(CLUSTER)
-        .agg(
-            F.count(F.lit(1)).alias("_n"),
-            F.sum(DIST).alias("_sse"),
-            *extra,
-            *[F.avg(f).alias(f) for f in features],
-        )
-        .collect()
-    )
-    means = {r[CLUSTER]: [float(r[f]) for f in features] for r in rows}
-    sizes = {r[CLUSTER]: int(r["_n"]) for r in rows}
-    moved = int(sum(r["_moved"] for r in rows)) if previous is not None else None
-    return StepStats(means, sizes, float(sum(r["_sse"] for r in rows)), moved)
-
-
 def multi_stats(
     scaled: DataFrame,
     features: list[str],

@@ -8,7 +8,6 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tripwise.operators.cleaning import ARRIVAL, COLLECTION, clean_telemetry
 from tripwise.operators.clustering import Scaler, fit_scaler, standardize
-from tripwise.operators.series import SeriesOrder
 from tripwise.operators.windows import WindowParams, window_features as window_table
 from tripwise.plans.workspace import run_folder, write_table
 from tripwise.schema import FEATURE_NAMES, VIN
@@ -27,12 +26,6 @@ def arrival_features(telemetry: DataFrame, p: WindowParams = WindowParams()) ->
     return window_table(telemetry, ARRIVAL, p, with_start_time=False)
 
 
-def clean_features(telemetry: DataFrame, p: WindowParams = WindowParams()) -> DataFrame:
-    """Features over the cleaned, gap-filled rows, ties in collection time broken by arrival."""
-    clean = clean_telemetry(telemetry, keep_arrival=True)
-    return window_table(clean, COLLECTION, p, with_start_time=True)
-
-
 def contract_columns(features: DataFrame) -> DataFrame:
     extra = ["start_time_int"] if "start_time_int" in features.columns else []
     return features.select(*ID_COLUMNS, *extra, *FEATURE_NAMES)
@@ -118,7 +111,3 @@ def scaled_features(spark: SparkSession, folder: str) -> DataFrame:
     """Every kept window's 43 features as z-scores under the fleet-wide scaler."""
     fs = prepare_collection(spark, folder, "scaled_features")
     return fs.scaled.select(*ID_COLUMNS, *FEATURE_NAMES)
-
-
-def series_order(clock: str = "collectTime") -> SeriesOrder:
-    return COLLECTION if clock == "collectTime" else ARRIVAL

@@ -24,11 +24,9 @@ from tripwise.operators.clustering import (
     many_starts_kmeans,
     reproducible_kmeans,
     reproducible_kmeans_many,
-    standardize,
 )
 from tripwise.plans.features import (
     FeatureSet,
-    arrival_features,
     collection_features,
     prepare,
     prepare_arrival,
@@ -121,12 +119,16 @@ def many_starts(fs: FeatureSet, ks: list[int], starts: int = 10, tol: float = 0.
 
 
 def settled_fit(fs: FeatureSet, k: int, starts: int = 10) -> KMeansFit:
-    """The best of ``starts`` fits stopped at the elbow tolerance, then carried on until no window moves.
+    """The best of ``starts`` fits stopped at the elbow tolerance, then carried on until no window moves."""
+    return settle(fs, many_starts(fs, [k], starts, tol=ELBOW_TOL)[k], k, starts)
 
-    Only the winning start pays for exact convergence; should settling empty a
+
+def settle(fs: FeatureSet, best: KMeansFit, k: int, starts: int = 10) -> KMeansFit:
+    """Carries the winning start on until no window moves.
+
+    Only this start pays for exact convergence; should settling empty a
     cluster, every start is settled exactly instead.
     """
-    best = many_starts(fs, [k], starts, tol=ELBOW_TOL)[k]
     fit = lloyd_many(fs.scaled, fs.feature_names, {k: best.centres})[k]
     return fit if len(fit.sizes) == k else many_starts(fs, [k], starts)[k]
 
@@ -233,7 +235,7 @@ def exploration_run(spark: SparkSession, folder: str, k: int = 7) -> DataFrame:
     elbow = many_starts(fs, list(range(2, 10)), tol=ELBOW_TOL)
     write_table(elbow_rows(spark, elbow), f"{fs.folder}/elbow")
     # The chosen fit is carried on until no window moves, so its centres are its clusters' means.
-    fitted = Fitted(fs, lloyd_many(fs.scaled, fs.feature_names, {k: elbow[k].centres})[k])
+    fitted = Fitted(fs, settle(fs, elbow[k], k))
     result = profile(spark, fitted, rounded=True)
     write_centres_sheet(result.drop("size"), f"{fs.folder}/centres_sheet")
     return result
@@ -286,14 +288,6 @@ def assign_new_windows(spark: SparkSession, folder: str, cutoff: int | None = No
     return score_saved(spark, later, saved).select(*ASSIGNED_COLUMNS)
 
 
-def arrival_feature_table(spark: SparkSession, folder: str) -> DataFrame:
-    return arrival_features(tables.telemetry(spark, folder))
-
-
-def standardized(fs: FeatureSet) -> DataFrame:
-    return standardize(fs.features, fs.scaler, [c for c in fs.features.columns if c not in FEATURE_NAMES])
-
-
 def choose_k(spark: SparkSession, folder: str) -> DataFrame:
     """The elbow curve as a person reads it: error per k, its drop from k - 1, and a suggested k.
 
