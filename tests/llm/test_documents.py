@@ -73,6 +73,27 @@ def test_large_group_of_drifting_copies_is_one_class(spark):
     assert got.filter("class_id = 0").count() == 61
 
 
+def template_family(texts, pairs, words=400):
+    """Texts of one template, all a little too far apart to be near but for ``pairs`` of them, each with one near partner."""
+    template = prose(7, words).split()
+    family = [(i, template[:-48] + [f"own{i}x{j}" for j in range(48)]) for i in range(texts)]
+    partners = [(10_000 + i, family[i][1][:-40] + [f"partner{i}x{j}" for j in range(40)]) for i in range(pairs)]
+    return [(i, " ".join(t)) for i, t in family + partners]
+
+
+def near_pairs(spark, texts, **params):
+    docs = spark.createDataFrame(texts, "doc_id long, text string")
+    got = near_duplicates.near_duplicate_classes(docs, near_duplicates.NearDuplicates(**params)).filter("class_size > 1").collect()
+    classes = {}
+    for r in got:
+        classes.setdefault(r.class_id, set()).add(r.doc_id)
+    return classes
+
+
+def test_near_pairs_in_a_family_of_similar_texts(spark):
+    assert near_pairs(spark, template_family(200, 20)) == {i: {i, 10_000 + i} for i in range(20)}
+
+
 def test_quality_of_unseen_documents(spark):
     def poor(i):
         return [prose(i).upper().replace(" ", "!! "), prose(i).replace(" ", " | "), "again " * 90][i % 3]

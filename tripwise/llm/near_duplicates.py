@@ -4,9 +4,10 @@ Texts that share a band lie in one bucket. In a small bucket every pair is
 checked. In a larger one each text proposes the texts outside its class whose
 signatures agree most with its own; the proposals are checked exactly, the
 links join classes, and buckets with several classes left go round again until
-no link is found. So a bucket's pairs are never all written out. The first
-turn checks only each text's best few proposals, which join most of a large
-group; later turns check every proposal.
+no link is found. The first turn checks only each text's best few proposals,
+which join most of a large group; later turns check every proposal. In the
+buckets that still have several classes then, every pair of texts of different
+classes is compared, block by block, and only the near ones are written out.
 """
 
 from __future__ import annotations
@@ -16,12 +17,14 @@ from dataclasses import dataclass
 import numpy as np
 import pandas as pd
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tripwise.llm.columns import carry, list_array, scramble, slices, text_key, unpack
 from tripwise.llm.components import connected_components
 from tripwise.llm.dart_minhash import band_keys, signatures
+from tripwise.llm.piece_vocabulary import spread
 from tripwise.llm.shingles import shingle_hashes
 from tripwise.plans.workspace import run_folder, write_table
 from tripwise.sources.tables import read_table
@@ -42,6 +45,7 @@ class NearDuplicates:
     cell_texts: int = 256
     first_checks: int = 4
     proposals: int = 3
+    block_shingles: int = 1 << 20
 
 
 def _sketch(params: NearDuplicates):
@@ -133,6 +137,69 @@ def _proposals(large: DataFrame, params: NearDuplicates, turn: int) -> DataFrame
     return found.select(F.least("one", "other").alias("a"), F.greatest("one", "other").alias("b"))
 
 
+def _all_links(large: DataFrame, shingles: DataFrame, params: NearDuplicates) -> DataFrame:
+    """Every near pair of texts of different classes that share a bucket of ``large``.
+
+    A bucket is cut into blocks of about ``block_shingles`` shingles, and the texts outside its largest
+    class into blocks of askers. Each block meets each block of askers in a cell of its own, so a task
+    holds two blocks however large the bucket is, and a few strangers in a large class stay cheap.
+    """
+
+    def near(cell: pa.Table) -> pa.Table:
+        keys, classes, home, asks = (cell[c].to_numpy() for c in ("text_key", "class", "home", "asks"))
+        sizes = pc.list_value_length(cell["shingles"]).to_numpy().astype(np.int64)
+        element = pc.list_flatten(cell["shingles"]).to_numpy()
+        owner = np.repeat(np.arange(len(keys)), sizes)
+        ends = np.cumsum(sizes)
+        held, holder = element[home[owner]], owner[home[owner]]
+        order = np.argsort(held)
+        held, holder = held[order], holder[order]
+        one, other = [np.zeros(0, np.int64)], [np.zeros(0, np.int64)]
+        for i in np.flatnonzero(asks):
+            own = element[ends[i] - sizes[i] : ends[i]]
+            first = np.searchsorted(held, own)
+            common = np.bincount(spread(holder, first, np.searchsorted(held, own, "right") - first), minlength=len(keys))
+            good = (common > 0) & (common >= params.similarity * (sizes[i] + sizes - common)) & (classes != classes[i])
+            other.append(keys[good])
+            one.append(np.full(int(good.sum()), keys[i]))
+        one, other = np.concatenate(one), np.concatenate(other)
+        return pa.table({"a": np.minimum(one, other), "b": np.maximum(one, other)})
+
+    sizes = shingles.select("text_key", F.size("shingles").alias("size"))
+    members = large.join(sizes, "text_key").select("text_key", "class", "size", F.inline("buckets"))
+    of_class = members.groupBy("bucket", "class").agg(F.sum("size").alias("size"))
+    of_bucket = of_class.groupBy("bucket").agg(F.sum("size").alias("all"), F.max(F.struct("size", "class")).alias("most"))
+    blocks = of_bucket.select(
+        "bucket",
+        F.col("most.class").alias("largest"),
+        F.ceil(F.col("all") / params.block_shingles).alias("blocks"),
+        F.ceil((F.col("all") - F.col("most.size")) / params.block_shingles).alias("askers"),
+    )
+    number = F.xxhash64("text_key", "bucket")
+    dealt = members.join(blocks, "bucket").select(
+        "text_key",
+        "class",
+        "bucket",
+        F.pmod(number, "blocks").alias("own_block"),
+        F.when(F.col("class") != F.col("largest"), F.pmod(number, "askers")).alias("own_askers"),
+        F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1).alias("blocks"),
+        F.sequence(F.lit(0).cast("long"), F.col("askers") - 1).alias("askers"),
+    )
+    at_home = F.transform("askers", lambda x: F.struct(F.col("own_block").alias("block"), x.alias("asking")))
+    visits = F.transform("blocks", lambda x: F.struct(x.alias("block"), F.col("own_askers").alias("asking")))
+    cells = F.when(F.col("own_askers").isNull(), at_home).otherwise(F.array_union(at_home, visits))
+    met = dealt.select("text_key", "class", "bucket", "own_block", "own_askers", F.inline(cells)).select(
+        "text_key",
+        "class",
+        "bucket",
+        "block",
+        "asking",
+        (F.col("block") == F.col("own_block")).alias("home"),
+        F.coalesce(F.col("asking") == F.col("own_askers"), F.lit(False)).alias("asks"),
+    )
+    return met.join(shingles, "text_key").groupBy("bucket", "block", "asking").applyInArrow(near, "a long, b long").distinct()
+
+
 def _shingles_of(docs: DataFrame, wanted: DataFrame, words: int) -> DataFrame:
     """The shingles of each text of ``wanted(text_key, first_id)``, read from one of the documents that have it."""
     texts = docs.select(F.col("doc_id").alias("own_id"), "text", text_key("text").alias("own_key"))
@@ -154,6 +221,13 @@ def _still_mixed(large: DataFrame, classes: DataFrame) -> DataFrame:
     return _by_text(members.join(mixed, "bucket", "left_semi")).join(classed.select("text_key", "class", "signature"), "text_key")
 
 
+def _joined(links: DataFrame, classes: DataFrame | None) -> DataFrame:
+    """``classes`` after ``links`` joined some of them."""
+    if classes is not None:
+        links = links.union(classes.filter("node != component").select("node", "component"))
+    return connected_components(links)
+
+
 def _classes(docs: DataFrame, texts: DataFrame, folder: str, params: NearDuplicates) -> DataFrame | None:
     """``(node, component)`` of every text that is near another; None if there is none."""
     members = texts.select("text_key", F.explode(F.array_distinct("bands")).alias("bucket"))
@@ -179,12 +253,11 @@ def _classes(docs: DataFrame, texts: DataFrame, folder: str, params: NearDuplica
         links = write_table(_verified(pairs, shingles, params.similarity), f"{folder}/links-{turn}")
         turn += 1
         if not links.isEmpty():
-            if classes is not None:
-                links = links.union(classes.filter("node != component").select("node", "component"))
-            classes = connected_components(links)
+            classes = _joined(links, classes)
             large = write_table(_still_mixed(large, classes), f"{folder}/large-{turn}")
         elif turn > 1:
-            break
+            links = write_table(_all_links(large, shingles, params), f"{folder}/links-all")
+            return classes if links.isEmpty() else _joined(links, classes)
     return classes
 
 
