@@ -94,6 +94,10 @@ def test_near_pairs_in_a_family_of_similar_texts(spark):
     assert near_pairs(spark, template_family(200, 20)) == {i: {i, 10_000 + i} for i in range(20)}
 
 
+def test_near_pairs_in_buckets_of_many_blocks(spark):
+    assert near_pairs(spark, template_family(600, 2), block_shingles=1 << 16) == {i: {i, 10_000 + i} for i in range(2)}
+
+
 def test_quality_of_unseen_documents(spark):
     def poor(i):
         return [prose(i).upper().replace(" ", "!! "), prose(i).replace(" ", " | "), "again " * 90][i % 3]
