@@ -3,7 +3,7 @@
 from helpers import seconds, telemetry
 from tripwise.operators.cleaning import COLLECTION
 from tripwise.operators.trips import split_trips
-from tripwise.streaming.incremental import open_tail, renumber
+from tripwise.streaming.incremental import StreamPaths, TelemetryJob, open_tail, renumber, telemetry_stream
 
 
 def _rows(spark):
@@ -43,3 +43,17 @@ def test_no_frontier_keeps_every_row(spark):
     rows = _rows(spark)
     tail, base = open_tail(rows, None)
     assert base is None and tail.count() == rows.count()
+
+
+def test_files_that_landed_together_are_one_batch(spark, tmp_path):
+    # The file written first has a report that arrives 100 hours later, and V1's trip goes on in the second.
+    late = [{"vin": "V2", "t": 360_000_000}]
+    first, second = telemetry(spark, seconds(0, 1, 2) + late), telemetry(spark, seconds(3, 4, 5))
+    landing = str(tmp_path / "landing")
+    for part in (first, second):
+        part.coalesce(1).write.mode("append").parquet(landing)
+    job = TelemetryJob(StreamPaths(str(tmp_path / "job")))
+    job.run(telemetry_stream(spark, landing, first.schema))
+    job.flush(spark)
+    trips = spark.read.parquet(job.paths.sink("trips")).select("vin", "start_ms", "end_ms").collect()
+    assert sorted(map(tuple, trips)) == [("V1", 0, 5000), ("V2", 360_000_000, 360_000_000)]
