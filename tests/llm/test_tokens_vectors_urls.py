@@ -131,3 +131,11 @@ def test_piece_checksums(spark):
     docs = spark.createDataFrame([(1, "a b")], "doc_id long, text string")
     row = packing.token_pieces(docs, os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")).withColumn("sum", F.crc32("token_ids")).first()
     assert row["sum"] == zlib.crc32(bytes(row.token_ids)) and row.length == 3
+
+
+def test_decoding_in_short_runs_gives_the_same_texts():
+    v = piece_vocabulary.load_vocabulary(piece_vocabulary.default_model())
+    ids = sentence_pieces.encode(pa.array(ODD), v)
+    for most in (1, 7):
+        assert sentence_pieces.decode(ids, v, most).to_pylist() == [t or "" for t in ODD]
+        assert sentence_pieces.decode(ids.slice(4, 3), v, most).to_pylist() == ODD[4:7]

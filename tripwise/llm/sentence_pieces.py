@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -75,8 +76,9 @@ def best_pieces(data: np.ndarray, bounds: np.ndarray, v: PieceVocabulary) -> tup
 
 
 def encode(texts: pa.Array, v: PieceVocabulary) -> pa.Array:
+    """The ids of each text. Short runs of texts at a time, as the search holds many numbers for each byte."""
     parts = []
-    for part in slices(texts):
+    for part in slices(texts, 1 << 20):
         pre = pre_tokens(part, v)
         ids, sizes = best_pieces(pre.data, pre.bounds, v)
         each = sizes[pre.used]
@@ -86,11 +88,25 @@ def encode(texts: pa.Array, v: PieceVocabulary) -> pa.Array:
     return pa.concat_arrays(parts) if parts else pa.array([], pa.list_(pa.int32()))
 
 
-def decode(ids: pa.Array, v: PieceVocabulary) -> pa.Array:
-    """The texts that ids spell, without the leading space that encoding adds; null ids spell an empty text."""
+def decode(ids: pa.Array, v: PieceVocabulary, most_ids: int = 1 << 18) -> pa.Array:
+    """The texts that ids spell, without the leading space that encoding adds; null ids spell an empty text.
+
+    Rows of at most ``most_ids`` ids together are spelled at a time; a longer one comes alone.
+    """
+    ends = np.cumsum(pc.fill_null(pc.list_value_length(ids), 0).to_numpy(zero_copy_only=False))
+    parts, start = [pa.array([], pa.string())], 0
+    while start < len(ids):
+        before = ends[start - 1] if start else 0
+        stop = max(start + 1, int(np.searchsorted(ends, before + most_ids, side="right")))
+        parts.append(_spell(ids.slice(start, stop - start), v))
+        start = stop
+    return pa.concat_arrays(parts)
+
+
+def _spell(ids: pa.Array, v: PieceVocabulary) -> pa.Array:
     ids = ids.fill_null([]) if ids.null_count else ids
     flat = ids.flatten().to_numpy(zero_copy_only=False)
-    ends = np.concatenate([[0], np.cumsum([len(x) for x in ids] if ids.offset else np.diff(ids.offsets.to_numpy()))]).astype(np.int64)
+    ends = np.concatenate([[0], np.cumsum(pc.list_value_length(ids).to_numpy())]).astype(np.int64)
     sizes = v.spelled[flat + 1] - v.spelled[flat]
     letters = spread(v.spelling, v.spelled[flat], sizes)
     reach = np.concatenate([[0], np.cumsum(sizes)])[ends]
