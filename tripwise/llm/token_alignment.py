@@ -50,7 +50,7 @@ class Csr:
         first = np.flatnonzero(np.concatenate([[True], place[1:] != place[:-1]])[: len(place)])
         value = np.add.reduceat(value, first) if len(first) else value
         row, column = np.divmod(place[first], width)
-        return cls(np.searchsorted(row, np.arange(rows + 1)), column, value)
+        return cls(np.concatenate([[0], np.cumsum(np.bincount(row, minlength=rows))]), column, value)
 
     def rows(self) -> np.ndarray:
         """The row of each entry."""
@@ -111,20 +111,22 @@ class TokenizerPair:
         self.a = _encoding(tokenizer)
         self.b = SentencePieceProcessor(model_proto=model)
         special = {self.a.encode_single_token(t) for t in self.a.special_tokens_set}
-        self.bytes_a = [b"" if i in special else self.a.decode_single_token_bytes(i) for i in range(self.a.n_vocab)]
+        bytes_a = [b"" if i in special else self.a.decode_single_token_bytes(i) for i in range(self.a.n_vocab)]
         pieces = [self.b.id_to_piece(i) for i in range(self.b.vocab_size())]
         self.bytes_b = [bytes([int(p[3:-1], 16)]) if self.b.is_byte(i) else p.replace("▁", " ").encode() for i, p in enumerate(pieces)]
-        self.sizes_a, self.sizes_b = (np.array([len(x) for x in table]) for table in (self.bytes_a, self.bytes_b))
-        numbers = [f"{i},".encode() for i in range(max(len(self.bytes_a), len(self.bytes_b)))]
+        self.sizes_a, self.sizes_b = (np.array([len(x) for x in table]) for table in (bytes_a, self.bytes_b))
+        numbers = [f"{i},".encode() for i in range(max(len(bytes_a), len(self.bytes_b)))]
         self.digits = np.frombuffer(b"".join(numbers), np.uint8), np.concatenate([[0], np.cumsum([len(n) for n in numbers])])
 
     def tokens(self, text: str) -> tuple[np.ndarray, np.ndarray]:
         """Ids of both sides; none if a side does not spell the text exactly."""
         if text:
             spaced = " " + text
-            a, b = self.a.encode_ordinary(spaced), self.b.encode(text, num_threads=1)
-            if spaced.encode() == b"".join(map(self.bytes_b.__getitem__, b)) == b"".join(map(self.bytes_a.__getitem__, a)):
-                return np.array(a, np.int64), np.array(b, np.int64)
+            a, b = self.a.encode_to_numpy(spaced, disallowed_special=()).astype(np.int64), self.b.encode(text, num_threads=1)
+            spelled = b"".join(map(self.bytes_b.__getitem__, b))
+            # Byte-level tokens are cut from the text's own bytes, so only the other side can spell it differently.
+            if spaced.encode() == spelled and self.sizes_a[a].sum() == len(spelled):
+                return a, np.array(b, np.int64)
         return np.zeros(0, np.int64), np.zeros(0, np.int64)
 
     def links(self, texts: pa.Array) -> dict[str, pa.Array]:
