@@ -8,7 +8,7 @@ from tripwise.functions.columns import format_epoch, round_half_even
 from tripwise.operators import labels as L
 from tripwise.operators.cleaning import COLLECTION, MissingColumnsError, clean_telemetry
 from tripwise.operators.clustering import fit_scaler, lloyd_until_stable, mllib_kmeans, standardize
-from tripwise.operators.series import SeriesOrder, fill_backward_forward, row_numbers
+from tripwise.operators.series import fill_backward_forward
 
 
 def test_fill_backward_then_forward(spark):
@@ -17,14 +17,6 @@ def test_fill_backward_then_forward(spark):
     assert [r.vehicleSpeed for r in got] == [1.0, 1.0, 4.0, 4.0, 4.0, 4.0]
 
 
-@pytest.mark.parametrize("bucket_ms", [1000, 2000, 10**12])
-def test_fill_crosses_buckets(spark, bucket_ms):
-    rows = telemetry(spark, seconds(0, 1, 2, 3, 4, 5, vehicleSpeed=[None, 1.0, None, None, 4.0, None]))
-    order = SeriesOrder(bucket_ms=bucket_ms)
-    got = fill_backward_forward(rows, order, ["vehicleSpeed"]).orderBy("collectTime").collect()
-    assert [r.vehicleSpeed for r in got] == [1.0, 1.0, 4.0, 4.0, 4.0, 4.0]
-
-
 def test_fill_twice_equals_fill_once(spark, sf0001):
     from tripwise.operators.cleaning import fill_signals
     from tripwise.sources import tables
@@ -34,12 +26,6 @@ def test_fill_twice_equals_fill_once(spark, sf0001):
     assert frames_close(once, twice) == []
 
 
-def test_row_numbers_have_no_gaps_across_buckets(spark):
-    rows = telemetry(spark, seconds(*range(0, 50, 3)))
-    got = row_numbers(rows, SeriesOrder(bucket_ms=5000)).orderBy("collectTime").collect()
-    assert [r.row_no for r in got] == list(range(len(got)))
-
-
 def test_cleaning_drops_named_and_empty_columns(spark):
     from tripwise.schema import CLEAN_DROPPED
 

@@ -7,8 +7,7 @@ from pyspark.sql import functions as F
 
 from helpers import frames_close, seconds, telemetry
 from tripwise.operators.cleaning import COLLECTION
-from tripwise.operators.series import SeriesOrder
-from tripwise.operators.trips import split_trips
+from tripwise.operators.trips import split_trips, time_gaps
 from tripwise.operators.windows import WindowParams, window_features
 
 
@@ -18,7 +17,7 @@ def features(spark, rows, **kw):
 
 def test_trip_boundary_is_strictly_over_ten_minutes(spark):
     rows = telemetry(spark, seconds(0, 600, 1200.001))
-    got = split_trips(rows, COLLECTION).rows.orderBy("collectTime").select("trip_id", "gap_minutes").collect()
+    got = time_gaps(rows, COLLECTION).orderBy("collectTime").collect()
     assert [r.trip_id for r in got] == [0, 0, 1]
     assert got[0].gap_minutes is None
     assert got[1].gap_minutes == pytest.approx(10.0)
@@ -90,17 +89,6 @@ def test_vehicles_do_not_mix(spark):
     assert [(r.vin, r.window_start, r.avg_speed) for r in got] == [("A", 0, 1.0), ("B", 30000, 9.0)]
 
 
-@pytest.mark.parametrize("bucket_ms", [1000, 60_000, 10**13])
-def test_bucket_size_does_not_change_results(spark, sf0001, bucket_ms):
-    from tripwise.sources import tables
-
-    df = tables.telemetry(spark, sf0001)
-    base = window_features(df, COLLECTION).drop("rows")
-    other = window_features(df, SeriesOrder(bucket_ms=bucket_ms)).drop("rows")
-    assert base.count() > 0
-    assert frames_close(base, other) == []
-
-
 def test_input_order_and_partitioning_do_not_matter(spark, sf0001):
     from tripwise.sources import tables
 

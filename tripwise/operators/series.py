@@ -1,43 +1,28 @@
-"""Ordered per-vehicle series without putting a whole vehicle in one task.
-
-Every ordered operator here (previous sample, trip numbering, row numbers,
-gap filling) needs each vehicle's rows in clock order. Partitioning a window
-by vehicle alone would put a whole vehicle's history into one task, and one
-vehicle can hold a large share of a fleet's rows. Instead rows are
-partitioned by ``(keys, time bucket)``: each task sorts one bucket of one
-vehicle. What crosses a bucket boundary (the previous sample's time, counts
-so far, the last known value of a signal) is first reduced to one small
-summary row per bucket, carried along the buckets with a window over that
-summary, and joined back on ``(keys, bucket)``. The large side is shuffled
-once, by ``(keys, bucket)``; the joins only move the summaries. Those joins
-carry a merge hint on the row side: it is already partitioned and sorted by
-``(keys, bucket)``, so a merge join reuses that layout, whereas a run-time
-broadcast of a row side that happens to be small would move the row work
-into the few tasks of the summary side.
-
-A time bucket itself can be hot: a burst of reports, or many copies of one
-report, can put a large share of all rows into one vehicle-hour. Buckets
-holding more than ``bucket_rows`` rows are therefore cut into pieces of
-``split_ms``. The busy buckets are found with one count per bucket (a hash
-aggregate that combines map-side) and a top-k of at most ``max_split``
-rows, so the list that is broadcast to the row side has a fixed bound, and
-every bucket left whole holds at most ``max(bucket_rows, rows / max_split)``
-rows. Rows sharing one clock value always share a piece.
+"""Rows of many entities in clock order, without putting a whole entity in one task.
+
+Row numbers and gap filling need each vehicle's rows in order. A window over
+a vehicle, or over a vehicle and hour, puts as many rows into one task as
+the busiest of them holds. Here Spark sorts all rows by entity and clock and
+cuts that order into ranges of like size, wherever the rows lie: a burst of
+reports or a flood on one clock value is cut like any other stretch. The
+sorted rows are stored with their range (``_piece``) and position (``_at``),
+so that later steps agree on both and restart from files.
+
+What crosses a border between ranges (rows so far, the next known value of a
+signal) is reduced to one small row per entity and range and joined back.
 """
 
 from __future__ import annotations
 
 from dataclasses import dataclass, replace
 
-from pyspark.sql import Column, DataFrame, Row, Window, WindowSpec
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-BUCKET = "_bucket"
-ORD = "_ord"
+from tripwise.plans.workspace import run_folder, write_table
 
-# Rows of one vehicle sharing one clock value are numbered below this bound
-# inside the packed order key, which stays exact for clocks below 2^43 ms.
-TIE_BITS = 20
+PIECE = "_piece"
+AT = "_at"
 
 
 def idiv(a: Column, b: int) -> Column:
@@ -51,54 +36,16 @@ class SeriesOrder:
 
     ``keys`` identify the entity (``["vin"]`` for a fleet, ``[]`` for one
     series), ``clock`` is the epoch-millisecond order column and ``tiebreak``
-    orders rows with equal clocks. ``bucket_ms`` is the span of time one task
-    sorts; it bounds the work per task by the sampling rate, not by the size
-    of the busiest vehicle. A bucket with more than ``bucket_rows`` rows is
-    cut into pieces of ``split_ms``; at most ``max_split`` buckets are cut.
+    orders rows with equal clocks.
     """
 
     keys: tuple[str, ...] = ("vin",)
     clock: str = "collectTime"
     tiebreak: tuple[str, ...] = ("receiveTime",)
-    bucket_ms: int = 3_600_000
-    bucket_rows: int = 2_000_000
-    split_ms: int = 1000
-    max_split: int = 100_000
-
-    def __post_init__(self):
-        if self.bucket_ms < 1000:
-            raise ValueError("bucket_ms must be at least one second")
-        if not 0 < self.split_ms <= self.bucket_ms or self.bucket_ms % self.split_ms:
-            raise ValueError("split_ms must divide bucket_ms")
-        if self.bucket_rows < 1 or self.max_split < 0:
-            raise ValueError("bucket_rows must be positive and max_split not negative")
 
     @property
-    def part(self) -> list[str]:
-        return [*self.keys, BUCKET]
-
-    def bucket(self) -> Column:
-        """Start (epoch ms) of the row's whole bucket; buckets sort in time order."""
-        return self.piece(self.bucket_ms)
-
-    def piece(self, span_ms: int) -> Column:
-        t = F.col(self.clock).cast("long")
-        return idiv(t, span_ms) * F.lit(span_ms)
-
-    def order_cols(self, descending: bool = False) -> list[Column]:
-        cols = [self.clock, *self.tiebreak]
-        return [F.col(c).desc() if descending else F.col(c).asc() for c in cols]
-
-    def in_bucket(self, descending: bool = False) -> WindowSpec:
-        return Window.partitionBy(*self.part).orderBy(*self.order_cols(descending))
-
-    def running(self, descending: bool = False) -> WindowSpec:
-        return self.in_bucket(descending).rowsBetween(Window.unboundedPreceding, Window.currentRow)
-
-    def across_buckets(self, descending: bool = False) -> WindowSpec:
-        b = F.col(BUCKET).desc() if descending else F.col(BUCKET).asc()
-        spec = Window.partitionBy(*self.keys) if self.keys else Window
-        return spec.orderBy(b)
+    def columns(self) -> list[str]:
+        return [*self.keys, self.clock, *self.tiebreak]
 
     def swapped(self) -> "SeriesOrder":
         """The same order keyed on the tie-breaking clock (arrival instead of collection)."""
@@ -107,113 +54,56 @@ class SeriesOrder:
         return replace(self, clock=self.tiebreak[0], tiebreak=(self.clock,))
 
 
-def busy_buckets(df: DataFrame, order: SeriesOrder) -> list[Row]:
-    """The buckets holding more than ``bucket_rows`` rows, largest first, at most ``max_split`` of them."""
-    if order.max_split == 0:
-        return []
-    counts = df.groupBy(*order.keys, order.bucket().alias(BUCKET)).agg(F.count(F.lit(1)).alias("_n"))
-    return (
-        counts.filter(F.col("_n") > order.bucket_rows)
-        .orderBy(F.col("_n").desc())
-        .limit(order.max_split)
-        .select(*order.keys, BUCKET)
-        .collect()
-    )
-
+def in_order(df: DataFrame, order: SeriesOrder) -> DataFrame:
+    """Stores ``df`` sorted by entity and clock, with ``_piece`` (a range of the order) and ``_at`` (rising along it)."""
+    dealt = df.repartitionByRange(*order.columns).sortWithinPartitions(*order.columns)
+    placed = dealt.select("*", F.spark_partition_id().alias(PIECE), F.monotonically_increasing_id().alias(AT))
+    return write_table(placed, f"{run_folder(df.sparkSession, 'in-order')}/rows")
 
-def with_bucket(df: DataFrame, order: SeriesOrder) -> DataFrame:
-    """Adds ``_bucket``: the start of the row's bucket, or of its ``split_ms`` piece in a busy bucket."""
-    busy = busy_buckets(df, order)
-    whole = df.withColumn(BUCKET, order.bucket())
-    if not busy:
-        return whole
-    schema = df.select(*order.keys, order.bucket().alias(BUCKET)).schema
-    marks = df.sparkSession.createDataFrame(busy, schema).withColumn("_busy", F.lit(True))
-    marked = whole.join(F.broadcast(marks), [*order.keys, BUCKET], "left")
-    return marked.select(
-        *df.columns,
-        F.when(F.col("_busy"), order.piece(order.split_ms)).otherwise(F.col(BUCKET)).alias(BUCKET),
-    )
 
-
-def with_order_key(df: DataFrame, order: SeriesOrder) -> DataFrame:
-    """Adds ``_bucket`` and ``_ord``, a long that sorts rows of an entity in series order.
-
-    ``_ord`` packs the clock with the row's rank among rows sharing that
-    clock (ordered by the tie-breaker), so first/last-by-position aggregates
-    can use ``min_by``/``max_by`` over a long and stay hash aggregates. Both
-    windows are partitioned by ``(keys, bucket)`` and share one sort.
-    """
-    if BUCKET not in df.columns:
-        df = with_bucket(df, order)
-    by_clock = Window.partitionBy(*order.part).orderBy(F.col(order.clock).asc())
-    tie = F.row_number().over(order.in_bucket()) - F.rank().over(by_clock)
-    return df.withColumn(
-        ORD, F.col(order.clock).cast("long") * F.lit(1 << TIE_BITS) + tie.cast("long")
-    )
+def _along(order: SeriesOrder, descending: bool = False):
+    """An entity's ranges in order; at most one small row for each."""
+    spec = Window.partitionBy(*order.keys) if order.keys else Window
+    return spec.orderBy(F.col(PIECE).desc() if descending else F.col(PIECE).asc())
 
 
 def row_numbers(df: DataFrame, order: SeriesOrder, name: str = "row_no") -> DataFrame:
     """0-based position of each row within its entity, in series order."""
-    df = with_bucket(df, order)
-    local = df.withColumn("_rn", F.row_number().over(order.in_bucket()))
-    counts = local.groupBy(*order.part).agg(F.max("_rn").alias("_n"))
-    counts = counts.withColumn(
-        "_offset",
-        F.coalesce(
-            F.sum("_n").over(
-                order.across_buckets().rowsBetween(Window.unboundedPreceding, -1)
-            ),
-            F.lit(0),
-        ),
-    ).drop("_n")
-    out = local.hint("merge").join(counts, order.part, "inner")
-    return out.withColumn(name, (F.col("_offset") + F.col("_rn") - 1).cast("long")).drop(
-        "_rn", "_offset", BUCKET
-    )
+    rows = in_order(df, order)
+    part = [*order.keys, PIECE]
+    counts = rows.groupBy(*part).agg(F.min(AT).alias("_first"), F.count(F.lit(1)).alias("_n"))
+    before = F.sum("_n").over(_along(order).rowsBetween(Window.unboundedPreceding, -1))
+    shifts = counts.select(*part, (F.coalesce(before, F.lit(0)) - F.col("_first")).alias("_shift"))
+    return rows.join(shifts, part).select(*df.columns, (F.col(AT) + F.col("_shift")).alias(name))
 
 
-def fill_backward_forward(
-    df: DataFrame, order: SeriesOrder, columns: list[str]
-) -> DataFrame:
-    """Each null takes the next non-null value of its column within the entity, else the previous one.
+def fill_backward_forward(df: DataFrame, order: SeriesOrder, columns: list[str]) -> DataFrame:
+    """Each null of ``columns`` takes the next known value of its column within the entity, else the last known one.
 
-    Both fills run at any distance, across bucket boundaries. Within a bucket
-    the next value is ``last(ignorenulls)`` over the reversed order (a
-    forward-looking ``first`` over an unbounded following frame is quadratic
-    in Spark); across buckets each bucket contributes its first and last
-    known values, carried along the bucket summary.
+    A row with no known value after it follows the entity's last known value,
+    so that one value serves all of them. The next value is found within the
+    row's range, or else is the first known value of the ranges after it.
     """
     if not columns:
         return df
-    df = with_order_key(df, order)
-    back_w = order.running(descending=True)
-    fwd_w = order.running()
-    local = df.select(
-        "*",
-        *[F.last(c, ignorenulls=True).over(back_w).alias(f"_b_{i}") for i, c in enumerate(columns)],
-        *[F.last(c, ignorenulls=True).over(fwd_w).alias(f"_f_{i}") for i, c in enumerate(columns)],
+    rows = in_order(df, order)
+    part = [*order.keys, PIECE]
+    known = [F.when(F.col(c).isNotNull(), F.col(AT)) for c in columns]
+    ends = rows.groupBy(*part).agg(
+        *[F.min_by(c, k).alias(f"_first_{i}") for i, (c, k) in enumerate(zip(columns, known))],
+        *[F.max_by(c, k).alias(f"_last_{i}") for i, (c, k) in enumerate(zip(columns, known))],
     )
-    firsts = [
-        F.min_by(F.col(c), F.when(F.col(c).isNotNull(), F.col(ORD))).alias(f"_fv_{i}")
-        for i, c in enumerate(columns)
-    ]
-    lasts = [
-        F.max_by(F.col(c), F.when(F.col(c).isNotNull(), F.col(ORD))).alias(f"_lv_{i}")
-        for i, c in enumerate(columns)
-    ]
-    summary = df.groupBy(*order.part).agg(*firsts, *lasts)
-    later = order.across_buckets(descending=True).rowsBetween(Window.unboundedPreceding, -1)
-    earlier = order.across_buckets().rowsBetween(Window.unboundedPreceding, -1)
-    carries = summary.select(
-        *order.part,
-        *[F.last(f"_fv_{i}", ignorenulls=True).over(later).alias(f"_cb_{i}") for i in range(len(columns))],
-        *[F.last(f"_lv_{i}", ignorenulls=True).over(earlier).alias(f"_cf_{i}") for i in range(len(columns))],
+    later = _along(order, descending=True).rowsBetween(Window.unboundedPreceding, -1)
+    every = _along(order).rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    beyond = ends.select(
+        *part,
+        *[
+            F.coalesce(F.last(f"_first_{i}", ignorenulls=True).over(later), F.last(f"_last_{i}", ignorenulls=True).over(every)).alias(f"_beyond_{i}")
+            for i in range(len(columns))
+        ],
     )
-    joined = local.hint("merge").join(carries, order.part, "inner")
-    filled = {
-        c: F.coalesce(F.col(f"_b_{i}"), F.col(f"_cb_{i}"), F.col(f"_f_{i}"), F.col(f"_cf_{i}"))
-        for i, c in enumerate(columns)
-    }
-    keep = [c for c in df.columns if c not in (BUCKET, ORD)]
-    return joined.select(*[filled[c].alias(c) if c in filled else F.col(c) for c in keep])
+    onward = Window.partitionBy(*part).orderBy(F.col(AT).desc()).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    near = rows.select("*", *[F.last(c, ignorenulls=True).over(onward).alias(f"_near_{i}") for i, c in enumerate(columns)])
+    filled = {c: F.coalesce(f"_near_{i}", f"_beyond_{i}").alias(c) for i, c in enumerate(columns)}
+    # The rows are partitioned and sorted for the merge already; a broadcast of them would leave few tasks.
+    return near.hint("merge").join(beyond, part).select(*[filled.get(c, F.col(c)) for c in df.columns])

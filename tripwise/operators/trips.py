@@ -1,11 +1,15 @@
 """Trips: maximal runs of a vehicle's samples with no gap over a threshold.
 
-A trip number is the count of gaps before a row in its vehicle's order, so
-it needs the whole history before the row. Rows are sorted per
-``(vehicle, time bucket)``; each bucket is cut into fragments at its own
-gaps, and only the fragments (a handful of rows per bucket) are chained
-along the buckets to number the trips and to total each trip. The trip
-bounds then go back to the rows with one join on ``(vehicle, bucket)``.
+Two samples of one vehicle in the same time slot, if a slot is no longer
+than the gap, always belong to the same trip. So rows are first reduced to
+one interval per vehicle and slot (first and last sample, count, top speed)
+by a plain aggregate, which combines rows before they are moved: any number
+of rows on one clock value become one. Neighbouring intervals are merged
+into trips, and each row finds its trip by its slot.
+
+The intervals are stored, so that Spark knows their size: it broadcasts them
+to the rows only below its own limit and merges (and splits busy slots)
+beyond it.
 """
 
 from __future__ import annotations
@@ -15,7 +19,8 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tripwise.operators.series import BUCKET, SeriesOrder, with_bucket, with_order_key
+from tripwise.operators.series import SeriesOrder, idiv
+from tripwise.plans.workspace import run_folder, write_table
 
 TRIP_GAP_MS = 600_000
 
@@ -23,7 +28,9 @@ TRIP_GAP_MS = 600_000
 TRIP_START = "_t0"
 TRIP_END = "_t1"
 TRIP_MOVING = "_moving"
-PREV_CLOCK = "_prev"
+SLOT = "_slot"
+
+COPIES_AT_ONCE = 10_000
 
 
 @dataclass
@@ -34,6 +41,40 @@ class Trips:
     trips: DataFrame
 
 
+def _slot(order: SeriesOrder, gap_ms: int):
+    return idiv(F.col(order.clock).cast("long"), max(gap_ms, 1)).alias(SLOT)
+
+
+def trip_intervals(df: DataFrame, order: SeriesOrder, gap_ms: int = TRIP_GAP_MS, speed: str | None = "vehicleSpeed") -> DataFrame:
+    """Stores one row per entity and time slot that holds samples, with its trip.
+
+    Columns: the keys, ``_slot``, ``before_ms`` (the last sample before the slot), ``trip_id``, whether
+    the slot ``opens`` the trip, and the trip's ``start_ms``, ``end_ms``, ``samples`` and ``max_speed``.
+    """
+    keys = list(order.keys)
+    top = F.max(speed) if speed else F.lit(None).cast("double")
+    slots = df.groupBy(*keys, _slot(order, gap_ms)).agg(
+        F.min(order.clock).alias("_first"), F.max(order.clock).alias("_last"), top.alias("_top"), F.count(F.lit(1)).alias("_rows")
+    )
+    chain = (Window.partitionBy(*keys) if keys else Window).orderBy(SLOT)
+    slots = slots.withColumn("before_ms", F.lag("_last").over(chain))
+    gap = F.coalesce((F.col("_first") - F.col("before_ms") > gap_ms).cast("long"), F.lit(0))
+    numbered = slots.withColumn("trip_id", F.sum(gap).over(chain.rowsBetween(Window.unboundedPreceding, Window.currentRow)))
+    trip = Window.partitionBy(*keys, "trip_id")
+    merged = numbered.select(
+        *keys,
+        SLOT,
+        "before_ms",
+        "trip_id",
+        (F.col("_first") == F.min("_first").over(trip)).alias("opens"),
+        F.min("_first").over(trip).alias("start_ms"),
+        F.max("_last").over(trip).alias("end_ms"),
+        F.sum("_rows").over(trip).alias("samples"),
+        F.max("_top").over(trip).alias("max_speed"),
+    )
+    return write_table(merged, f"{run_folder(df.sparkSession, 'trips')}/intervals")
+
+
 def split_trips(
     df: DataFrame,
     order: SeriesOrder,
@@ -42,80 +83,49 @@ def split_trips(
 ) -> Trips:
     """Numbers each entity's trips from 0; a gap strictly over ``gap_ms`` starts a new trip.
 
-    ``rows`` keeps every input column and adds ``trip_id``, ``gap_minutes``
-    (fractional minutes since the previous row, null on an entity's first
-    row), the trip bounds ``_t0``/``_t1``, ``_moving`` and the order key
-    ``_ord``. ``trips`` has one row per trip with its start, end, duration,
-    sample count, top speed (nulls skipped) and whether it moved: a trip is
-    parked only when its top speed is exactly 0.
+    ``rows`` keeps every input column and adds ``trip_id``, the trip bounds
+    ``_t0``/``_t1`` and ``_moving``. ``trips`` has one row per trip with its
+    start, end, duration, sample count, top speed (nulls skipped) and whether
+    it moved: a trip is parked only when its top speed is exactly 0.
     """
     keys = list(order.keys)
-    clock = F.col(order.clock)
-    w = order.in_bucket()
-    local = with_order_key(
-        with_bucket(df, order).withColumn(PREV_CLOCK, F.lag(order.clock).over(w)),
-        order,
-    )
-    local = local.withColumn(
-        "_lgap", (F.col(PREV_CLOCK).isNotNull() & (clock - F.col(PREV_CLOCK) > gap_ms)).cast("int")
-    ).withColumn("_ltrip", F.sum("_lgap").over(order.running()))
-
-    frags = local.groupBy(*order.part, "_ltrip").agg(
-        F.min(order.clock).alias("_fs"),
-        F.max(order.clock).alias("_fe"),
-        F.max(speed).alias("_fmax"),
-        F.count(F.lit(1)).alias("_fn"),
-    )
-    chain = (Window.partitionBy(*keys) if keys else Window).orderBy(BUCKET, "_ltrip")
-    frags = frags.withColumn("_pe", F.lag("_fe").over(chain))
-    starts = (
-        (F.col("_ltrip") > 0)
-        | F.col("_pe").isNull()
-        | (F.col("_fs") - F.col("_pe") > gap_ms)
-    ).cast("long")
-    frags = frags.withColumn(
-        "trip_id",
-        F.sum(starts).over(chain.rowsBetween(Window.unboundedPreceding, Window.currentRow)) - 1,
-    )
-
-    trips = frags.groupBy(*keys, "trip_id").agg(
-        F.min("_fs").alias("start_ms"),
-        F.max("_fe").alias("end_ms"),
-        F.max("_fmax").alias("max_speed"),
-        F.sum("_fn").alias("samples"),
-    )
-    trips = trips.select(
+    intervals = trip_intervals(df, order, gap_ms, speed)
+    moving = ~F.col("max_speed").eqNullSafe(F.lit(0.0))
+    trips = intervals.filter("opens").select(
         *keys,
         "trip_id",
         "start_ms",
         "end_ms",
         ((F.col("end_ms") - F.col("start_ms")) / F.lit(1000.0)).alias("duration_s"),
-        F.col("samples").cast("long").alias("samples"),
+        "samples",
         "max_speed",
-        (~F.col("max_speed").eqNullSafe(F.lit(0.0))).alias("moving"),
+        moving.alias("moving"),
     )
-
-    per_bucket = (
-        frags.join(trips, [*keys, "trip_id"])
-        .groupBy(*order.part)
-        .agg(
-            F.sort_array(
-                F.collect_list(F.struct("_ltrip", "trip_id", "start_ms", "end_ms", "moving"))
-            ).alias("_trips"),
-            F.max(F.when(F.col("_ltrip") == 0, F.col("_pe"))).alias("_pbe"),
-        )
-    )
-    trip = F.element_at("_trips", (F.col("_ltrip") + 1).cast("int"))
-    prev = F.coalesce(F.col(PREV_CLOCK), F.col("_pbe"))
-    rows = (
-        local.hint("merge")
-        .join(per_bucket, order.part, "inner")
-        .withColumn(PREV_CLOCK, prev)
-        .withColumn("gap_minutes", (clock - F.col(PREV_CLOCK)) / F.lit(60000.0))
-        .withColumn("trip_id", trip["trip_id"])
-        .withColumn(TRIP_START, trip["start_ms"])
-        .withColumn(TRIP_END, trip["end_ms"])
-        .withColumn(TRIP_MOVING, trip["moving"])
-        .drop("_trips", "_pbe", "_lgap", "_ltrip")
+    of_slot = intervals.select(
+        *keys, SLOT, "trip_id", F.col("start_ms").alias(TRIP_START), F.col("end_ms").alias(TRIP_END), moving.alias(TRIP_MOVING)
     )
-    return Trips(rows=rows, trips=trips)
+    rows = df.select("*", _slot(order, gap_ms)).join(of_slot, [*keys, SLOT])
+    return Trips(rows=rows.select(*df.columns, "trip_id", TRIP_START, TRIP_END, TRIP_MOVING), trips=trips)
+
+
+def time_gaps(df: DataFrame, order: SeriesOrder, gap_ms: int = TRIP_GAP_MS) -> DataFrame:
+    """Per row of ``df``: the order columns, ``gap_minutes`` since the entity's previous row, and ``trip_id``.
+
+    ``gap_minutes`` is null on an entity's first row. Of rows that share a clock value only the first
+    can have a gap, so gaps are found between distinct clock values (at most ``gap_ms`` of them in a
+    slot), and equal rows are counted, then written out again.
+    """
+    keys, clock = list(order.keys), order.clock
+    intervals = trip_intervals(df, order, gap_ms, speed=None)
+    tie = F.struct(*order.tiebreak, F.lit(0))
+    times = df.groupBy(*keys, clock).agg(F.min(tie).alias("_first_tie")).select("*", _slot(order, gap_ms))
+    earlier = F.lag(clock).over(Window.partitionBy(*keys, SLOT).orderBy(clock))
+    times = times.withColumn("_earlier", earlier).join(intervals.select(*keys, SLOT, "before_ms", "trip_id"), [*keys, SLOT])
+    since = (F.col(clock) - F.coalesce("_earlier", "before_ms")) / F.lit(60000.0)
+    times = times.select(*keys, clock, "_first_tie", since.alias("_since"), "trip_id")
+    equal = df.groupBy(*order.columns).agg(F.count(F.lit(1)).alias("_copies"))
+    runs = F.sequence(F.lit(0).cast("long"), F.col("_copies") - 1, F.lit(COPIES_AT_ONCE).cast("long"))
+    copies = F.sequence("_run", F.least(F.col("_run") + COPIES_AT_ONCE, "_copies") - 1)
+    joined = equal.join(times, [*keys, clock]).withColumn("_run", F.explode(runs)).withColumn("_copy", F.explode(copies))
+    opens = (F.col("_copy") == 0) & tie.eqNullSafe(F.col("_first_tie"))
+    return joined.select(*order.columns, F.when(opens, F.col("_since")).otherwise(F.lit(0.0)).alias("gap_minutes"), "trip_id")

@@ -19,7 +19,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tripwise.functions.columns import clamp_non_negative
-from tripwise.operators.series import ORD, SeriesOrder, idiv
+from tripwise.operators.series import SeriesOrder, idiv
 from tripwise.operators.trips import TRIP_END, TRIP_MOVING, TRIP_START, split_trips
 from tripwise.schema import FEATURE_NAMES, FEATURES, Feature
 
@@ -85,8 +85,24 @@ def membership(rows: DataFrame, clock: str, p: WindowParams) -> DataFrame:
     return bounded.withColumn("window_idx", F.explode(F.sequence("_lo", "_hi"))).drop("_lo", "_hi")
 
 
-def feature_aggregates(features: list[Feature] = FEATURES) -> list[Column]:
-    """The aggregate expression of each feature, in output order."""
+def position(order: SeriesOrder, p: WindowParams) -> Column:
+    """A long that sorts the rows of one window by clock, then by tie-breaking clock.
+
+    It packs the time since the window's start with the difference of the two clocks, so that first and
+    last rows are found in a hash aggregate. Differences beyond some thousand years count as equal.
+    """
+    since = F.col(order.clock) - F.col(TRIP_START) - F.col("window_idx") * p.step_ms
+    if not order.tiebreak:
+        return since
+    (tie,) = order.tiebreak
+    bits = 62 - p.length_ms.bit_length()
+    most = F.lit(1 << (bits - 1))
+    delay = F.greatest(F.least(F.col(tie) - F.col(order.clock), most - 1), -most)
+    return since * F.lit(1 << bits) + delay
+
+
+def feature_aggregates(features: list[Feature], at: Column) -> list[Column]:
+    """The aggregate expression of each feature, in output order; ``at`` sorts the rows of a window."""
     out = []
     for f in features:
         x = F.col(f.signal)
@@ -101,25 +117,27 @@ def feature_aggregates(features: list[Feature] = FEATURES) -> list[Column]:
         elif f.kind == "distance":
             # Last row's reading minus the first row's, by position: a null at
             # either end gives null rather than skipping to another row.
-            e = clamp_non_negative(F.max_by(x, F.col(ORD)) - F.min_by(x, F.col(ORD)))
+            e = clamp_non_negative(F.max_by(x, at) - F.min_by(x, at))
         else:
             raise ValueError(f"unknown feature kind {f.kind!r}")
         out.append(e.cast("double").alias(f.name))
     return out
 
 
-def aggregate_windows(
-    members: DataFrame,
-    keys: list[str],
-    clock: str,
-    p: WindowParams,
+def trip_windows(
+    rows: DataFrame,
+    order: SeriesOrder,
+    p: WindowParams = WindowParams(),
     features: list[Feature] = FEATURES,
 ) -> DataFrame:
-    """One row per window that holds at least one row: rows, first_ms, window_start and the features."""
-    agg = members.groupBy(*keys, "trip_id", "window_idx", TRIP_START).agg(
+    """One row per window that holds at least one of ``rows`` (from ``split_trips``): rows, first_ms, window_start and the features."""
+    clocks = dict.fromkeys([order.clock, *order.tiebreak, *sorted({f.signal for f in features})])
+    narrow = rows.select(*order.keys, "trip_id", TRIP_START, TRIP_END, TRIP_MOVING, *clocks)
+    members = membership(narrow, order.clock, p)
+    agg = members.groupBy(*order.keys, "trip_id", "window_idx", TRIP_START).agg(
         F.count(F.lit(1)).alias("rows"),
-        F.min(clock).alias("first_ms"),
-        *feature_aggregates(features),
+        F.min(order.clock).alias("first_ms"),
+        *feature_aggregates(features, position(order, p)),
     )
     return agg.withColumn(
         "window_start", F.col(TRIP_START) + F.col("window_idx") * p.step_ms
@@ -137,13 +155,8 @@ def windows_of(
     ``df`` must hold the keys, both clocks and the signals the features read,
     with NaN already turned into null.
     """
-    keys = list(order.keys)
-    signals = sorted({f.signal for f in features})
-    needed = [*keys, order.clock, *order.tiebreak, *[s for s in signals if s not in order.tiebreak]]
-    trips = split_trips(df.select(*dict.fromkeys(needed)), order, p.gap_ms)
-    narrow = trips.rows.select(*keys, "trip_id", TRIP_START, TRIP_END, TRIP_MOVING, order.clock, ORD, *signals)
-    members = membership(narrow, order.clock, p)
-    return aggregate_windows(members, keys, order.clock, p, features)
+    needed = dict.fromkeys([*order.columns, *sorted({f.signal for f in features})])
+    return trip_windows(split_trips(df.select(*needed), order, p.gap_ms).rows, order, p, features)
 
 
 def kept_windows(windows: DataFrame, p: WindowParams = WindowParams(), features: list[Feature] = FEATURES) -> DataFrame:

@@ -96,7 +96,7 @@ def labelled_points(spark: SparkSession, folder: str, sheet_id: int | None = Non
 
 
 def trip_window_order(windows: DataFrame) -> DataFrame:
-    """Numbers each trip's windows by start, bucketed in time so one long trip is not one task."""
+    """Numbers each trip's windows by start, in ranges of like size, so that one long trip is not one task."""
     order = SeriesOrder(keys=(VIN, "trip_id"), clock="window_start", tiebreak=())
     return row_numbers(windows, order, "_pos")
 

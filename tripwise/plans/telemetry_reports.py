@@ -15,8 +15,8 @@ from tripwise.operators.cleaning import (
     empty_columns,
     fill_signals,
 )
-from tripwise.operators.series import ORD, row_numbers
-from tripwise.operators.trips import TRIP_END, TRIP_MOVING, TRIP_START, split_trips
+from tripwise.operators.series import row_numbers
+from tripwise.operators.trips import TRIP_MOVING, split_trips, time_gaps
 from tripwise.plans.features import collection_features
 from tripwise.plans.workspace import run_folder, write_table
 from tripwise.schema import COLLECT, FEATURE_NAMES, RECEIVE, SIGNALS, STATUS, VIN
@@ -32,7 +32,7 @@ def _trips(spark: SparkSession, folder: str):
 
 def assign_trips(spark: SparkSession, folder: str) -> DataFrame:
     """Every row with the minutes since its vehicle's previous sample and its trip number."""
-    return _trips(spark, folder).rows.select(VIN, COLLECT, RECEIVE, "gap_minutes", "trip_id")
+    return time_gaps(tables.telemetry(spark, folder).select(VIN, COLLECT, RECEIVE), COLLECTION, PARAMS.gap_ms)
 
 
 def trip_summary(spark: SparkSession, folder: str) -> DataFrame:
@@ -51,30 +51,24 @@ def window_grid(spark: SparkSession, folder: str) -> DataFrame:
     return W.grid(_trips(spark, folder).trips, [VIN], PARAMS)
 
 
-def _members(spark: SparkSession, folder: str) -> DataFrame:
-    rows = _trips(spark, folder).rows.select(
-        VIN, "trip_id", TRIP_START, TRIP_END, TRIP_MOVING, COLLECT, RECEIVE, ORD, "totalMileage"
-    )
-    return W.membership(rows, COLLECT, PARAMS)
-
-
 def window_membership(spark: SparkSession, folder: str) -> DataFrame:
     """One row per (row, window containing it) within each moving trip."""
-    return _members(spark, folder).select(VIN, "trip_id", "window_idx", COLLECT, RECEIVE)
+    members = W.membership(_trips(spark, folder).rows, COLLECT, PARAMS)
+    return members.select(VIN, "trip_id", "window_idx", COLLECT, RECEIVE)
 
 
 def _window_counts(spark: SparkSession, folder: str) -> DataFrame:
     trips = _trips(spark, folder)
     grid = W.grid(trips.trips, [VIN], PARAMS)
-    rows = trips.rows.select(VIN, "trip_id", TRIP_START, TRIP_END, TRIP_MOVING, COLLECT, ORD, "totalMileage")
+    at = W.position(COLLECTION, PARAMS)
     counts = (
-        W.membership(rows, COLLECT, PARAMS)
+        W.membership(trips.rows, COLLECT, PARAMS)
         .groupBy(VIN, "trip_id", "window_idx")
         .agg(
             F.count(F.lit(1)).alias("rows"),
             F.min(COLLECT).alias("first_ms"),
-            F.min_by("totalMileage", ORD).alias("first_odo"),
-            F.max_by("totalMileage", ORD).alias("last_odo"),
+            F.min_by("totalMileage", at).alias("first_odo"),
+            F.max_by("totalMileage", at).alias("last_odo"),
         )
     )
     return grid.join(counts, [VIN, "trip_id", "window_idx"], "left").select(
@@ -116,11 +110,11 @@ def window_drop_reasons(spark: SparkSession, folder: str) -> DataFrame:
     """Per vehicle: trips, parked trips, grid windows and why windows were lost, beside those kept."""
     telemetry = tables.telemetry(spark, folder)
     trips = split_trips(telemetry.select(VIN, COLLECT, RECEIVE, *SIGNALS), COLLECTION, PARAMS.gap_ms)
+    windows = W.trip_windows(trips.rows, COLLECTION, PARAMS)
     per_trip = trips.trips.groupBy(VIN).agg(
         F.count(F.lit(1)).alias("trips"), F.sum((~F.col("moving")).cast("long")).alias("parked_trips")
     )
     grid = W.grid(trips.trips, [VIN], PARAMS).groupBy(VIN).agg(F.count(F.lit(1)).alias("grid_windows"))
-    windows = W.windows_of(telemetry, COLLECTION, PARAMS)
     complete = F.lit(True)
     for f in FEATURE_NAMES:
         complete = complete & F.col(f).isNotNull()
