@@ -2,18 +2,22 @@
 
 Window ``i`` of a trip with first and last sample times ``t0`` and ``t1``
 covers ``[t0 + i*S, t0 + i*S + L)`` for ``i = 0 .. (t1 - t0 - L) div S``
-(none when ``t1 - t0 < L``). A row at time ``t`` lies in windows
-``lo .. hi`` with ``lo = 0`` if ``t - t0 < L`` else ``(t - t0 - L) div S + 1``
-and ``hi = min((t - t0) div S, last)``. Each row is copied once per window
-it lies in (at most ``ceil(L / S)`` copies) and the copies are aggregated
-per window in one hash aggregate, whose partial stage runs before the
-shuffle. ``F.window`` cannot be used: it aligns windows to the epoch, not to
-each trip.
+(none when ``t1 - t0 < L``). ``F.window`` cannot be used: it aligns windows
+to the epoch, not to each trip.
+
+Neighbouring windows share most of their rows. So rows are first reduced to
+panes, the longest stretches that every window holds whole or not at all
+(10 s for windows of 60 s every 10 s), with statistics that can be merged:
+counts, sums, extremes, squared deviations and the first and last reading.
+Only the panes are copied into the windows that hold them, and merged there.
+Rows themselves are copied once per window only by :func:`membership`, for
+jobs that need each pair.
 """
 
 from __future__ import annotations
 
 from dataclasses import dataclass
+from math import gcd
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -85,43 +89,84 @@ def membership(rows: DataFrame, clock: str, p: WindowParams) -> DataFrame:
     return bounded.withColumn("window_idx", F.explode(F.sequence("_lo", "_hi"))).drop("_lo", "_hi")
 
 
-def position(order: SeriesOrder, p: WindowParams) -> Column:
-    """A long that sorts the rows of one window by clock, then by tie-breaking clock.
+def position(order: SeriesOrder, since: Column, span_ms: int) -> Column:
+    """A long that sorts rows of one stretch of ``span_ms`` by clock, then by tie-breaking clock.
 
-    It packs the time since the window's start with the difference of the two clocks, so that first and
-    last rows are found in a hash aggregate. Differences beyond some thousand years count as equal.
+    It packs the time ``since`` the stretch began with the difference of the two clocks, so that first
+    and last rows are found in a hash aggregate. Differences beyond some thousand years count as equal.
     """
-    since = F.col(order.clock) - F.col(TRIP_START) - F.col("window_idx") * p.step_ms
     if not order.tiebreak:
         return since
     (tie,) = order.tiebreak
-    bits = 62 - p.length_ms.bit_length()
+    bits = 62 - span_ms.bit_length()
     most = F.lit(1 << (bits - 1))
     delay = F.greatest(F.least(F.col(tie) - F.col(order.clock), most - 1), -most)
     return since * F.lit(1 << bits) + delay
 
 
-def feature_aggregates(features: list[Feature], at: Column) -> list[Column]:
-    """The aggregate expression of each feature, in output order; ``at`` sorts the rows of a window."""
-    out = []
+def _kinds(features: list[Feature]) -> dict[str, set[str]]:
+    """What is asked of each signal."""
+    kinds: dict[str, set[str]] = {}
     for f in features:
-        x = F.col(f.signal)
-        if f.kind == "avg":
-            e = F.avg(x)
-        elif f.kind == "max":
-            e = F.max(x)
-        elif f.kind == "min":
-            e = F.min(x)
-        elif f.kind == "std":
-            e = F.stddev_samp(x)
-        elif f.kind == "distance":
-            # Last row's reading minus the first row's, by position: a null at
-            # either end gives null rather than skipping to another row.
-            e = clamp_non_negative(F.max_by(x, at) - F.min_by(x, at))
-        else:
+        if f.kind not in ("avg", "max", "min", "std", "distance"):
             raise ValueError(f"unknown feature kind {f.kind!r}")
-        out.append(e.cast("double").alias(f.name))
-    return out
+        kinds.setdefault(f.signal, set()).add(f.kind)
+    return kinds
+
+
+def pane_statistics(rows: DataFrame, order: SeriesOrder, p: WindowParams, features: list[Feature]) -> DataFrame:
+    """One row per pane of a moving trip that holds ``rows``, with mergeable statistics of each signal."""
+    width = gcd(p.length_ms, p.step_ms)
+    since = F.col(order.clock) - F.col(TRIP_START)
+    last = last_window_index(F.col(TRIP_START), F.col(TRIP_END), p)
+    placed = rows.filter(F.col(TRIP_MOVING)).select(
+        *order.keys,
+        "trip_id",
+        TRIP_START,
+        last.alias("_last"),
+        idiv(since, width).alias("_pane"),
+        order.clock,
+        position(order, F.pmod(since, F.lit(width)), width).alias("_at"),
+        *[F.col(s).alias(f"_x_{s}") for s in _kinds(features)],
+    )
+    statistics = []
+    for signal, kinds in _kinds(features).items():
+        x = F.col(f"_x_{signal}")
+        if kinds & {"avg", "std"}:
+            statistics += [F.count(x).alias(f"_n_{signal}"), F.sum(x).alias(f"_sum_{signal}")]
+        if kinds & {"max", "std"}:
+            statistics.append(F.max(x).alias(f"_max_{signal}"))
+        if kinds & {"min", "std"}:
+            statistics.append(F.min(x).alias(f"_min_{signal}"))
+        if "std" in kinds:
+            statistics.append(F.var_pop(x).alias(f"_var_{signal}"))
+        if "distance" in kinds:
+            # By position: a null at either end gives null rather than skipping to another row.
+            statistics += [F.min_by(x, "_at").alias(f"_first_{signal}"), F.max_by(x, "_at").alias(f"_end_{signal}")]
+    return placed.filter("_last is not null").groupBy(*order.keys, "trip_id", TRIP_START, "_last", "_pane").agg(
+        F.count(F.lit(1)).alias("_rows"), F.min(order.clock).alias("_first_ms"), *statistics
+    )
+
+
+def _merged(feature: Feature) -> Column:
+    """A feature of a window from the statistics of its panes."""
+    def of(name: str) -> Column:
+        return F.col(f"_{name}_{feature.signal}")
+
+    if feature.kind == "max":
+        return F.max(of("max"))
+    if feature.kind == "min":
+        return F.min(of("min"))
+    if feature.kind == "distance":
+        return clamp_non_negative(F.max_by(of("end"), "_pane") - F.min_by(of("first"), "_pane"))
+    count, total = F.sum(of("n")), F.sum(of("sum"))
+    if feature.kind == "avg":
+        return F.when(count > 0, total / count)
+    # Squared deviations within panes, and those of the panes' means from the window's mean.
+    within_and_means = F.sum(F.when(of("n") > 0, of("n") * of("var") + of("sum") * of("sum") / of("n")))
+    squares = F.greatest(within_and_means - total * total / count, F.lit(0.0))
+    equal = F.max(of("max")) == F.min(of("min"))
+    return F.when(count > 1, F.when(equal, F.lit(0.0)).otherwise(F.sqrt(squares / (count - 1))))
 
 
 def trip_windows(
@@ -131,17 +176,19 @@ def trip_windows(
     features: list[Feature] = FEATURES,
 ) -> DataFrame:
     """One row per window that holds at least one of ``rows`` (from ``split_trips``): rows, first_ms, window_start and the features."""
-    clocks = dict.fromkeys([order.clock, *order.tiebreak, *sorted({f.signal for f in features})])
-    narrow = rows.select(*order.keys, "trip_id", TRIP_START, TRIP_END, TRIP_MOVING, *clocks)
-    members = membership(narrow, order.clock, p)
-    agg = members.groupBy(*order.keys, "trip_id", "window_idx", TRIP_START).agg(
-        F.count(F.lit(1)).alias("rows"),
-        F.min(order.clock).alias("first_ms"),
-        *feature_aggregates(features, position(order, p)),
+    width = gcd(p.length_ms, p.step_ms)
+    step, length = p.step_ms // width, p.length_ms // width
+    panes = pane_statistics(rows, order, p, features)
+    first = F.greatest(idiv(F.col("_pane") - length, step) + 1, F.lit(0).cast("long"))
+    final = F.least(idiv(F.col("_pane"), step), F.col("_last"))
+    # sequence(1, 0) would count down and invent windows.
+    held = panes.filter(first <= final).withColumn("window_idx", F.explode(F.sequence(first, final)))
+    merged = held.groupBy(*order.keys, "trip_id", "window_idx", TRIP_START).agg(
+        F.sum("_rows").alias("rows"),
+        F.min("_first_ms").alias("first_ms"),
+        *[_merged(f).cast("double").alias(f.name) for f in features],
     )
-    return agg.withColumn(
-        "window_start", F.col(TRIP_START) + F.col("window_idx") * p.step_ms
-    ).withColumnRenamed(TRIP_START, "t0")
+    return merged.withColumn("window_start", F.col(TRIP_START) + F.col("window_idx") * p.step_ms).withColumnRenamed(TRIP_START, "t0")
 
 
 def windows_of(

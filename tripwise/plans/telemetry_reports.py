@@ -16,7 +16,7 @@ from tripwise.operators.cleaning import (
     fill_signals,
 )
 from tripwise.operators.series import row_numbers
-from tripwise.operators.trips import TRIP_MOVING, split_trips, time_gaps
+from tripwise.operators.trips import TRIP_MOVING, TRIP_START, split_trips, time_gaps
 from tripwise.plans.features import collection_features
 from tripwise.plans.workspace import run_folder, write_table
 from tripwise.schema import COLLECT, FEATURE_NAMES, RECEIVE, SIGNALS, STATUS, VIN
@@ -60,7 +60,8 @@ def window_membership(spark: SparkSession, folder: str) -> DataFrame:
 def _window_counts(spark: SparkSession, folder: str) -> DataFrame:
     trips = _trips(spark, folder)
     grid = W.grid(trips.trips, [VIN], PARAMS)
-    at = W.position(COLLECTION, PARAMS)
+    since_start = F.col(COLLECT) - F.col(TRIP_START) - F.col("window_idx") * PARAMS.step_ms
+    at = W.position(COLLECTION, since_start, PARAMS.length_ms)
     counts = (
         W.membership(trips.rows, COLLECT, PARAMS)
         .groupBy(VIN, "trip_id", "window_idx")
