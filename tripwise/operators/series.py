@@ -77,15 +77,12 @@ def row_numbers(df: DataFrame, order: SeriesOrder, name: str = "row_no") -> Data
     return rows.join(shifts, part).select(*df.columns, (F.col(AT) + F.col("_shift")).alias(name))
 
 
-def fill_backward_forward(df: DataFrame, order: SeriesOrder, columns: list[str]) -> DataFrame:
-    """Each null of ``columns`` takes the next known value of its column within the entity, else the last known one.
+def next_known(df: DataFrame, order: SeriesOrder, columns: list[str]) -> tuple[DataFrame, DataFrame]:
+    """``df`` with each null of ``columns`` filled from a later row of its range, and what is known in each range.
 
-    A row with no known value after it follows the entity's last known value,
-    so that one value serves all of them. The next value is found within the
-    row's range, or else is the first known value of the ranges after it.
+    The second table has the first and last known value of every column per entity and range
+    (``_piece``). With it, :func:`beyond_ranges` fills what no later row of the range could.
     """
-    if not columns:
-        return df
     rows = in_order(df, order)
     part = [*order.keys, PIECE]
     known = [F.when(F.col(c).isNotNull(), F.col(AT)) for c in columns]
@@ -93,6 +90,14 @@ def fill_backward_forward(df: DataFrame, order: SeriesOrder, columns: list[str])
         *[F.min_by(c, k).alias(f"_first_{i}") for i, (c, k) in enumerate(zip(columns, known))],
         *[F.max_by(c, k).alias(f"_last_{i}") for i, (c, k) in enumerate(zip(columns, known))],
     )
+    onward = Window.partitionBy(*part).orderBy(F.col(AT).desc()).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    near = {c: F.last(c, ignorenulls=True).over(onward).alias(c) for c in columns}
+    return rows.select(*[near.get(c, F.col(c)) for c in df.columns], PIECE), ends
+
+
+def beyond_ranges(rows: DataFrame, ends: DataFrame, order: SeriesOrder, columns: list[str]) -> DataFrame:
+    """Fills what :func:`next_known` left open: with the next range's first known value, else the last one of all."""
+    part = [*order.keys, PIECE]
     later = _along(order, descending=True).rowsBetween(Window.unboundedPreceding, -1)
     every = _along(order).rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     beyond = ends.select(
@@ -102,8 +107,17 @@ def fill_backward_forward(df: DataFrame, order: SeriesOrder, columns: list[str])
             for i in range(len(columns))
         ],
     )
-    onward = Window.partitionBy(*part).orderBy(F.col(AT).desc()).rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    near = rows.select("*", *[F.last(c, ignorenulls=True).over(onward).alias(f"_near_{i}") for i, c in enumerate(columns)])
-    filled = {c: F.coalesce(f"_near_{i}", f"_beyond_{i}").alias(c) for i, c in enumerate(columns)}
-    # The rows are partitioned and sorted for the merge already; a broadcast of them would leave few tasks.
-    return near.hint("merge").join(beyond, part).select(*[filled.get(c, F.col(c)) for c in df.columns])
+    filled = {c: F.coalesce(c, f"_beyond_{i}").alias(c) for i, c in enumerate(columns)}
+    # The rows can be partitioned and sorted for the merge already; a broadcast of them would leave few tasks.
+    return rows.hint("merge").join(beyond, part).select(*[filled.get(c, F.col(c)) for c in rows.columns if c != PIECE])
+
+
+def fill_backward_forward(df: DataFrame, order: SeriesOrder, columns: list[str]) -> DataFrame:
+    """Each null of ``columns`` takes the next known value of its column within the entity, else the last known one.
+
+    A row with no known value after it follows the entity's last known value,
+    so that one value serves all of them.
+    """
+    if not columns:
+        return df
+    return beyond_ranges(*next_known(df, order, columns), order, columns)

@@ -75,21 +75,20 @@ def split_fields(text: Column, width: int) -> Column:
     return F.array(*[parsed[f"c{i}"] for i in range(width)])
 
 
-def header_names(fields: Column) -> Column:
-    """A header's names up to its last one; a blank name in between keeps its place as null."""
-    last = F.array_max(F.transform(fields, lambda x, i: F.when(x.isNotNull(), i + 1).otherwise(0)))
-    return F.slice(fields, F.lit(1), last)
+def header_names(text: Column, width: int) -> Column:
+    """A header line's names; a blank name keeps its place as null, also at the end."""
+    separators = F.regexp_replace(F.regexp_replace(text, '"[^"]*"', ""), "[^,]", "")
+    return F.slice(split_fields(text, width), F.lit(1), F.length(separators) + 1)
 
 
 def parsed_lines(lines: DataFrame) -> DataFrame:
     """Data lines with their file's header: ``header`` and ``fields`` arrays per line."""
     decoded = decoded_lines(lines)
     width = _width(decoded)
-    fields = decoded.select("file_id", "file_name", "line_no", split_fields(F.col("text"), width).alias("fields"))
-    headers = fields.filter(F.col("line_no") == 0).select(
-        "file_id", header_names(F.col("fields")).alias("header")
+    headers = decoded.filter(F.col("line_no") == 0).select("file_id", header_names(F.col("text"), width).alias("header"))
+    data = decoded.filter(F.col("line_no") >= 1).select(
+        "file_id", "file_name", "line_no", split_fields(F.col("text"), width).alias("fields")
     )
-    data = fields.filter(F.col("line_no") >= 1)
     return data.join(headers, "file_id", "left")
 
 
@@ -105,8 +104,8 @@ def parse_clock(v: Column) -> Column:
     return F.when(F.trim(v).rlike(_DECIMAL), cast_epoch(v))
 
 
-def scan(lines: DataFrame) -> DataFrame:
-    """Typed telemetry rows of every data line, values taken by header name."""
+def scan(lines: DataFrame, carried: list[str] = ()) -> DataFrame:
+    """Typed telemetry rows of every data line, values taken by header name; ``carried`` columns stay text."""
     p = parsed_lines(lines)
     collect = parse_clock(field(COLLECT))
     return p.select(
@@ -120,6 +119,7 @@ def scan(lines: DataFrame) -> DataFrame:
         field("dtcCodes").alias("dtcCodes"),
         field("brakeWearPct").try_cast("double").alias("brakeWearPct"),
         collect.isNotNull().alias("clock_ok"),
+        *[field(c).alias(c) for c in carried],
     )
 
 
@@ -137,9 +137,7 @@ def header_check(lines: DataFrame) -> DataFrame:
     """Per file: header width, required or dropped names it lacks, and unknown names it has."""
     decoded = decoded_lines(lines)
     width = _width(decoded)
-    headers = decoded.filter(F.col("line_no") == 0).select(
-        "file_id", header_names(split_fields(F.col("text"), width)).alias("header")
-    )
+    headers = decoded.filter(F.col("line_no") == 0).select("file_id", header_names(F.col("text"), width).alias("header"))
     expected = F.array(*[F.lit(c) for c in REQUIRED + IDENTITY_TRANSPORT])
     known = F.array(*[F.lit(c) for c in REQUIRED + IDENTITY_TRANSPORT + OPTIONAL])
     missing = F.array_sort(F.array_except(expected, F.col("header")))
