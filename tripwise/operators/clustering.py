@@ -26,7 +26,7 @@ from dataclasses import dataclass, field
 
 import numpy as np
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -180,13 +180,21 @@ def multi_stats(
         + [T.StructField(f"s{i}", T.DoubleType()) for i in range(d)]
     )
 
-    def nearest_rows(x, c):
-        dist = np.empty((x.shape[0], c.shape[0]))
-        for j in range(c.shape[0]):
-            diff = x - c[j]
-            dist[:, j] = np.einsum("ij,ij->i", diff, diff)
-        idx = dist.argmin(axis=1)
-        return idx, dist[np.arange(x.shape[0]), idx]
+    def nearest_rows(x, sets):
+        """Per set, the nearest centre of each row; one matrix product serves the centres of all sets."""
+        every = np.concatenate(list(sets.values()))
+        closeness = (every * every).sum(axis=1) - 2 * (x @ every.T)  # squared distance, less the row's own square
+        rounding = 1e-12 * (1 + (x * x).sum(axis=1) + (every * every).sum(axis=1).max())
+        found, start = {}, 0
+        for k, c in sets.items():
+            own = closeness[:, start : start + len(c)]
+            start += len(c)
+            idx = own.argmin(axis=1)
+            unsure = np.flatnonzero((own <= (own[np.arange(len(x)), idx] + rounding)[:, None]).sum(axis=1) > 1)
+            if len(unsure):  # ties and near ties are settled on exact distances
+                idx[unsure] = ((x[unsure, None, :] - c) ** 2).sum(axis=2).argmin(axis=1)
+            found[k] = idx
+        return found
 
     def run(batches):
         import pandas as pd
@@ -194,15 +202,15 @@ def multi_stats(
         for pdf in batches:
             x = pdf[features].to_numpy(dtype=float)
             out = []
+            nearest, before = nearest_rows(x, sets), nearest_rows(x, prev) if prev else {}
             for k, c in sets.items():
-                idx, dist = nearest_rows(x, c)
-                was = nearest_rows(x, prev[k])[0] if k in prev else idx
-                for j in np.unique(idx):
-                    m = idx == j
-                    out.append(
-                        [k, int(j), int(m.sum()), float(dist[m].sum()), int((was[m] != j).sum())]
-                        + list(x[m].sum(axis=0))
-                    )
+                idx = nearest[k]
+                diff = x - c[idx]
+                moved = before.get(k, idx) != idx
+                held = (idx[:, None] == np.arange(len(c))).astype(float)
+                totals = held.T @ np.column_stack([np.einsum("ij,ij->i", diff, diff), moved, x])
+                sizes = np.bincount(idx, minlength=len(c))
+                out += [[k, j, int(sizes[j]), row[0], int(round(row[1])), *row[2:]] for j, row in enumerate(totals.tolist()) if sizes[j]]
             if out:
                 yield pd.DataFrame(out, columns=schema.fieldNames())
 
@@ -485,6 +493,57 @@ def lloyd_many(
     return done
 
 
+def all_starts(
+    scaled: DataFrame, ks: list[int], starts: int, features: list[str], id_cols: list[str], seed: int = 42, max_steps: int = 300, tol: float = 0.0
+) -> dict[tuple[int, int], KMeansFit]:
+    """The fit of every k and k-means++ start, ``(k, start)``; all of them share each pass over the rows."""
+    plan = {k * 1000 + s: k for k in ks for s in range(starts)}
+    seeds = kmeanspp_starts(scaled, features, plan, list(id_cols), seed)
+    return {(k, f % 1000): fit for f, fit in lloyd_many(scaled, features, seeds, max_steps, tol).items() for k in [plan[f]]}
+
+
+def most_matching(shared: np.ndarray) -> int:
+    """The most rows that a one-to-one pairing of clusters keeps, from ``shared[i, j]`` rows in cluster i of one fit and j of the other.
+
+    Clusters are paired one after another; ``best[s]`` is the most that the clusters so far keep with the
+    set ``s`` of partners, so the work grows with ``2 ** k`` and not with the permutations.
+    """
+    k = len(shared)
+    best = {0: 0}
+    for row in shared.tolist():
+        onward: dict[int, int] = {}
+        for taken, kept in best.items():
+            for j in range(k):
+                if not taken >> j & 1:
+                    partners = taken | 1 << j
+                    onward[partners] = max(onward.get(partners, 0), kept + row[j])
+        best = onward
+    return int(best[(1 << k) - 1])
+
+
+def shared_rows(scaled: DataFrame, features: list[str], fits: dict[int, KMeansFit], others: dict[int, int]) -> dict[int, np.ndarray]:
+    """Per fit, how many rows each of its clusters shares with each cluster of the fit that ``others`` names.
+
+    One pass over the rows serves all fits; only counts leave the tasks.
+    """
+    centres = {f: np.asarray(fit.centres, dtype=float) for f, fit in fits.items()}
+
+    def count(batches):
+        import pandas as pd
+
+        for pdf in batches:
+            x = pdf[features].to_numpy(dtype=float)
+            nearest = {f: np.stack([((x - one) ** 2).sum(axis=1) for one in c]).argmin(axis=0) for f, c in centres.items()}
+            out = [pd.DataFrame({"fit": f, "own": nearest[f], "other": nearest[g]}).value_counts().reset_index(name="n") for f, g in others.items()]
+            yield pd.concat(out)
+
+    counts = scaled.select(*features).mapInPandas(count, "fit int, own int, other int, n long")
+    shared = {f: np.zeros((len(centres[f]), len(centres[g])), np.int64) for f, g in others.items()}
+    for r in counts.groupBy("fit", "own", "other").agg(F.sum("n").alias("n")).collect():
+        shared[r["fit"]][r["own"], r["other"]] = r["n"]
+    return shared
+
+
 def many_starts_kmeans(
     scaled: DataFrame,
     ks: list[int],
@@ -501,13 +560,9 @@ def many_starts_kmeans(
     windows per step for all of them), so the cost in passes is that of the
     slowest fit, not the sum over fits. ``tol`` is passed to :func:`lloyd_many`.
     """
-    features = list(features)
-    plan = {k * 1000 + s: k for k in ks for s in range(starts)}
-    seeds = kmeanspp_starts(scaled, features, plan, list(id_cols), seed)
-    fits = lloyd_many(scaled, features, seeds, max_steps, tol)
+    fits = all_starts(scaled, ks, starts, list(features), id_cols, seed, max_steps, tol)
     best: dict[int, KMeansFit] = {}
-    for f in sorted(fits):
-        k, fit = plan[f], fits[f]
+    for (k, _), fit in sorted(fits.items()):
         if len(fit.sizes) < k:
             continue
         if k not in best or fit.sse < best[k].sse:
@@ -518,8 +573,8 @@ def many_starts_kmeans(
     return best
 
 
-def sort_cluster_sizes(sizes: DataFrame, by: str = "count") -> DataFrame:
-    """Cluster sizes by count, largest first (ties by id), or by cluster id (k rows either way)."""
-    if by == "count":
-        return sizes.orderBy(F.col("count").desc(), F.col("cluster").asc())
-    return sizes.orderBy("cluster")
+def sort_cluster_sizes(sizes: DataFrame) -> DataFrame:
+    """Clusters that hold rows, largest first (ties by id), with their ``place`` from 1; there are k at most."""
+    order = [F.col("count").desc(), F.col("cluster").asc()]
+    placed = sizes.filter("count > 0").withColumn("place", F.row_number().over(Window.orderBy(*order)))
+    return placed.select("place", "cluster", "count").orderBy("place")

@@ -2,9 +2,12 @@
 
 from __future__ import annotations
 
+from math import gcd
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tripwise.operators.series import idiv
 from tripwise.schema import COLLECT, STATUS, VIN
 
 
@@ -72,6 +75,39 @@ def label_rows(rows: DataFrame, lookup: DataFrame, keys: list[str] = (VIN,), clo
     return rows.join(right, [*keys, clock], "left")
 
 
+def spread_labels(rows: DataFrame, labelled: DataFrame, length_ms: int = 60_000, step_ms: int = 10_000, clock: str = COLLECT) -> DataFrame:
+    """Adds to each row what the windows that contain it say: their number, majority status and latest status.
+
+    ``labelled(vin, window_start, Status_Code)`` holds windows of ``length_ms`` that start ``step_ms``
+    apart within a trip. ``Status_Code`` is the status of most windows (of the tied one that starts last);
+    ``latest_status`` that of the last one to start. Windows without a status have no vote.
+
+    The same windows contain every row of a pane, the stretch between two window borders. So votes are
+    counted once per pane, and each row looks up one time slot, which holds two panes at most.
+    """
+    if STATUS in rows.columns:
+        raise LabelSheetError(f"input already has a {STATUS} column")
+    width = gcd(length_ms, step_ms)
+    borders = F.sequence(F.col("window_start"), F.col("window_start") + length_ms - width, F.lit(width).cast("long"))
+    votes = labelled.select(VIN, "window_start", STATUS, F.explode(borders).alias("pane"))
+    votes = votes.groupBy(VIN, "pane", STATUS).agg(F.count(F.lit(1)).alias("votes"), F.max("window_start").alias("last_start"))
+    has_status = F.col(STATUS).isNotNull()
+    panes = votes.groupBy(VIN, "pane").agg(
+        F.sum("votes").alias("windows"),
+        F.max_by(STATUS, F.when(has_status, F.struct("votes", "last_start"))).alias(STATUS),
+        F.max_by(STATUS, F.when(has_status, F.col("last_start"))).alias("latest_status"),
+    )
+    slots = F.array_distinct(F.array(idiv(F.col("pane"), width), idiv(F.col("pane") + width - 1, width)))
+    by_slot = panes.select("*", F.explode(slots).alias("_slot")).groupBy(VIN, "_slot")
+    by_slot = by_slot.agg(F.collect_list(F.struct("pane", "windows", STATUS, "latest_status")).alias("_panes"))
+    found = rows.withColumn("_slot", idiv(F.col(clock), width)).join(by_slot, [VIN, "_slot"], "left")
+    own = F.filter("_panes", lambda p: (p["pane"] <= F.col(clock)) & (F.col(clock) < p["pane"] + width))
+    found = found.withColumn("_pane", F.get(own, F.lit(0)))
+    return found.select(
+        *rows.columns, F.coalesce("_pane.windows", F.lit(0)).cast("long").alias("windows"), F.col(f"_pane.{STATUS}"), F.col("_pane.latest_status")
+    )
+
+
 def coverage(windows: DataFrame, lookup: DataFrame, inputs: DataFrame, outputs: DataFrame) -> DataFrame:
     """One row of counts: windows, labelled windows, lookup pairs, input rows, output rows, labelled rows.
 

@@ -19,11 +19,15 @@ from tripwise.operators.clustering import (
     KMeansFit,
     Scaler,
     DIST,
+    all_starts,
     assign,
     lloyd_many,
     many_starts_kmeans,
+    most_matching,
     reproducible_kmeans,
     reproducible_kmeans_many,
+    shared_rows,
+    sort_cluster_sizes as sorted_sizes,
 )
 from tripwise.plans.features import (
     FeatureSet,
@@ -139,6 +143,25 @@ def elbow_curve(spark: SparkSession, folder: str, ks: tuple[int, ...] = tuple(ra
     return elbow_rows(spark, many_starts(fs, list(ks), tol=ELBOW_TOL))
 
 
+def cluster_start_agreement(spark: SparkSession, folder: str, ks: tuple[int, ...] = tuple(range(2, 10)), starts: int = 10) -> DataFrame:
+    """How far the k-means++ starts of each k agree: windows that each puts in the same clusters as the best start.
+
+    Clusters are numbered differently by each start, so they are first paired one to one in the way that
+    keeps the most windows together. A k on which most starts agree describes the data, not the start.
+    """
+    fs = prepare_collection(spark, folder, "cluster_start_agreement")
+    fits = all_starts(fs.scaled, list(ks), starts, fs.feature_names, [*fs.keys, "trip_id", "window_idx"], tol=ELBOW_TOL)
+    best = {k: min(range(starts), key=lambda s: (fits[k, s].sse, s)) for k in ks}
+    number = {key: i for i, key in enumerate(sorted(fits))}
+    others = {i: number[k, best[k]] for (k, _), i in number.items()}
+    shared = shared_rows(fs.scaled, fs.feature_names, {i: fits[key] for key, i in number.items()}, others)
+    rows = [
+        (k, s, fits[k, s].centres, float(fits[k, s].sse), s == best[k], int(shared[i].sum()), most_matching(shared[i])) for (k, s), i in number.items()
+    ]
+    schema = "k int, start int, centers array<array<double>>, sse double, best boolean, windows long, matching long"
+    return spark.createDataFrame(rows, schema)
+
+
 def reproducible_elbow(fs: FeatureSet, ks: tuple[int, ...] = tuple(range(2, 10))) -> dict[int, KMeansFit]:
     """Reproducible fits for every k, sharing one pass over the windows per step."""
     return reproducible_kmeans_many(fs.scaled, list(ks), 3, fs.feature_names, [*fs.keys, "trip_id", "window_idx"])
@@ -221,6 +244,12 @@ def exploration_profile_reproducible(spark: SparkSession, folder: str, k: int =
     return profile(spark, reproducible(fs, k), rounded=True)
 
 
+def sort_cluster_sizes(spark: SparkSession, folder: str, k: int = 7) -> DataFrame:
+    """Cluster sizes of the exploration fit, largest first, as a person reads them before looking at the centres."""
+    fs = prepare_arrival(spark, folder, "sort_cluster_sizes")
+    return sorted_sizes(reproducible(fs, k).fit.sizes_df(spark))
+
+
 def exploration_run(spark: SparkSession, folder: str, k: int = 7) -> DataFrame:
     """The exploration run: arrival-time features, elbow curve, the elbow's fit for the chosen k, profile.
 

@@ -71,6 +71,13 @@ def label_rows(spark: SparkSession, folder: str, sheet_id: int | None = None) ->
     return stored
 
 
+def window_label_spread(spark: SparkSession, folder: str, sheet_id: int | None = None) -> DataFrame:
+    """Every clean row with the status of the windows that contain it, not only rows at a window's first sample; written."""
+    lab = labelled(spark, folder, "window_label_spread", sheet_id)
+    rows = L.spread_labels(clean_table(spark, folder).select(*CLEAN_COLUMNS), lab.windows)
+    return write_table(rows, f"{lab.fitted.fs.folder}/spread_labels")
+
+
 def label_coverage(spark: SparkSession, folder: str, sheet_id: int | None = None) -> DataFrame:
     """Counts of windows, labelled windows, lookup pairs, clean rows, labelled output rows."""
     lab = labelled(spark, folder, "label_coverage", sheet_id)

@@ -29,4 +29,5 @@ def all_sql() -> dict[str, str]:
         "label_sheet_audit": T.LABEL_SHEET_AUDIT_SQL,
         "fill_gaps": T.FILL_GAPS_SQL,
         "repeated_reports": T.REPEATED_REPORTS_SQL,
+        "sensor_dropout_report": T.SENSOR_DROPOUT_SQL,
     }

@@ -15,6 +15,7 @@ from tripwise.operators.cleaning import (
     empty_columns,
     fill_signals,
 )
+from tripwise.operators.runs import missing_runs
 from tripwise.operators.series import row_numbers
 from tripwise.operators.trips import TRIP_MOVING, TRIP_START, split_trips, time_gaps
 from tripwise.plans.features import collection_features
@@ -146,6 +147,11 @@ def fill_gaps(spark: SparkSession, folder: str) -> DataFrame:
     return fill_signals(tables.telemetry(spark, folder))
 
 
+def sensor_dropout_report(spark: SparkSession, folder: str) -> DataFrame:
+    """Per vehicle and signal, the share of rows without a value and the longest run of them, to find dead sensors."""
+    return missing_runs(tables.telemetry(spark, folder), COLLECTION, SIGNALS)
+
+
 def row_order(spark: SparkSession, folder: str, clock: str = COLLECT) -> DataFrame:
     """Each vehicle's rows numbered from 0 in collection (or arrival) order."""
     order = COLLECTION if clock == COLLECT else ARRIVAL
@@ -469,6 +475,17 @@ FILL_GAPS_SQL = (
     + "\nFROM src"
 )
 
+# Rows between two known values are numbered apart from the known ones; each island of them is one run.
+SENSOR_DROPOUT_SQL = f"""
+WITH src AS (SELECT vin, row_number() OVER (PARTITION BY vin ORDER BY collectTime, receiveTime) AS n, {_SIGNAL_LIST} FROM telemetry),
+cells AS (SELECT * FROM src UNPIVOT INCLUDE NULLS (v FOR signal IN ({", ".join(SIGNALS)}))),
+islands AS (SELECT *, count(v) OVER (PARTITION BY vin, signal ORDER BY n) AS island FROM cells),
+runs AS (SELECT vin, signal, count(*) AS rows, count(*) - count(v) AS missing FROM islands GROUP BY vin, signal, island)
+SELECT vin, signal, CAST(sum(rows) AS BIGINT) AS rows, CAST(sum(missing) AS BIGINT) AS missing,
+       sum(missing) / sum(rows) AS missing_share, max(missing) AS longest_run
+FROM runs GROUP BY vin, signal
+"""
+
 REPEATED_REPORTS_SQL = (
     "WITH copies AS (SELECT vin, count(*) AS n FROM (SELECT DISTINCT * FROM telemetry) GROUP BY vin),\n"
     "src AS (SELECT vin, collectTime, resendFlag, " + _SIGNAL_LIST + " FROM telemetry),\n"
