@@ -6,8 +6,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, FloatType
 
+from tripwise.functions.columns import nan_to_null
 from tripwise.operators.series import SeriesOrder, fill_backward_forward
-from tripwise.schema import CLEAN_DROPPED, COLLECT, IDENTITY_TRANSPORT, RECEIVE, SIGNALS, VIN
+from tripwise.schema import CLEAN_DROPPED, COLLECT, EXTRA_DOUBLES, EXTRA_TEXT, IDENTITY_TRANSPORT, RECEIVE, SIGNALS, VIN
 
 # Arrival order: what the cleaning run fills in.
 ARRIVAL = SeriesOrder(keys=(VIN,), clock=RECEIVE, tiebreak=(COLLECT,))
@@ -45,6 +46,19 @@ def drop_empty_columns(df: DataFrame) -> DataFrame:
     return df.drop(*empty_columns(df))
 
 
+def distinct_reports(df: DataFrame) -> DataFrame:
+    """One row per report: of copies with equal vehicle, sample time and values, the one that arrived first.
+
+    NaN counts as null. Transport columns, which differ between a report and its resent copy, are not
+    compared. Reports of one sample time with different values all stay.
+    """
+    compared = [VIN, COLLECT, *SIGNALS, *EXTRA_DOUBLES, *EXTRA_TEXT]
+    floating = {f.name for f in df.schema.fields if isinstance(f.dataType, (DoubleType, FloatType))}
+    keys = [(nan_to_null(c) if c in floating else F.col(c)).alias(f"_k{i}") for i, c in enumerate(compared)]
+    rows = df.select(*keys, F.col(RECEIVE).alias("_arrival"), F.struct(*df.columns).alias("_row"))
+    return rows.groupBy(*[f"_k{i}" for i in range(len(keys))]).agg(F.min_by("_row", "_arrival").alias("_row")).select("_row.*")
+
+
 def fill_gaps(df: DataFrame, columns: list[str], order: SeriesOrder = COLLECTION) -> DataFrame:
     """Each null of ``columns`` takes the next known value within the vehicle, else the previous one."""
     return fill_backward_forward(df, order, columns)

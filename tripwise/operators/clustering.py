@@ -77,6 +77,26 @@ def fit_scaler(df: DataFrame, features: list[str] = FEATURE_NAMES, rel_tol: floa
     return Scaler(list(features), means, scales)
 
 
+def scaler_drift(saved: Scaler, df: DataFrame, rel_tol: float = 1e-12) -> DataFrame:
+    """Per feature, the saved mean and scale beside those of ``df``, and how far the latter are off in saved units.
+
+    A feature that is constant in ``df`` (by the rule of :func:`fit_scaler`) has scale 0 there. Without
+    rows everything new is null.
+    """
+    pairs = [F.struct(F.avg(f).alias("mean"), F.stddev_pop(f).alias("scale")).alias(f) for f in saved.features]
+    new = df.agg(*pairs).first()
+    rows = []
+    for f, mean, scale in zip(saved.features, saved.mean, saved.scale):
+        now, spread = new[f]["mean"], new[f]["scale"]
+        if now is None:
+            rows.append((f, mean, scale, None, None, None, None))
+            continue
+        spread = 0.0 if spread <= rel_tol * max(1.0, abs(now)) else spread
+        rows.append((f, mean, scale, now, spread, (now - mean) / scale, spread / scale))
+    schema = "saved_mean double, saved_scale double, new_mean double, new_scale double, mean_shift double, scale_ratio double"
+    return df.sparkSession.createDataFrame(rows, f"feature string, {schema}")
+
+
 def standardize(df: DataFrame, scaler: Scaler, keep: list[str]) -> DataFrame:
     """Keeps ``keep`` columns and replaces each feature with its z-score."""
     return df.select(

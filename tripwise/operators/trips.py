@@ -19,6 +19,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from tripwise.functions.columns import clamp_non_negative
 from tripwise.operators.series import SeriesOrder, idiv
 from tripwise.plans.workspace import run_folder, write_table
 
@@ -108,6 +109,29 @@ def split_trips(
     return Trips(rows=rows.select(*df.columns, "trip_id", TRIP_START, TRIP_END, TRIP_MOVING), trips=trips)
 
 
+def trip_energy(split: Trips, order: SeriesOrder, charge: str = "battSocAct", odometer: str = "totalMileage") -> DataFrame:
+    """Per trip: charge used (``soc_used``, in points), distance, duration, and charge per km and per hour.
+
+    First and last known readings count. Distance is floored at 0; a quotient is null if it would divide by 0.
+    """
+    keys, at = [*order.keys, "trip_id"], F.struct(order.clock, *order.tiebreak)
+    ends = []
+    for name, signal in (("charge", charge), ("km", odometer)):
+        known = F.when(F.col(signal).isNotNull(), at)
+        ends += [F.min_by(signal, known).alias(f"first_{name}"), F.max_by(signal, known).alias(f"last_{name}")]
+    used = (F.col("first_charge") - F.col("last_charge")).alias("soc_used")
+    distance = clamp_non_negative(F.col("last_km") - F.col("first_km")).alias("distance_km")
+    totals = split.rows.groupBy(*keys).agg(*ends).select(*keys, used, distance)
+    return split.trips.select(*keys, "duration_s").join(totals, keys).select(
+        *keys,
+        "soc_used",
+        "distance_km",
+        "duration_s",
+        F.try_divide("soc_used", "distance_km").alias("soc_per_km"),
+        F.try_divide(F.col("soc_used"), F.col("duration_s") / 3600).alias("soc_per_hour"),
+    )
+
+
 def time_gaps(df: DataFrame, order: SeriesOrder, gap_ms: int = TRIP_GAP_MS) -> DataFrame:
     """Per row of ``df``: the order columns, ``gap_minutes`` since the entity's previous row, and ``trip_id``.
 

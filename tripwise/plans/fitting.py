@@ -26,6 +26,7 @@ from tripwise.operators.clustering import (
     most_matching,
     reproducible_kmeans,
     reproducible_kmeans_many,
+    scaler_drift,
     shared_rows,
     sort_cluster_sizes as sorted_sizes,
 )
@@ -317,6 +318,15 @@ def assign_new_windows(spark: SparkSession, folder: str, cutoff: int | None = No
     return score_saved(spark, later, saved).select(*ASSIGNED_COLUMNS)
 
 
+def fit_drift_report(spark: SparkSession, folder: str, cutoff: int | None = None) -> DataFrame:
+    """How far windows from ``cutoff`` on have drifted from the scaler saved for the windows before, to decide when to refit."""
+    features = collection_features(tables.telemetry(spark, folder))
+    stored = write_table(features, f"{run_folder(spark, 'fit_drift_report')}/features")
+    cutoff = default_cutoff(stored) if cutoff is None else cutoff
+    saved = prepare(spark, stored.filter(F.col("window_start") < cutoff), "fit_drift_report_fit").folder
+    return scaler_drift(Scaler.from_df(spark.read.parquet(f"{saved}/scaler")), stored.filter(F.col("window_start") >= cutoff))
+
+
 def choose_k(spark: SparkSession, folder: str) -> DataFrame:
     """The elbow curve as a person reads it: error per k, its drop from k - 1, and a suggested k.
 

@@ -12,6 +12,7 @@ from tripwise.operators import labels as L
 from tripwise.operators.cleaning import clean_telemetry as clean_rows
 from tripwise.operators.clustering import CLUSTER
 from tripwise.operators.series import SeriesOrder, row_numbers
+from tripwise.operators.trips import split_trips, trip_energy
 from tripwise.operators.windows import WindowParams, window_features as window_table
 from tripwise.operators.cleaning import COLLECTION
 from tripwise.plans.features import prepare
@@ -172,6 +173,23 @@ def trip_status_share(spark: SparkSession, folder: str, sheet_id: int | None = N
     )
 
 
+def status_mix(windows: DataFrame) -> DataFrame:
+    """Per trip, its number of windows of each status, by status (null last)."""
+    counts = windows.groupBy(VIN, "trip_id", STATUS).agg(F.count(F.lit(1)).alias("windows"))
+    entry = F.struct(F.col(STATUS).isNull().alias("unknown"), STATUS, "windows")
+    mix = F.transform(F.array_sort(F.collect_list(entry)), lambda e: F.struct(e[STATUS].alias(STATUS), e["windows"].alias("windows")))
+    return counts.groupBy(VIN, "trip_id").agg(mix.alias("status_mix"))
+
+
+def trip_energy_profile(spark: SparkSession, folder: str, sheet_id: int | None = None) -> DataFrame:
+    """Per trip, battery charge used per km and per hour, next to the statuses of its windows."""
+    lab = labelled(spark, folder, "trip_energy_profile", sheet_id)
+    rows = tables.telemetry(spark, folder).select(*COLLECTION.columns, "vehicleSpeed", "battSocAct", "totalMileage")
+    energy = trip_energy(split_trips(rows, COLLECTION), COLLECTION).join(status_mix(lab.windows), [VIN, "trip_id"], "left")
+    none = F.array().cast(f"array<struct<{STATUS}: bigint, windows: bigint>>")
+    return energy.withColumn("status_mix", F.coalesce("status_mix", none))
+
+
 def transitions(windows: DataFrame) -> DataFrame:
     """Counts of (status, next status) over consecutive windows of each trip, nulls included."""
     numbered = trip_window_order(windows.select(VIN, "trip_id", "window_start", STATUS))

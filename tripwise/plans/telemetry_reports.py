@@ -12,6 +12,7 @@ from tripwise.operators.cleaning import (
     ARRIVAL,
     COLLECTION,
     clean_telemetry as clean_rows,
+    distinct_reports as distinct_rows,
     empty_columns,
     fill_signals,
 )
@@ -203,6 +204,11 @@ def repeated_reports(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+def distinct_reports(spark: SparkSession, folder: str) -> DataFrame:
+    """Telemetry without repeated reports, so that resent copies don't weigh on window features; written."""
+    return write_table(distinct_rows(tables.read_table(spark, folder, "telemetry")), f"{run_folder(spark, 'distinct_reports')}/telemetry")
+
+
 def late_arrival_report(spark: SparkSession, folder: str, late_ms: int = 300_000) -> DataFrame:
     """Per vehicle and collection day: rows, late rows, largest delay and arrivals before collection."""
     raw = tables.read_table(spark, folder, "telemetry").select(VIN, COLLECT, RECEIVE)
@@ -255,8 +261,11 @@ def validate_telemetry(spark: SparkSession, folder: str) -> DataFrame:
     return validation_checks(tables.telemetry(spark, folder))
 
 
-def approx_active_vehicles(spark: SparkSession, folder: str, rsd: float = 0.01) -> DataFrame:
-    """Approximate distinct vehicles reporting per UTC day, and of those with a kept window that day."""
+def approx_active_vehicles(spark: SparkSession, folder: str, rsd: float = 0.005) -> DataFrame:
+    """Approximate distinct vehicles reporting per UTC day, and of those with a kept window that day.
+
+    At this deviation, counts below 100 are rarely off by more than one.
+    """
     telemetry = tables.telemetry(spark, folder)
     active = telemetry.groupBy(epoch_day(COLLECT).alias("day")).agg(
         F.approx_count_distinct(VIN, rsd).alias("vehicles")
