@@ -2,9 +2,11 @@
 
 from pyspark.sql import functions as F
 
+from tripwise.operators.cleaning import clean_telemetry
 from tripwise.plans.exports import clean_export_rows, ingest
 from tripwise.schema import COLLECT, RECEIVE
 from tripwise.sources import export_csv as X
+from tripwise.sources import tables
 from tripwise.sources.sinks import read_label_table, write_csv
 
 HEADER = "vin,receiveTime,collectTime,vehicleSpeed,dtcCodes,extraCol"
@@ -94,7 +96,6 @@ def _brute_force_scan(path):
 def test_scan_matches_a_brute_force_parse(spark, sf001):
     import os
 
-    from tripwise.sources import tables
 
     expected = _brute_force_scan(os.path.join(sf001, "export_lines.parquet"))
     got = {
@@ -138,3 +139,17 @@ def test_quotes_and_whole_number_codes_survive_csv(spark, tmp_path):
     assert '"P ""A"", B"' in text
     sheet = read_label_table(spark, f"{tmp_path}/sheet").collect()
     assert {(r.cluster_id, r.Status_Code) for r in sheet} == {(0, 3), (1, None), (2, 12)}
+
+
+def test_blank_names_at_the_end_of_a_header_count(spark):
+    lines = _lines(spark, [("a.csv", [b'vin,"a,""b",,']), ("b.csv", [b"vin"])])
+    assert {r.file_id: r.columns for r in X.header_check(lines).collect()} == {1: 4, 2: 1}
+
+
+def test_ingested_rows_have_the_telemetry_layout(spark, sf001, tmp_path):
+    rows = ingest(spark, tables.export_lines(spark, sf001), str(tmp_path / "loads"))
+    clean = clean_telemetry(rows)
+    assert clean.count() == rows.count() > 0 and {"vin", COLLECT, "vehicleSpeed"} <= set(clean.columns)
+    verdicts = spark.read.parquet(str(tmp_path / "loads/files"))
+    refused = X.clock_check(X.scan(tables.export_lines(spark, sf001)), X.file_encodings(tables.export_lines(spark, sf001)))
+    assert {r.file_id for r in verdicts.filter("state = 'refused'").collect()} == {r.file_id for r in refused.collect()}
