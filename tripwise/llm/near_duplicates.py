@@ -1,13 +1,11 @@
 """Near-duplicate documents: DartMinHash signatures, banded joining, exact checks, connected classes.
 
 Texts that share a band lie in one bucket. In a small bucket every pair is
-checked. In a larger one each text proposes the texts outside its class whose
-signatures agree most with its own; the proposals are checked exactly, the
-links join classes, and buckets with several classes left go round again until
-no link is found. The first turn checks only each text's best few proposals,
-which join most of a large group; later turns check every proposal. In the
-buckets that still have several classes then, every pair of texts of different
-classes is compared, block by block, and only the near ones are written out.
+checked. In a larger one each text first proposes the text whose signature
+agrees most with its own; the best few proposals are checked exactly, and the
+links join most of a large group into one class. In the buckets that still have
+several classes, every pair of texts of different classes is then compared,
+block by block, and only links that join classes are written out.
 """
 
 from __future__ import annotations
@@ -44,7 +42,6 @@ class NearDuplicates:
     small_bucket: int = 8
     cell_texts: int = 256
     first_checks: int = 4
-    proposals: int = 3
     block_shingles: int = 1 << 20
 
 
@@ -94,59 +91,55 @@ def _verified(pairs: DataFrame, shingles: DataFrame, similarity: float) -> DataF
     )
 
 
-def _proposals(large: DataFrame, params: NearDuplicates, turn: int) -> DataFrame:
-    """Pairs of texts of different classes that look nearest, from ``large(text_key, class, signature, buckets)``.
+def _proposals(large: DataFrame, params: NearDuplicates) -> DataFrame:
+    """Pairs of texts that look nearest, at most ``first_checks`` a text, from ``large(text_key, signature, buckets)``.
 
-    A bucket is dealt out over cells of about ``cell_texts`` texts, anew each turn, so that one of any
-    size is no task's alone. A text has many buckets, and meets others in each. Members of a cell's
-    largest class only wait for proposals, so a few strangers in a large class cost a few checks.
-    In the first turn, of the texts that are near beyond doubt the one with the smallest key is taken:
-    links then meet in few texts, and components are found in few passes.
+    A bucket is dealt out over cells of about ``cell_texts`` texts, so that one of any size is no task's
+    alone. A text has many buckets, and meets others in each. Of the texts that are near beyond doubt
+    the one with the smallest key is taken: links then meet in few texts, and components are found in
+    few passes.
     """
     k = params.bands * params.rows
     chance = (params.similarity * (1 - params.similarity) / k) ** 0.5
     least = params.similarity - 4 * chance
-    most = params.proposals if turn else 1
-    enough = k if turn else int((params.similarity + 2 * chance) * k)
+    enough = int((params.similarity + 2 * chance) * k)
 
     def nearest(cell: pd.DataFrame) -> pd.DataFrame:
+        cell = cell.sort_values("text_key")
         keys = cell["text_key"].to_numpy()
-        _, classes, sizes = np.unique(cell["class"].to_numpy(), return_inverse=True, return_counts=True)
-        asking = np.flatnonzero((classes != sizes.argmax()) | (sizes.max() == 1))
         signature = np.frombuffer(b"".join(cell["signature"]), np.uint8).reshape(len(cell), k)
-        agree = np.zeros((len(asking), len(cell)), np.int16)
+        agree = np.zeros((len(cell), len(cell)), np.int16)
         for column in signature.T:
-            agree += column[asking, None] == column
+            agree += column[:, None] == column
         agree = np.minimum(agree, enough)
-        agree[classes[asking, None] == classes] = -1
-        count = min(most, len(cell))
-        by_key = np.argsort(np.argsort(keys))
-        best = np.argpartition(by_key - agree.astype(np.int64) * len(cell), count - 1, axis=1)[:, :count].ravel()
-        one = np.repeat(np.arange(len(asking)), count)
-        good = agree[one, best] >= least * k
-        return pd.DataFrame({"one": keys[asking[one[good]]], "other": keys[best[good]], "apart": k - agree[one, best][good]})
+        np.fill_diagonal(agree, -1)
+        best = agree.argmax(axis=1)  # the first of equals, so the smallest key
+        most = agree[np.arange(len(cell)), best]
+        good = most >= least * k
+        return pd.DataFrame({"one": keys[good], "other": keys[best[good]], "apart": k - most[good]})
 
     cells = F.ceil(F.col("texts") / params.cell_texts)
-    dealt = large.select("text_key", "class", "signature", F.inline("buckets")).withColumn(
-        "cell", F.pmod(F.xxhash64("text_key", "bucket", F.lit(turn)), cells)
+    dealt = large.select("text_key", "signature", F.inline("buckets")).withColumn(
+        "cell", F.pmod(F.xxhash64("text_key", "bucket"), cells)
     )
     found = dealt.groupBy("bucket", "cell").applyInPandas(nearest, "one long, other long, apart int")
-    if turn == 0:
-        ranked = F.sort_array(F.collect_set(F.struct("apart", "other")))
-        found = found.groupBy("one").agg(F.slice(ranked, 1, params.first_checks).alias("best")).select("one", F.inline("best"))
+    ranked = F.sort_array(F.collect_set(F.struct("apart", "other")))
+    found = found.groupBy("one").agg(F.slice(ranked, 1, params.first_checks).alias("best")).select("one", F.inline("best"))
     return found.select(F.least("one", "other").alias("a"), F.greatest("one", "other").alias("b"))
 
 
 def _all_links(large: DataFrame, shingles: DataFrame, params: NearDuplicates) -> DataFrame:
-    """Every near pair of texts of different classes that share a bucket of ``large``.
+    """Links between near texts that share a bucket of ``large``, enough to join every two classes with a near pair.
 
     A bucket is cut into blocks of about ``block_shingles`` shingles, and the texts outside its largest
     class into blocks of askers. Each block meets each block of askers in a cell of its own, so a task
     holds two blocks however large the bucket is, and a few strangers in a large class stay cheap.
+    A cell compares all its pairs, but writes only links that join two of its classes not joined yet,
+    so that what it writes is never more than the texts it holds.
     """
 
-    def near(cell: pa.Table) -> pa.Table:
-        keys, classes, home, asks = (cell[c].to_numpy() for c in ("text_key", "class", "home", "asks"))
+    def links(cell: pa.Table) -> pa.Table:
+        keys, joined, home, asks = (cell[c].to_numpy() for c in ("text_key", "class", "home", "asks"))
         sizes = pc.list_value_length(cell["shingles"]).to_numpy().astype(np.int64)
         element = pc.list_flatten(cell["shingles"]).to_numpy()
         owner = np.repeat(np.arange(len(keys)), sizes)
@@ -154,14 +147,18 @@ def _all_links(large: DataFrame, shingles: DataFrame, params: NearDuplicates) ->
         held, holder = element[home[owner]], owner[home[owner]]
         order = np.argsort(held)
         held, holder = held[order], holder[order]
+        joined = np.unique(joined, return_inverse=True)[1]
         one, other = [np.zeros(0, np.int64)], [np.zeros(0, np.int64)]
         for i in np.flatnonzero(asks):
             own = element[ends[i] - sizes[i] : ends[i]]
             first = np.searchsorted(held, own)
             common = np.bincount(spread(holder, first, np.searchsorted(held, own, "right") - first), minlength=len(keys))
-            good = (common > 0) & (common >= params.similarity * (sizes[i] + sizes - common)) & (classes != classes[i])
-            other.append(keys[good])
-            one.append(np.full(int(good.sum()), keys[i]))
+            near = (common > 0) & (common >= params.similarity * (sizes[i] + sizes - common)) & (joined != joined[i])
+            if near.any():
+                reached, first = np.unique(joined[near], return_index=True)
+                other.append(keys[near][first])
+                one.append(np.full(len(reached), keys[i]))
+                joined[np.isin(joined, reached)] = joined[i]
         one, other = np.concatenate(one), np.concatenate(other)
         return pa.table({"a": np.minimum(one, other), "b": np.maximum(one, other)})
 
@@ -197,7 +194,7 @@ def _all_links(large: DataFrame, shingles: DataFrame, params: NearDuplicates) ->
         (F.col("block") == F.col("own_block")).alias("home"),
         F.coalesce(F.col("asking") == F.col("own_askers"), F.lit(False)).alias("asks"),
     )
-    return met.join(shingles, "text_key").groupBy("bucket", "block", "asking").applyInArrow(near, "a long, b long").distinct()
+    return met.join(shingles, "text_key").groupBy("bucket", "block", "asking").applyInArrow(links, "a long, b long")
 
 
 def _shingles_of(docs: DataFrame, wanted: DataFrame, words: int) -> DataFrame:
@@ -245,19 +242,17 @@ def _classes(docs: DataFrame, texts: DataFrame, folder: str, params: NearDuplica
         .select("a", "b")
     )
     large = _by_text(buckets.filter(F.col("texts") > params.small_bucket)).join(texts.select("text_key", "signature"), "text_key")
-    large = write_table(large.withColumn("class", F.col("text_key")), f"{folder}/large-0")
-    classes, turn = None, 0
-    while turn == 0 or not large.isEmpty():
-        proposed = _proposals(large, params, turn)
-        pairs = (proposed.union(pairs) if turn == 0 else proposed).distinct()
-        links = write_table(_verified(pairs, shingles, params.similarity), f"{folder}/links-{turn}")
-        turn += 1
+    large = write_table(large.withColumn("class", F.col("text_key")), f"{folder}/large")
+    pairs = _proposals(large, params).union(pairs).distinct()
+    links = write_table(_verified(pairs, shingles, params.similarity), f"{folder}/links")
+    classes = None
+    if not links.isEmpty():
+        classes = _joined(links, None)
+        large = write_table(_still_mixed(large, classes), f"{folder}/mixed")
+    if not large.isEmpty():
+        links = write_table(_all_links(large, shingles, params), f"{folder}/links-of-mixed")
         if not links.isEmpty():
             classes = _joined(links, classes)
-            large = write_table(_still_mixed(large, classes), f"{folder}/large-{turn}")
-        elif turn > 1:
-            links = write_table(_all_links(large, shingles, params), f"{folder}/links-all")
-            return classes if links.isEmpty() else _joined(links, classes)
     return classes
 
 
