@@ -57,14 +57,17 @@ def clean_export_rows(lines: DataFrame) -> DataFrame:
     )
 
 
+def refused_files(lines: DataFrame) -> DataFrame:
+    """Files that a cleaning run leaves out: a bad clock, or a header that lacks a needed column."""
+    ok = X.accepted_files(X.scan(lines), lines, need_header=True)
+    return lines.select("file_id", "file_name").distinct().join(ok, "file_id", "left_anti")
+
+
 def csv_cleaning_run(spark: SparkSession, folder: str) -> DataFrame:
     """The cleaning run file by file; refused files are listed in a quarantine table, clean rows written as CSV."""
     lines = tables.export_lines(spark, folder)
     run = run_folder(spark, "csv_cleaning_run")
-    scanned = X.scan(lines)
-    ok = X.accepted_files(scanned, lines, need_header=True)
-    refused = lines.select("file_id", "file_name").distinct().join(ok, "file_id", "left_anti")
-    refused.write.parquet(f"{run}/quarantine")
+    refused_files(lines).write.parquet(f"{run}/quarantine")
     clean = clean_export_rows(lines)
     write_csv(clean, f"{run}/clean_csv")
     return clean

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -75,20 +76,24 @@ def prepare(
     job: str,
     keys: list[str] = (VIN,),
     folder: str | None = None,
+    fit_on: Callable[[DataFrame], DataFrame] | None = None,
 ) -> FeatureSet:
     """Stores the feature table, fits the scaler on it and returns the scaled view.
 
+    ``fit_on`` picks the stored windows that the scaler and the scaled view are made of; all unless given.
+
     The stored table is what every later k-means step reads, so the fit never
     recomputes windows from telemetry, and the scaler belongs to exactly the
     rows it was fitted on.
     """
     folder = folder or run_folder(spark, job)
     stored = write_table(features, f"{folder}/features")
-    scaler = fit_scaler(stored, FEATURE_NAMES)
+    known = fit_on(stored) if fit_on else stored
+    scaler = fit_scaler(known, FEATURE_NAMES)
     id_cols = [*keys, "trip_id", "window_idx", "window_start"] + (
         ["start_time_int"] if "start_time_int" in stored.columns else []
     )
-    scaled = standardize(stored, scaler, id_cols)
+    scaled = standardize(known, scaler, id_cols)
     write_table(scaler.to_df(spark), f"{folder}/scaler")
     return FeatureSet(stored, scaler, scaled, folder, list(keys))
 

@@ -9,7 +9,10 @@ person looked at.
 from __future__ import annotations
 
 from dataclasses import dataclass
+from itertools import combinations
 
+from pyspark.ml.functions import array_to_vector
+from pyspark.ml.stat import Correlation
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -63,7 +66,7 @@ class Fitted:
         """Writes centres and assigned windows beside the stored features and scaler."""
         write_table(self.fit.centres_df(spark), f"{self.fs.folder}/centres")
         write_table(
-            self.assigned().select(*[c for c in ASSIGNED_COLUMNS if c in self.fs.features.columns or c == CLUSTER]),
+            self.assigned().select(*self.fs.keys, *[c for c in ASSIGNED_COLUMNS[1:] if c in self.fs.features.columns or c == CLUSTER]),
             f"{self.fs.folder}/assigned",
         )
         return self.fs.folder
@@ -318,6 +321,31 @@ def assign_new_windows(spark: SparkSession, folder: str, cutoff: int | None = No
     return score_saved(spark, later, saved).select(*ASSIGNED_COLUMNS)
 
 
+def correlations(fs: FeatureSet) -> DataFrame:
+    """Pearson's correlation of every pair of features, from one pass that sums products of scaled values.
+
+    Null if a feature is constant (by the scaler's rule) or there are fewer than two windows.
+    """
+    names = fs.feature_names
+    spreads = fs.scaled.agg(*[F.stddev_pop(f).alias(f) for f in names], F.count(F.lit(1)).alias("windows")).first()
+    # Varying features have deviation 1 once scaled; constant ones keep theirs, which is rounding noise.
+    varies = [spreads["windows"] > 1 and spreads[f] > 0.5 for f in names]
+    matrix = None
+    if any(varies):
+        vectors = fs.scaled.select(array_to_vector(F.array(*names)).alias("features"))
+        matrix = Correlation.corr(vectors, "features").first()[0].toArray()
+    rows = [
+        (a, b, max(-1.0, min(1.0, float(matrix[i, j]))) if varies[i] and varies[j] else None)
+        for (i, a), (j, b) in combinations(enumerate(names), 2)
+    ]
+    return fs.scaled.sparkSession.createDataFrame(rows, "feature_a string, feature_b string, correlation double")
+
+
+def feature_correlation(spark: SparkSession, folder: str) -> DataFrame:
+    """Which window features repeat each other, and so weigh double in the clustering: all pairs with their correlation."""
+    return correlations(prepare_collection(spark, folder, "feature_correlation"))
+
+
 def fit_drift_report(spark: SparkSession, folder: str, cutoff: int | None = None) -> DataFrame:
     """How far windows from ``cutoff`` on have drifted from the scaler saved for the windows before, to decide when to refit."""
     features = collection_features(tables.telemetry(spark, folder))

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -15,14 +16,17 @@ from tripwise.operators.series import SeriesOrder, row_numbers
 from tripwise.operators.trips import split_trips, trip_energy
 from tripwise.operators.windows import WindowParams, window_features as window_table
 from tripwise.operators.cleaning import COLLECTION
+from tripwise.plans.exports import CLEAN_EXPORT_COLUMNS, clean_export_rows, refused_files
 from tripwise.plans.features import prepare
 from tripwise.plans.fitting import Fitted, load_fit, reproducible, reproducible_fit, with_cluster
 from tripwise.plans.telemetry_reports import input_checks, require_valid, window_check
 from tripwise.plans.workspace import run_folder, write_table
-from tripwise.schema import CLEAN_COLUMNS, FEATURE_NAMES, STATUS, VIN
+from tripwise.schema import CLEAN_COLUMNS, COLLECT, FEATURE_NAMES, STATUS, VIN
 from tripwise.sources import tables
-from tripwise.sources.sinks import write_centres_sheet, write_csv_bom
+from tripwise.sources.sinks import write_centres_sheet, write_csv_bom, write_csv_bom_per_file
 
+# Each export file is a series of its own, whichever vehicle it names.
+EXPORT_FILE = SeriesOrder(keys=("file_id",), clock=COLLECT, tiebreak=("line_no",))
 LABELLED_COLUMNS = [VIN, "trip_id", "window_start", "start_time_int", *FEATURE_NAMES, CLUSTER, STATUS]
 
 
@@ -250,45 +254,70 @@ def radar_profile(spark: SparkSession, folder: str, sheet_id: int | None = None)
     )
 
 
-def fit_for_labels(telemetry: DataFrame) -> str:
+def save_fit(clean: DataFrame, order: SeriesOrder, folder: str, fit_on: Callable[[DataFrame], DataFrame] | None = None) -> str:
+    """Windows of stored clean rows with a reproducible fit: features, scaler, centres and ``centres_sheet``, all in ``folder``."""
+    spark = clean.sparkSession
+    windows = window_table(clean, order, WindowParams(), with_start_time=True)
+    fs = prepare(spark, windows, "labelling_fit", keys=order.keys, folder=folder, fit_on=fit_on)
+    require_valid([window_check(fs.scaled.count())])
+    fitted = reproducible(fs)
+    fitted.save(spark)
+    centres = fitted.fit.centres_df(spark, fs.scaler)
+    rounded = [(F.rint(F.col(f) * 100) / 100).alias(f) for f in FEATURE_NAMES]
+    write_centres_sheet(centres.select("cluster_id", *rounded), f"{folder}/centres_sheet")
+    return folder
+
+
+def fit_for_labels(telemetry: DataFrame, fit_on: Callable[[DataFrame], DataFrame] | None = None) -> str:
     """First half of a labelling run: everything up to the sheet a person fills in.
 
     Checks the input (nothing is written if that fails), stores the clean rows, windows and fits
     them reproducibly, and saves features, scaler, centres and ``centres_sheet``. Returns the
     folder that holds them, for ``label_saved_fit``; the clean rows are in its ``clean`` table.
+    ``fit_on`` picks the windows to fit on, if not all; the others are labelled by the same fit.
     """
     spark = telemetry.sparkSession
     require_valid(input_checks(telemetry))
     folder = run_folder(spark, "labelling_fit")
     clean = write_table(clean_rows(telemetry, keep_arrival=True), f"{folder}/clean")
-    fs = prepare(spark, window_table(clean, COLLECTION, WindowParams(), with_start_time=True), "labelling_fit", folder=folder)
-    require_valid([window_check(fs.features.count())])
-    fitted = reproducible(fs)
-    fitted.save(spark)
-    centres = fitted.fit.centres_df(spark, fs.scaler)
-    rounded = [(F.rint(F.col(f) * 100) / 100).alias(f) for f in FEATURE_NAMES]
-    write_centres_sheet(centres.select("cluster_id", *rounded), f"{folder}/centres_sheet")
-    return folder
+    return save_fit(clean, COLLECTION, folder, fit_on)
+
+
+def fit_exports_for_labels(lines: DataFrame) -> str:
+    """``fit_for_labels`` on raw export files: each is cleaned and cut into windows by itself, and one fit covers all.
+
+    Refused files are listed in ``quarantine`` and give no rows.
+    """
+    folder = run_folder(lines.sparkSession, "export_labelling_fit")
+    write_table(refused_files(lines), f"{folder}/quarantine")
+    return save_fit(write_table(clean_export_rows(lines), f"{folder}/clean"), EXPORT_FILE, folder)
 
 
-def label_saved_fit(spark: SparkSession, fit_folder: str, statuses: DataFrame) -> DataFrame:
+def label_saved_fit(
+    spark: SparkSession, fit_folder: str, statuses: DataFrame, order: SeriesOrder = COLLECTION, columns: list[str] = CLEAN_COLUMNS
+) -> DataFrame:
     """Second half: labels the windows and clean rows of a saved fit, without fitting again.
 
     ``statuses(cluster_id, Status_Code)`` comes from a stored sheet (``status_map``) or an edited
     centres sheet (``read_label_table``). Writes both labelled tables and the coverage counts to a
-    new folder, so one fit can be labelled again with another sheet.
+    new folder, so one fit can be labelled again with another sheet. For a fit of export files
+    (``order=EXPORT_FILE``), each input file's labelled rows are in a folder of their own.
     """
+    keys = list(order.keys)
     smap = L.checked_map(statuses, "the label table")
     run = run_folder(spark, "labelling_run")
     clean = spark.read.parquet(f"{fit_folder}/clean")
     scaler, fit = load_fit(spark, fit_folder)
     assigned = with_cluster(spark.read.parquet(f"{fit_folder}/features"), scaler, fit)
-    windows = write_table(L.label_windows(assigned, smap, fit.k).select(*LABELLED_COLUMNS), f"{run}/windows")
+    windows = write_table(L.label_windows(assigned, smap, fit.k).select(*keys, *LABELLED_COLUMNS[1:]), f"{run}/windows")
     write_csv_bom(windows, f"{run}/labelled_windows")
-    lookup = L.label_lookup(windows)
-    rows = L.label_rows(clean.select(*CLEAN_COLUMNS), lookup).select(*CLEAN_COLUMNS, STATUS)
+    lookup = L.label_lookup(windows, keys)
+    rows = L.label_rows(clean.select(*columns), lookup, keys).select(*columns, STATUS)
     stored_rows = write_table(rows, f"{run}/labelled_rows")
-    write_csv_bom(stored_rows, f"{run}/labelled_rows_csv")
+    if order == EXPORT_FILE:
+        write_csv_bom_per_file(stored_rows, f"{run}/labelled_rows_csv", "file_id", "line_no")
+    else:
+        write_csv_bom(stored_rows, f"{run}/labelled_rows_csv")
     write_table(L.coverage(windows, lookup, clean, stored_rows), f"{run}/coverage")
     return stored_rows
 
@@ -299,6 +328,55 @@ def labelling_run(spark: SparkSession, folder: str, sheet_id: int | None = None)
     return label_saved_fit(spark, fit_for_labels(tables.telemetry(spark, folder)), smap)
 
 
+def label_exports(spark: SparkSession, fit_folder: str, statuses: DataFrame) -> DataFrame:
+    """``label_saved_fit`` for a fit of export files."""
+    return label_saved_fit(spark, fit_folder, statuses, EXPORT_FILE, CLEAN_EXPORT_COLUMNS)
+
+
+def export_labelling_run(spark: SparkSession, folder: str, sheet_id: int | None = None) -> DataFrame:
+    """From raw export files to every file's clean rows with the status of the windows that start there."""
+    smap = status_map(spark, folder, sheet_id)
+    return label_exports(spark, fit_exports_for_labels(tables.export_lines(spark, folder)), smap)
+
+
+def fault_codes(telemetry: DataFrame) -> DataFrame:
+    """``(vin, collectTime, codes)`` per moment: the distinct fault codes of all its reports, none for most moments."""
+    pieces = F.transform(F.split("dtcCodes", "[,;]"), lambda code: F.trim(code))
+    codes = F.array_distinct(F.flatten(F.collect_list(F.filter(pieces, lambda code: code != ""))))
+    return telemetry.groupBy(VIN, COLLECT).agg(codes.alias("codes"))
+
+
+def code_states(moments: DataFrame) -> DataFrame:
+    """Per fault code and status of ``moments(vin, codes, Status_Code)``, how common the code is, and how much more than usual.
+
+    ``share`` is the part of the status's moments that have the code, ``lift`` that share over the code's
+    share of all moments. Moments without a status are a group of their own.
+    """
+    statuses = moments.groupBy(STATUS).agg(F.count(F.lit(1)).alias("status_moments"))
+    statuses = statuses.withColumn("all_moments", F.sum("status_moments").over(Window.partitionBy(F.lit(0))))  # a row per status
+    by_vehicle = moments.select(VIN, STATUS, F.explode("codes").alias("code")).groupBy("code", STATUS, VIN).agg(F.count(F.lit(1)).alias("n"))
+    found = by_vehicle.groupBy("code", STATUS).agg(F.sum("n").alias("moments"), F.count(F.lit(1)).alias("vehicles"))
+    found = found.withColumn("code_moments", F.sum("moments").over(Window.partitionBy("code")))
+    same = found[STATUS].eqNullSafe(statuses[STATUS])
+    share = F.col("moments") / F.col("status_moments")
+    return found.join(statuses, same).select(
+        "code",
+        found[STATUS],
+        "moments",
+        "vehicles",
+        "status_moments",
+        share.alias("share"),
+        (share / (F.col("code_moments") / F.col("all_moments"))).alias("lift"),
+    )
+
+
+def fault_code_states(spark: SparkSession, folder: str, sheet_id: int | None = None) -> DataFrame:
+    """In which driving states vehicles report which fault codes, and how much more often than usual."""
+    lab = labelled(spark, folder, "fault_code_states", sheet_id)
+    moments = L.spread_labels(fault_codes(tables.telemetry(spark, folder)), lab.windows)
+    return code_states(write_table(moments.select(VIN, "codes", STATUS), f"{lab.fitted.fs.folder}/moments"))
+
+
 def name_clusters(spark: SparkSession, folder: str, sheet_id: int | None = None) -> DataFrame:
     """The form a person fills in: each cluster's size and rounded centre with the sheet's code and name.
 
