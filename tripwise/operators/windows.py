@@ -191,21 +191,6 @@ def trip_windows(
     return merged.withColumn("window_start", F.col(TRIP_START) + F.col("window_idx") * p.step_ms).withColumnRenamed(TRIP_START, "t0")
 
 
-def windows_of(
-    df: DataFrame,
-    order: SeriesOrder,
-    p: WindowParams = WindowParams(),
-    features: list[Feature] = FEATURES,
-) -> DataFrame:
-    """Every non-empty window of every moving trip, before the density and null tests.
-
-    ``df`` must hold the keys, both clocks and the signals the features read,
-    with NaN already turned into null.
-    """
-    needed = dict.fromkeys([*order.columns, *sorted({f.signal for f in features})])
-    return trip_windows(split_trips(df.select(*needed), order, p.gap_ms).rows, order, p, features)
-
-
 def kept_windows(windows: DataFrame, p: WindowParams = WindowParams(), features: list[Feature] = FEATURES) -> DataFrame:
     """Dense windows (at least ``min_rows`` rows) with no null feature."""
     complete = F.lit(True)
@@ -223,14 +208,28 @@ def window_features(
 ) -> DataFrame:
     """The feature table: one row per kept window with keys, trip_id, window_idx, window_start, rows.
 
+    ``df`` must hold the keys, both clocks and the signals the features read,
+    with NaN already turned into null.
+
     With ``with_start_time`` it also carries ``start_time_int``, the time of
     the window's first real sample (not the grid start); windows can share it.
     """
-    keys = list(order.keys)
-    kept = kept_windows(windows_of(df, order, p, features), p, features)
+    needed = dict.fromkeys([*order.columns, *sorted({f.signal for f in features})])
+    return trip_features(split_trips(df.select(*needed), order, p.gap_ms).rows, order, p, features, with_start_time)
+
+
+def trip_features(
+    rows: DataFrame,
+    order: SeriesOrder = SeriesOrder(),
+    p: WindowParams = WindowParams(),
+    features: list[Feature] = FEATURES,
+    with_start_time: bool = True,
+) -> DataFrame:
+    """``window_features`` of rows that already have their trips (from ``split_trips``)."""
+    kept = kept_windows(trip_windows(rows, order, p, features), p, features)
     extra = [F.col("first_ms").alias("start_time_int")] if with_start_time else []
     return kept.select(
-        *keys,
+        *order.keys,
         "trip_id",
         "window_idx",
         "window_start",

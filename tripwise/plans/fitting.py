@@ -309,16 +309,34 @@ def score_saved(spark: SparkSession, features: DataFrame, saved: str) -> DataFra
     return with_cluster(features, scaler, fit)
 
 
+@dataclass
+class EarlierFit:
+    """Stored windows of all days, and the folder of the fit saved from those that start before ``cutoff``."""
+
+    windows: DataFrame
+    cutoff: int
+    saved: str
+
+    @property
+    def earlier(self) -> DataFrame:
+        return self.windows.filter(F.col("window_start") < self.cutoff)
+
+    @property
+    def later(self) -> DataFrame:
+        return self.windows.filter(F.col("window_start") >= self.cutoff)
+
+
+def earlier_fit(spark: SparkSession, folder: str, job: str, cutoff: int | None = None) -> EarlierFit:
+    """Fits and saves the windows before ``cutoff`` (halfway between the first and the last start, unless given)."""
+    stored = write_table(collection_features(tables.telemetry(spark, folder)), f"{run_folder(spark, job)}/features")
+    cutoff = default_cutoff(stored) if cutoff is None else cutoff
+    return EarlierFit(stored, cutoff, fit_before(spark, stored, cutoff, f"{job}_fit"))
+
+
 def assign_new_windows(spark: SparkSession, folder: str, cutoff: int | None = None) -> DataFrame:
     """Fit on earlier windows, save, then score later windows from the saved scaler and centres."""
-    stored = write_table(
-        collection_features(tables.telemetry(spark, folder)), f"{run_folder(spark, 'assign_new_windows')}/features"
-    )
-    if cutoff is None:
-        cutoff = default_cutoff(stored)
-    saved = fit_before(spark, stored, cutoff, "assign_new_windows_fit")
-    later = stored.filter(F.col("window_start") >= cutoff)
-    return score_saved(spark, later, saved).select(*ASSIGNED_COLUMNS)
+    fit = earlier_fit(spark, folder, "assign_new_windows", cutoff)
+    return score_saved(spark, fit.later, fit.saved).select(*ASSIGNED_COLUMNS)
 
 
 def correlations(fs: FeatureSet) -> DataFrame:
