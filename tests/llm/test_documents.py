@@ -1,6 +1,7 @@
 """Line dedup, near duplicates, quality and the order of neighbours, on small made-up documents with odd rows."""
 
 import random
+from hashlib import sha256
 
 import pyarrow as pa
 import pytest
@@ -81,6 +82,27 @@ def template_family(texts, pairs, words=400):
     return [(i, " ".join(t)) for i, t in family + partners]
 
 
+def test_no_near_pair_is_lost(spark):
+    """Classes are held against those of all pairs of texts compared one by one."""
+    pick, texts = random.Random(12), []
+    for group in range(12):
+        words = prose(100 + group, 150).split()
+        for copy in range(12):
+            edited = list(words)
+            for _ in range(pick.randrange(6)):
+                edited[pick.randrange(150)] = f"edit{group}x{copy}"
+            texts.append((group * 12 + copy, " ".join(edited)))
+    shingles = {i: {tuple(t.split()[j : j + 5]) for j in range(146)} for i, t in texts}
+    home = {i: i for i in shingles}
+    for a in shingles:
+        for b in range(a):
+            if home[a] != home[b] and len(shingles[a] & shingles[b]) >= 0.8 * len(shingles[a] | shingles[b]):
+                low, high = sorted((home[a], home[b]))
+                home = {i: low if h == high else h for i, h in home.items()}
+    got = near_duplicates.near_duplicate_classes(spark.createDataFrame(texts, "doc_id long, text string"))
+    assert {r.doc_id: r.class_id for r in got.collect()} == home and len(set(home.values())) > 12
+
+
 def near_pairs(spark, texts, **params):
     docs = spark.createDataFrame(texts, "doc_id long, text string")
     got = near_duplicates.near_duplicate_classes(docs, near_duplicates.NearDuplicates(**params)).filter("class_size > 1").collect()
@@ -130,6 +152,19 @@ def test_empty_table(spark, operator):
     assert run[operator]().count() == 0
 
 
+def test_fingerprint_report_covers_whole_texts(spark, tmp_path):
+    texts = {5: prose(21, 300), 9: "é𝄞" * 40, 2: None, 1: "odd", 30: prose(22, 90)}
+    spark.createDataFrame(list(texts.items()), "doc_id long, text string").write.parquet(str(tmp_path / "documents.parquet"))
+    ids = sorted(texts, reverse=True)
+    rows = {r.doc_id: r for r in fingerprints.fingerprint_report(spark, str(tmp_path)).collect()}
+    for i, following in zip(ids, ids[1:] + ids[:1]):
+        own, other = texts[i] or "", texts[following] or ""
+        edited = own[: len(own) - len(own) // 2] + other[: len(own) // 2]
+        marks = fingerprints.digests(pa.array([own, edited, other]))
+        near = [fingerprints.likeness(marks[0], mark) for mark in marks[1:]]
+        assert tuple(rows[i]) == (i, len(own), sha256(edited.encode()).hexdigest(), *marks[:2], *near)
+
+
 def test_next_text_wraps_round_and_spans_ranges(spark):
     ids = sorted(random.Random(1).sample(range(-5_000, 100_000), 1_500), reverse=True)
     docs = spark.createDataFrame([(i, f"t{i}", f"f{i}") for i in ids], "doc_id long, text string, fingerprint string")

@@ -127,6 +127,48 @@ def test_archive_round_trip(spark, version):
     assert rows["http://a/"].date == "2001-02-03T04:05:07Z" and rows[None].record_type == "warcinfo"
 
 
+def test_reading_goes_on_after_a_damaged_stretch():
+    """The file is made up; one record declares too short a length, another too long a one."""
+    whole = made_up_arc("1")
+    damaged = whole.replace(b"text/html 7\n1.2.3.4", b"text/html 3\n1.2.3.4\nsome text ends in 5").replace(b"text/html 17\n", b"text/html 40\n")
+    records = list(legacy_archives.arc_records("t.arc", damaged))
+    assert [r["url"] for r in records if r["record_type"] != "metadata"] == [r["url"] for r in legacy_archives.arc_records("t.arc", whole)][:5]
+    assert [r["payload"] for r in records if r["record_type"] == "metadata"][0] == b".3.4\nsome text ends in 5\n"
+    assert len({r["record_id"] for r in records}) == len(records)
+    assert list(legacy_archives.arc_records("t.arc", b"no archive\n\nat all"))[0]["payload"] == b"no archive\n\nat all"
+
+
+def test_vector_search_of_no_vectors(spark):
+    none = spark.createDataFrame([], "vec_id long, vector array<long>")
+    assert vector_search.top_k(none, none).count() == 0
+
+
+def test_vector_search_over_many_cells(spark, monkeypatch):
+    monkeypatch.setattr(vector_search, "BLOCK_ROWS", 7)
+    rng = np.random.default_rng(8)
+    vectors = rng.integers(-9, 9, (400, 6))
+    rows = spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(vectors)], "vec_id long, vector array<long>")
+    got = {(r.query_id, r["rank"]): (r.vec_id, r.score) for r in vector_search.top_k(rows.filter("vec_id % 9 = 0"), rows, 3).collect()}
+    for q in range(0, 400, 9):
+        best = sorted((-int(vectors[q] @ v), i) for i, v in enumerate(vectors) if i != q)[:3]
+        assert [got[q, n] for n in (1, 2, 3)] == [(i, -score) for score, i in best]
+
+
+def test_trees_judge_unseen_hosts_by_their_likeness(spark):
+    """Made-up addresses: blocked ones are long and full of digits and parameters, allowed ones are short."""
+    pick = random.Random(2)
+
+    def url(host, path, poor):
+        tail = f"{pick.randrange(10**12)}-{pick.randrange(10**9)}?a={pick.randrange(10**6)}&b=1&c=2" if poor else pick.choice(["news", "about", "team"])
+        return f"http://{host}{path}{tail}"
+
+    known = [url(f"w{i % 9}.com", "/de/" if i % 2 else "/fr/", i % 2) for i in range(400)]
+    unseen = {url(f"w{i % 9}.com", "/xx/", i % 2): "block" if i % 2 else "allow" for i in range(200)}
+    judged = url_filter.judge_urls(spark.createDataFrame([(u,) for u in [*known, *unseen]], "url string")).filter("rule is null").collect()
+    assert {r.url for r in judged} == set(unseen)
+    assert sum(r.verdict == unseen[r.url] for r in judged) >= 0.95 * len(judged)
+
+
 def test_piece_checksums(spark):
     docs = spark.createDataFrame([(1, "a b")], "doc_id long, text string")
     row = packing.token_pieces(docs, os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")).withColumn("sum", F.crc32("token_ids")).first()

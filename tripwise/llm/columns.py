@@ -11,6 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 CARRIED = "carried_columns"
+TEXTS_PER_SLICE = 1 << 15  # text numbers must fit into the 16 bits that shingles leave for them
 
 
 def carry(df: DataFrame, *used: str) -> DataFrame:
@@ -33,13 +34,13 @@ def text_key(text: Column | str) -> Column:
 
 
 def slices(column: pa.Array, most_bytes: int = 4 << 20) -> Iterator[pa.Array]:
-    """Runs of whole texts of at most ``most_bytes`` together; a longer text comes alone."""
+    """Runs of at most ``TEXTS_PER_SLICE`` whole texts and ``most_bytes`` together; a longer text comes alone."""
     column = pc.fill_null(column, "").cast(pa.large_string())
     ends = np.cumsum(pc.binary_length(column).to_numpy(zero_copy_only=False))
     start = 0
     while start < len(column):
         before = ends[start - 1] if start else 0
-        stop = max(start + 1, int(np.searchsorted(ends, before + most_bytes, side="right")))
+        stop = max(start + 1, min(start + TEXTS_PER_SLICE, int(np.searchsorted(ends, before + most_bytes, side="right"))))
         yield column.slice(start, stop - start)
         start = stop
 

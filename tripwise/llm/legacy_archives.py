@@ -4,6 +4,8 @@ An ARC file says in its version block how its record lines are laid out. Each
 record's declared length is followed; identifiers, timestamps, record types and
 payload digests that WARC wants and ARC lacks are derived from the record. Of
 equal payloads one stays a response and the others become revisits of it.
+Where a file is damaged, reading goes on at the next record line, and the
+bytes in between are kept as a record of their own.
 """
 
 from __future__ import annotations
@@ -30,6 +32,8 @@ LAYOUTS = {
     "2": ("url", "ip", "date", "mime", "status", "checksum", "location", "offset", "filename", "length"),
 }
 NO_DATE = "1970-01-01T00:00:00Z"
+# Record type, media type and name of what stands between records where a file is damaged.
+DAMAGED = {"record_type": "metadata", "mime": "application/octet-stream", "url": "urn:damaged-stretch"}
 RECORD_TYPE = pa.schema(
     [
         ("record_id", pa.string()),
@@ -75,21 +79,53 @@ def split_http(block: bytes) -> tuple[bytes, bytes]:
     return (block[: end.end()], block[end.end() :]) if end else (block, b"")
 
 
+def is_record_line(fields: list[str], layout: tuple[str, ...], lost: bool) -> bool:
+    """Whether ``fields`` open a record. Once the place is ``lost``, they must also have the layout's number, a URL and a date."""
+    if len(fields) < 5 or not re.fullmatch("[0-9]+", fields[-1]):
+        return False
+    if not lost:
+        return True
+    named = LAYOUTS["1"] if fields[0].startswith("filedesc:") else layout
+    return len(fields) == len(named) and ":" in fields[0] and iso_date(fields[2]) != NO_DATE
+
+
+def arc_record(name: str, position: int, payload: bytes, **fields) -> dict:
+    """A record as ``RECORD_TYPE`` has it; its identifier follows from its place in the file."""
+    return {
+        "record_id": f"urn:uuid:{uuid.uuid5(uuid.NAMESPACE_URL, f'{name}#{position}')}",
+        "ip": None,
+        "date": NO_DATE,
+        "truncated": False,
+        "http_head": b"",
+        "payload": payload,
+        "payload_bytes": len(payload),
+        "payload_digest": payload_digest(payload),
+        "refers_to": None,
+    } | fields
+
+
 def arc_records(name: str, content: bytes) -> Iterator[dict]:
     """The records of one ARC file.
 
     A version block may stand anywhere and holds from there on; before the first, lines are read as
     version 1. Blank lines between records are skipped. A record that ends early is marked as
-    truncated, and a line that is no record line ends the file.
+    truncated. After a wrong length or a damaged line, lines are skipped up to the next record line,
+    and returned as one ``metadata`` record.
     """
     stream, layout, at = open_archive(content), LAYOUTS["1"], 0
+    skipped: list[bytes] = []
     while line := stream.readline():
         position, at = at, at + len(line)
         fields = line.decode("utf-8", "replace").rstrip("\r\n").split(" ")
-        if fields == [""]:
+        if fields == [""] and not skipped:
+            continue
+        if not is_record_line(fields, layout, bool(skipped)):
+            skipped.append(line)
             continue
-        if not fields[-1].isdigit() or len(fields) < 5:
-            return
+        if skipped:
+            lost = b"".join(skipped)
+            yield arc_record(name, position - len(lost), lost, **DAMAGED)
+            skipped = []
         length = int(fields[-1])
         block = stream.read(length)
         at += len(block)
@@ -102,20 +138,21 @@ def arc_records(name: str, content: bytes) -> Iterator[dict]:
             http = block.startswith(b"HTTP/")
             kind = "response" if http else "resource"
             head, payload = split_http(block) if http else (b"", block)
-        yield {
-            "record_id": f"urn:uuid:{uuid.uuid5(uuid.NAMESPACE_URL, f'{name}#{position}')}",
-            "record_type": kind,
-            "url": named["url"],
-            "ip": named["ip"],
-            "date": iso_date(named["date"]),
-            "mime": named["mime"],
-            "truncated": len(block) < length,
-            "http_head": head,
-            "payload": payload,
-            "payload_bytes": len(payload),
-            "payload_digest": payload_digest(payload),
-            "refers_to": None,
-        }
+        yield arc_record(
+            name,
+            position,
+            payload,
+            record_type=kind,
+            url=named["url"],
+            ip=named["ip"],
+            date=iso_date(named["date"]),
+            mime=named["mime"],
+            truncated=len(block) < length,
+            http_head=head,
+        )
+    if skipped:
+        lost = b"".join(skipped)
+        yield arc_record(name, at - len(lost), lost, **DAMAGED)
 
 
 def warc_records(name: str, content: bytes) -> Iterator[dict]:
@@ -217,7 +254,7 @@ def write_warc(records: DataFrame, path: str, records_per_file: int = RECORDS_PE
     kind = F.col("record_type")
     revisit, info = kind == "revisit", kind == "warcinfo"
     block = F.concat(F.col("http_head"), F.when(revisit, F.lit(b"")).otherwise(F.col("payload")))
-    mime = F.when(info, "application/warc-fields").when(kind == "resource", F.col("mime")).otherwise("application/http; msgtype=response")
+    mime = F.when(info, "application/warc-fields").when(kind.isin("resource", "metadata"), F.col("mime")).otherwise("application/http; msgtype=response")
     head = F.concat(
         F.lit("WARC/1.1\r\n"),
         _field("WARC-Type", kind),

@@ -112,15 +112,17 @@ def build_vocabulary(pieces: dict[str, tuple[int, float]], byte_ids: list[int])
 
 
 @lru_cache(maxsize=2)
-def load_vocabulary(model_file: str, merge_ranked: bool = True) -> PieceVocabulary:
+def load_vocabulary(model_file: str) -> PieceVocabulary:
     """The pieces of a SentencePiece model file.
 
-    A unigram model's own scores are log probabilities. A merge-ranked (BPE) model has ranks instead;
-    its log scores follow Zipf's law, minus the log of the piece's place in the file.
+    A unigram model's own scores are log probabilities. A merge-ranked (BPE) model has ranks instead
+    (0, -1, -2, ...); its log scores follow Zipf's law, minus the log of the piece's place in the file.
     """
     model = SentencePieceProcessor(model_file=model_file)
     plain = [i for i in range(model.get_piece_size()) if not (model.is_control(i) or model.is_unknown(i) or model.is_byte(i))]
-    score = {i: -math.log(n + 2) if merge_ranked else model.get_score(i) for n, i in enumerate(plain)}
+    own = [model.get_score(i) for i in plain]
+    ranks = all(score == round(score) for score in own)
+    score = {i: -math.log(n + 2) if ranks else own[n] for n, i in enumerate(plain)}
     return build_vocabulary(
         {model.id_to_piece(i): (i, score[i]) for i in plain}, [model.piece_to_id(f"<0x{b:02X}>") for b in range(256)]
     )

@@ -116,9 +116,9 @@ def _spell(ids: pa.Array, v: PieceVocabulary) -> pa.Array:
     return pa.LargeStringArray.from_buffers(len(ids), pa.py_buffer(kept), pa.py_buffer(letters[own].tobytes())).cast(pa.string())
 
 
-def encode_texts(docs: DataFrame, model_file: str, merge_ranked: bool = True) -> DataFrame:
+def encode_texts(docs: DataFrame, model_file: str) -> DataFrame:
     """Adds ``ids``, the pieces of ``text``. Null and empty texts have no pieces; no text is cut short."""
-    v = docs.sparkSession.sparkContext.broadcast(load_vocabulary(model_file, merge_ranked))
+    v = docs.sparkSession.sparkContext.broadcast(load_vocabulary(model_file))
 
     @F.arrow_udf("array<int>")
     def ids(texts: pa.Array) -> pa.Array:
@@ -127,9 +127,9 @@ def encode_texts(docs: DataFrame, model_file: str, merge_ranked: bool = True) ->
     return docs.withColumn("ids", ids("text"))
 
 
-def decode_ids(encoded: DataFrame, model_file: str, merge_ranked: bool = True) -> DataFrame:
+def decode_ids(encoded: DataFrame, model_file: str) -> DataFrame:
     """Adds ``decoded``, the text that ``ids`` spell: exactly the encoded text, whatever it holds."""
-    v = encoded.sparkSession.sparkContext.broadcast(load_vocabulary(model_file, merge_ranked))
+    v = encoded.sparkSession.sparkContext.broadcast(load_vocabulary(model_file))
 
     @F.arrow_udf("string")
     def texts(ids: pa.Array) -> pa.Array:

@@ -61,9 +61,9 @@ def terminal_counts(data: np.ndarray, bounds: np.ndarray, v: PieceVocabulary) ->
     return counts
 
 
-def count_tokens(docs: DataFrame, model_file: str, merge_ranked: bool = True) -> DataFrame:
+def count_tokens(docs: DataFrame, model_file: str) -> DataFrame:
     """Adds ``n_tokens``, the number of pieces of the whole ``text``; null and empty texts have none."""
-    v = docs.sparkSession.sparkContext.broadcast(load_vocabulary(model_file, merge_ranked))
+    v = docs.sparkSession.sparkContext.broadcast(load_vocabulary(model_file))
 
     @F.arrow_udf("bigint")
     def tokens(texts: pa.Array) -> pa.Array:

@@ -21,6 +21,7 @@ from tripwise.sources.tables import read_table
 
 SEGMENTS = (1, 4, 16)
 BLOCK_ROWS = 2048
+CELL_BLOCKS = 4
 
 
 def segment_statistics(vectors: np.ndarray, segments: int) -> np.ndarray:
@@ -84,14 +85,18 @@ def top_k(queries: DataFrame, candidates: DataFrame, k: int = 5) -> DataFrame:
 
     Both tables have ``vec_id`` and an integral ``vector``. A query is held against every row of its
     length but those with its own id; ties go to the smaller id. Rows without id or vector take no
-    part. Blocks of queries meet blocks of candidates, and each meeting returns at most ``k`` rows a query.
+    part. Candidates are dealt out over cells of about ``CELL_BLOCKS`` blocks, which the blocks of queries
+    visit one by one; each meeting returns at most ``k`` rows a query.
     """
     folder = run_folder(queries.sparkSession, "vector-search")
     usable = "vec_id IS NOT NULL AND vector IS NOT NULL"
     asked = queries.filter(usable).dropDuplicates(["vec_id", "vector"])
-    left = write_table(_blocks(asked).withColumn("query_block", F.monotonically_increasing_id()), f"{folder}/queries")
+    left = write_table(_blocks(asked), f"{folder}/queries")
     right = write_table(_blocks(candidates.filter(usable)), f"{folder}/candidates")
-    meetings = left.withColumnsRenamed({"ids": "query_ids", "data": "query_data"}).join(right, "width")
+    cells = -(-right.count() // CELL_BLOCKS)
+    visits = left.withColumnsRenamed({"ids": "query_ids", "data": "query_data"}).withColumn("cell", F.explode(F.sequence(F.lit(0), F.lit(max(cells, 1) - 1))))
+    dealt = right.withColumn("cell", F.pmod(F.xxhash64("ids"), F.lit(max(cells, 1))).cast("int"))
+    meetings = dealt.hint("merge").join(visits, ["width", "cell"])
 
     def search(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
@@ -102,7 +107,7 @@ def top_k(queries: DataFrame, candidates: DataFrame, k: int = 5) -> DataFrame:
                 q, c, score = (np.array(x, np.int64) for x in (zip(*found) if found else ([], [], [])))
                 yield pd.DataFrame({"query_id": mine[q], "vec_id": ids[c], "score": score})
 
-    found = meetings.repartition(F.xxhash64("query_block", "ids")).mapInPandas(search, "query_id long, vec_id long, score long")
+    found = meetings.mapInPandas(search, "query_id long, vec_id long, score long")
     order = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
     return found.withColumn("rank", F.row_number().over(order)).filter(F.col("rank") <= k).select("query_id", "rank", "vec_id", "score")
 
