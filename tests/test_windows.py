@@ -105,3 +105,22 @@ def test_nan_counts_as_missing(spark):
     rows = telemetry(spark, seconds(*ts, outsideAmbTemp=[1.0, math.nan, 3.0, 3.0, 3.0, 3.0, 3.0]))
     got = window_features(nulls_for_nan(rows)).collect()
     assert len(got) == 1 and got[0].avg_outsidetem == pytest.approx(13.0 / 5)
+
+
+def plan_lines(df, capsys) -> list[tuple[int, str]]:
+    """The lines of a plan with their depth."""
+    df.explain()
+    return [(len(line) - len(line.lstrip(" :+-")), line.lstrip(" :+-")) for line in capsys.readouterr().out.splitlines()]
+
+
+def test_rows_are_moved_once_for_their_windows(spark, capsys):
+    rows = telemetry(spark, seconds(*range(0, 61)))
+    assert sum(text.startswith("Exchange") for _, text in plan_lines(window_features(rows), capsys)) == 1
+
+
+def test_windows_across_time_slots_are_whole(spark):
+    ts = [t / 2 for t in range(1000, 2800)]  # ten-minute slots begin at 600 s and at 1200 s
+    got = features(spark, seconds(*ts, totalMileage=ts)).collect()
+    assert [r.window_start for r in got] == list(range(500_000, 1_339_501, 10_000))
+    assert {r.rows for r in got} == {120} and {r.mileage_covered for r in got} == {59.5}
+    assert [r.start_time_int for r in got] == [r.window_start for r in got]

@@ -33,7 +33,7 @@ def store_windows(telemetry: DataFrame, through: int | None) -> str:
     spark = telemetry.sparkSession
     folder = run_folder(spark, "stored_windows")
     split = split_trips(arrivals(telemetry, through), COLLECTION, PARAMS.gap_ms)
-    write_table(trip_features(split.rows, COLLECTION, PARAMS), f"{folder}/features")
+    write_table(trip_features(split.rows_by_slot(PARAMS.length_ms), COLLECTION, PARAMS), f"{folder}/features")
     write_table(split.trips, f"{folder}/trips")
     write_table(spark.createDataFrame([(through,)], "through long"), f"{folder}/arrived")
     return folder
@@ -79,7 +79,7 @@ def catch_up(telemetry: DataFrame, stored: str) -> str:
     kept = trips.join(old_trips, same, "left_semi").select(VIN, F.col("start_ms").alias(TRIP_START), F.col("trip_id").alias("_now"))
     began = F.col("window_start") - F.col("window_idx") * PARAMS.step_ms
     carried = before.withColumn(TRIP_START, began).join(kept, [VIN, TRIP_START]).withColumn("trip_id", F.col("_now")).select(*before.columns)
-    again = trip_features(split.rows.join(grown, [VIN, "trip_id"], "left_semi"), COLLECTION, PARAMS)
+    again = trip_features(split.rows_by_slot(PARAMS.length_ms).join(grown, [VIN, "trip_id"], "left_semi"), COLLECTION, PARAMS)
     after = write_table(carried.unionByName(again), f"{folder}/features")
 
     was = before.select(VIN, "window_start", F.col("trip_id").alias("_was"))
