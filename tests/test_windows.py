@@ -124,3 +124,15 @@ def test_windows_across_time_slots_are_whole(spark):
     assert [r.window_start for r in got] == list(range(500_000, 1_339_501, 10_000))
     assert {r.rows for r in got} == {120} and {r.mileage_covered for r in got} == {59.5}
     assert [r.start_time_int for r in got] == [r.window_start for r in got]
+
+
+def test_distance_does_not_broadcast_the_window_grid(spark, sf0001, capsys):
+    from tripwise.plans.telemetry_reports import window_distance
+
+    sent = None
+    for depth, text in plan_lines(window_distance(spark, sf0001), capsys):
+        if sent is not None and depth <= sent:
+            sent = None
+        if text.startswith("BroadcastExchange"):
+            sent = depth
+        assert sent is None or not text.startswith("Generate")

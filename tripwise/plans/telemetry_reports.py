@@ -17,8 +17,8 @@ from tripwise.operators.cleaning import (
     fill_signals,
 )
 from tripwise.operators.runs import missing_runs
-from tripwise.operators.series import row_numbers
-from tripwise.operators.trips import TRIP_MOVING, TRIP_START, split_trips, time_gaps
+from tripwise.operators.series import idiv, row_numbers
+from tripwise.operators.trips import SLOT, TRIP_MOVING, TRIP_START, Trips, split_trips, time_gaps
 from tripwise.plans.features import collection_features
 from tripwise.plans.workspace import run_folder, write_table
 from tripwise.schema import COLLECT, FEATURE_NAMES, RECEIVE, SIGNALS, STATUS, VIN
@@ -59,43 +59,30 @@ def window_membership(spark: SparkSession, folder: str) -> DataFrame:
     return members.select(VIN, "trip_id", "window_idx", COLLECT, RECEIVE)
 
 
-def _window_counts(spark: SparkSession, folder: str) -> DataFrame:
-    trips = _trips(spark, folder)
-    grid = W.grid(trips.trips, [VIN], PARAMS)
-    since_start = F.col(COLLECT) - F.col(TRIP_START) - F.col("window_idx") * PARAMS.step_ms
-    at = W.position(COLLECTION, since_start, PARAMS.length_ms)
-    counts = (
-        W.membership(trips.rows, COLLECT, PARAMS)
-        .groupBy(VIN, "trip_id", "window_idx")
-        .agg(
-            F.count(F.lit(1)).alias("rows"),
-            F.min(COLLECT).alias("first_ms"),
-            F.min_by("totalMileage", at).alias("first_odo"),
-            F.max_by("totalMileage", at).alias("last_odo"),
-        )
-    )
-    return grid.join(counts, [VIN, "trip_id", "window_idx"], "left").select(
-        VIN,
-        "trip_id",
-        "window_idx",
-        F.coalesce("rows", F.lit(0)).cast("long").alias("rows"),
-        "first_ms",
-        "first_odo",
-        "last_odo",
-    )
+def _filled_windows(trips: Trips) -> DataFrame:
+    """Grid windows that hold a row: their rows, first sample time and the odometer at their first and last row."""
+    start = F.col(TRIP_START) + F.col("window_idx") * PARAMS.step_ms
+    at = W.position(COLLECTION, F.col(COLLECT) - start, PARAMS.length_ms)
+    members = W.membership(trips.rows_by_slot(PARAMS.length_ms), COLLECT, PARAMS).filter(idiv(start, PARAMS.gap_ms) == F.col(SLOT))
+    return members.groupBy(VIN, SLOT, "trip_id", "window_idx").agg(
+        F.count(F.lit(1)).alias("rows"),
+        F.min(COLLECT).alias("first_ms"),
+        F.min_by("totalMileage", at).alias("first_odo"),
+        F.max_by("totalMileage", at).alias("last_odo"),
+    ).drop(SLOT)
 
 
 def dense_windows(spark: SparkSession, folder: str) -> DataFrame:
     """Rows per grid window and whether the window is dense enough (at least six rows)."""
-    counts = _window_counts(spark, folder)
-    return counts.select(
-        VIN, "trip_id", "window_idx", "rows", "first_ms", (F.col("rows") >= PARAMS.min_rows).alias("dense")
-    )
+    trips = _trips(spark, folder)
+    counts = W.grid(trips.trips, [VIN], PARAMS).join(_filled_windows(trips), [VIN, "trip_id", "window_idx"], "left")
+    rows = F.coalesce("rows", F.lit(0)).cast("long")
+    return counts.select(VIN, "trip_id", "window_idx", rows.alias("rows"), "first_ms", (rows >= PARAMS.min_rows).alias("dense"))
 
 
 def window_distance(spark: SparkSession, folder: str) -> DataFrame:
     """Odometer at the first and last row of each dense window, and the distance floored at zero."""
-    counts = _window_counts(spark, folder).filter(F.col("rows") >= PARAMS.min_rows)
+    counts = _filled_windows(_trips(spark, folder)).filter(F.col("rows") >= PARAMS.min_rows)
     raw = F.col("last_odo") - F.col("first_odo")
     return counts.select(
         VIN,
