@@ -65,3 +65,19 @@ def test_fits_do_not_depend_on_partitioning(scaled):
     one = many_starts_kmeans(scaled.coalesce(1), [3], starts=2, id_cols=IDS)[3]
     many = many_starts_kmeans(scaled.repartition(5), [3], starts=2, id_cols=IDS)[3]
     assert one.sse == pytest.approx(many.sse, rel=1e-9)
+
+
+def test_passes_read_stored_points(scaled):
+    from tripwise.operators.clustering import POINT, multi_stats, stored_points
+
+    stored = stored_points(scaled, FEATURE_NAMES, IDS)
+    assert sorted(stored.columns) == [POINT, "_rid"] and stored_points(stored, FEATURE_NAMES, IDS) is stored
+    x = np.asarray(scaled.select(*FEATURE_NAMES).collect(), dtype=float)
+    sets = {2: x[:2].tolist(), 3: [x[5].tolist(), x[5].tolist(), x[9].tolist()]}  # equal centres: the lower id has all rows
+    for rows in (scaled, stored):
+        for k, found in multi_stats(rows, FEATURE_NAMES, sets).items():
+            d = ((x[:, None, :] - np.asarray(sets[k])[None]) ** 2).sum(-1)
+            label = d.argmin(1)
+            assert found.sizes == {j: int(n) for j, n in enumerate(np.bincount(label, minlength=k)) if n}
+            assert found.sse == pytest.approx(d.min(1).sum(), rel=1e-9)
+            assert all(found.means[j] == pytest.approx(x[label == j].mean(0).tolist(), abs=1e-9) for j in found.sizes)
