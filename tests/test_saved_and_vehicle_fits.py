@@ -5,9 +5,10 @@ from hashlib import md5
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from tripwise.operators.clustering import KMeansFit, Scaler
-from tripwise.operators.vehicle_clustering import fit_vehicles
+from tripwise.operators.vehicle_clustering import dealt_by_vehicle, fit_vehicles, nearest_own_centre, vehicle_scalers
 from tripwise.plans import fitting, saved_fits
 from tripwise.plans.features import collection_features
 from tripwise.plans.workspace import run_folder
@@ -94,14 +95,31 @@ def test_proposed_status_of_ties_unlabelled_and_empty_clusters(spark):
     assert found == [(0, 4, 3, 1, 0.25), (1, 0, None, 0, None), (2, 1, None, 0, 0.0), (3, 0, None, 0, None)]
 
 
-def test_each_vehicle_is_fitted_alone(spark, windows):
+def test_windows_stay_where_they_lie_while_their_vehicle_is_fitted(spark, windows):
+    rows = spark.createDataFrame(windows)
+    scalers = vehicle_scalers(rows)
+    dealt = dealt_by_vehicle(rows, scalers, together=20)
+    assert dealt.filter("_part > 0").count() > 0
+    centres = scalers.select("vin", F.explode(F.sequence(F.lit(0), F.lit(1))).alias("cluster"), F.col("mean").alias("centre"))
+    found = nearest_own_centre(dealt, scalers, centres, 2, together=20)
+    assert found.count() == len(windows)
+    plan = found._jdf.queryExecution().executedPlan().toString()
+    moved = [line for line in plan.split("InMemoryRelation")[0].splitlines() if "Exchange" in line]
+    assert "InMemoryTableScan" in plan and not any("trip_id" in line for line in moved)
+    windows_side = plan.split("InMemoryTableScan")[0].splitlines()
+    assert not any("Exchange" in line for line in windows_side)
+    dealt.unpersist()
+
+
+@pytest.mark.parametrize("together", [50_000, 20])
+def test_each_vehicle_is_fitted_alone(spark, windows, together):
     by_vehicle = defaultdict(list)
     for w in windows:
         by_vehicle[w.vin].append(w)
     short = min(by_vehicle)
     by_vehicle[short] = by_vehicle[short][: K - 1]
     chosen = [w for rows in by_vehicle.values() for w in rows]
-    fits = fit_vehicles(spark.createDataFrame(chosen), run_folder(spark, "vehicle_fits_test"))
+    fits = fit_vehicles(spark.createDataFrame(chosen), run_folder(spark, "vehicle_fits_test"), together=together)
     want, centres = {}, {}
     for vin, rows in by_vehicle.items():
         if len(rows) >= K:
