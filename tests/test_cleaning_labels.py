@@ -118,3 +118,13 @@ def test_label_rows_refuses_an_existing_status(spark):
     lookup = spark.createDataFrame([("V", 1, 3)], "vin string, start_time_int long, Status_Code long")
     with pytest.raises(L.LabelSheetError):
         L.label_rows(rows, lookup)
+
+
+def test_means_and_deviations_of_more_features_than_one_aggregate_takes(spark):
+    from tripwise.operators.clustering import FEATURES_AT_ONCE, means_and_deviations
+
+    names = [f"x{i}" for i in range(2 * FEATURES_AT_ONCE + 1)]
+    rows = [(*[float(i) for i in range(1, len(names))], None), (*[float(-i) for i in range(1, len(names))], None)]
+    df = spark.createDataFrame(rows, ", ".join(f"{n} double" for n in names))
+    want = {n: (0.0, float(i)) for i, n in enumerate(names[:-1], 1)} | {names[-1]: (None, None)}
+    assert means_and_deviations(df, names) == want
