@@ -81,3 +81,12 @@ def test_passes_read_stored_points(scaled):
             assert found.sizes == {j: int(n) for j, n in enumerate(np.bincount(label, minlength=k)) if n}
             assert found.sse == pytest.approx(d.min(1).sum(), rel=1e-9)
             assert all(found.means[j] == pytest.approx(x[label == j].mean(0).tolist(), abs=1e-9) for j in found.sizes)
+
+
+def test_stored_records_hold_several_points(scaled):
+    from tripwise.operators.clustering import POINT, POINTS_A_RECORD, stored_points
+
+    records = stored_points(scaled, FEATURE_NAMES, IDS).collect()
+    sizes = [len(r[POINT]) // (8 * len(FEATURE_NAMES)) for r in records]
+    assert sizes == [len(r["_rid"]) // 8 for r in records]
+    assert sum(sizes) == scaled.count() and max(sizes) == POINTS_A_RECORD
