@@ -35,6 +35,17 @@ def test_parked_trip_is_skipped_but_numbering_keeps_it(spark):
     assert [r.trip_id for r in got] == [0, 2]
 
 
+def test_tasks_that_make_windows_follow_the_number_of_rows(spark, monkeypatch):
+    from tripwise.operators import trips
+
+    monkeypatch.setattr(trips, "ROWS_A_TASK", 10)
+    rows = telemetry(spark, seconds(*range(0, 60_000, 60)))
+    dealt = split_trips(rows, COLLECTION).rows_by_slot(1)
+    held = dealt.groupBy(F.spark_partition_id().alias("task")).agg(F.count_distinct("_slot").alias("slots"), F.count("*").alias("rows")).collect()
+    assert sum(r.rows for r in held) == 1000 and sum(r.slots for r in held) == 100  # a slot lies whole in one task
+    assert len(held) > 40
+
+
 def test_short_trip_has_no_window(spark):
     assert features(spark, seconds(*range(0, 60))).count() == 0
 
